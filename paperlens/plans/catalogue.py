@@ -39,6 +39,7 @@ from paperlens.operators.records import (
     changed,
 )
 from paperlens.plans.common import land
+from paperlens.plans.sql_fragments import CURRENT_CATALOGUE_CTE, RELEASE_ROWS_CTE, sha_ids_sql, strip_sql, words_sql
 from paperlens.session import run_folder
 from paperlens.sources import tables
 from paperlens.sources.files import scan_csv_inferred, scan_csv_strings, sink_csv
@@ -271,3 +272,142 @@ def catalogue_typed_scan(spark: SparkSession, tables_dir: str, out: str | None =
     path = out or run_folder(spark, "bronze/metadata_typed")
     sink_csv(tables.catalogue(spark, tables_dir).select(*CATALOGUE_COLUMNS), path, 3)
     return scan_csv_inferred(spark, path, sampling_ratio)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements of what the jobs above return, used by the tests.
+
+_ALL = ", ".join(CATALOGUE_COLUMNS)
+_VERSIONED = ", ".join(VERSIONED_COLUMNS)
+_DAY = "regexp_full_match(publish_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(publish_time, '%Y-%m-%d') IS NOT NULL"
+_MONTH = "regexp_full_match(publish_time, '[0-9]{4}-(0[1-9]|1[0-2])')"
+_YEAR = "regexp_full_match(publish_time, '[0-9]{4}')"
+_PUBLISH_DATE = (
+    f"CASE WHEN {_DAY} THEN CAST(strptime(publish_time, '%Y-%m-%d') AS DATE) "
+    f"WHEN {_MONTH} THEN CAST(strptime(publish_time || '-01', '%Y-%m-%d') AS DATE) "
+    f"WHEN {_YEAR} THEN CAST(strptime(publish_time || '-01-01', '%Y-%m-%d') AS DATE) END"
+)
+_PRECISION = f"CASE WHEN {_DAY} THEN 'day' WHEN {_MONTH} THEN 'month' WHEN {_YEAR} THEN 'year' END"
+
+CATALOGUE_DUPLICATE_ROWS_SQL = f"SELECT {_ALL}, count(*) AS copies FROM catalogue GROUP BY ALL HAVING count(*) > 1"
+
+CATALOGUE_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND {strip_sql(c)} = '') AS blanks, "
+    f"count(DISTINCT {c}) AS distinct_values FROM catalogue"
+    for c in CATALOGUE_COLUMNS
+)
+
+PUBLISH_DATE_PARSE_SQL = f"""
+SELECT publish_time, {_PUBLISH_DATE} AS publish_date, {_PRECISION} AS precision, rows
+FROM (SELECT publish_time, count(*) AS rows FROM catalogue GROUP BY publish_time)"""
+
+PUBLICATIONS_PER_MONTH_SQL = f"""
+WITH {CURRENT_CATALOGUE_CTE}
+SELECT date_trunc('month', {_PUBLISH_DATE})::DATE AS month, count(*) AS publications
+FROM current_catalogue WHERE {_PRECISION} IN ('day', 'month') GROUP BY 1"""
+
+JOURNAL_RANKING_SQL = f"""
+WITH {CURRENT_CATALOGUE_CTE}
+SELECT journal, count(*) AS records FROM current_catalogue GROUP BY journal
+ORDER BY records DESC, journal ASC NULLS LAST"""
+
+SOURCE_BREAKDOWN_SQL = f"""
+WITH {CURRENT_CATALOGUE_CTE},
+pieces AS (SELECT DISTINCT cord_uid, unnest({sha_ids_sql('source_x')}) AS source FROM current_catalogue)
+SELECT source, count(*) AS records FROM pieces GROUP BY source"""
+
+LICENSE_BREAKDOWN_SQL = f"""
+WITH {CURRENT_CATALOGUE_CTE}
+SELECT license, count(*) AS records, count(*) / sum(count(*)) OVER () AS share
+FROM current_catalogue GROUP BY license"""
+
+DOI_SHARED_RECORDS_SQL = f"""
+WITH d AS (SELECT DISTINCT lower({strip_sql('doi')}) AS doi, cord_uid FROM catalogue
+           WHERE doi IS NOT NULL AND {strip_sql('doi')} <> '')
+SELECT doi, list_sort(list(cord_uid)) AS cord_uids, count(*) AS records FROM d GROUP BY doi HAVING count(*) > 1"""
+
+DISTINCT_AUTHOR_TOKENS_SQL = """
+SELECT DISTINCT unnest(regexp_split_to_array(authors, ',[ \\t\\n\\v\\f\\r]*')) AS author
+FROM catalogue WHERE authors IS NOT NULL"""
+
+PUBLICATION_AUTHORSHIPS_SQL = f"""
+WITH {CURRENT_CATALOGUE_CTE},
+pieces AS (
+  SELECT cord_uid, unnest({sha_ids_sql('authors')}) AS author,
+         generate_subscripts({sha_ids_sql('authors')}, 1) AS position
+  FROM current_catalogue WHERE authors IS NOT NULL)
+SELECT cord_uid, position::INT AS position, author,
+       CASE WHEN strpos(author, ',') > 0 THEN {strip_sql("split_part(author, ',', 1)")} ELSE author END AS last_name,
+       CASE WHEN strpos(author, ',') > 0 THEN {strip_sql("substr(author, strpos(author, ',') + 1)")} END AS first_name
+FROM pieces"""
+
+CATALOGUE_INGEST_SQL = f"SELECT {_ALL} FROM catalogue"
+
+PUBLICATIONS_SQL = """
+SELECT DISTINCT cord_uid AS publication_cord_uid, title AS publication_title, abstract AS publication_abstract,
+       publish_time AS publication_publish_time, authors AS publication_authors
+FROM catalogue"""
+
+CATALOGUE_LATEST_RECORDS_SQL = f"WITH {CURRENT_CATALOGUE_CTE} SELECT * FROM current_catalogue"
+
+_CHANGED = " OR ".join(f"{c} IS DISTINCT FROM prev_{c}" for c in VERSIONED_COLUMNS)
+_LAGS = ", ".join(f"lag({c}) OVER w AS prev_{c}" for c in VERSIONED_COLUMNS)
+
+CATALOGUE_RECORD_HISTORY_SQL = f"""
+WITH {RELEASE_ROWS_CTE},
+flagged AS (
+  SELECT *, lag(release) OVER w AS prev_release, {_LAGS}
+  FROM release_rows WINDOW w AS (PARTITION BY cord_uid ORDER BY CAST(release AS DATE))),
+starts AS (SELECT cord_uid, {_VERSIONED}, CAST(release AS DATE) AS valid_from FROM flagged
+           WHERE prev_release IS NULL OR {_CHANGED})
+SELECT cord_uid, {_VERSIONED}, valid_from,
+       lead(valid_from) OVER (PARTITION BY cord_uid ORDER BY valid_from) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY cord_uid ORDER BY valid_from) IS NULL AS is_current
+FROM starts"""
+
+RELEASE_CHANGE_SUMMARY_SQL = f"""
+WITH {RELEASE_ROWS_CTE},
+flagged AS (
+  SELECT *, lag(release) OVER w AS prev_release, {_LAGS}
+  FROM release_rows WINDOW w AS (PARTITION BY cord_uid ORDER BY CAST(release AS DATE)))
+SELECT CAST(release AS DATE) AS release,
+       count(*) FILTER (WHERE prev_release IS NULL) AS new_records,
+       count(*) FILTER (WHERE prev_release IS NOT NULL AND ({_CHANGED})) AS changed_records,
+       count(*) FILTER (WHERE prev_release IS NOT NULL AND NOT ({_CHANGED})) AS unchanged_records
+FROM flagged GROUP BY 1"""
+
+ABSTRACT_WORD_COUNT_SQL = f"""
+WITH {CURRENT_CATALOGUE_CTE},
+words AS (SELECT cord_uid, unnest({words_sql('abstract')}) AS word FROM current_catalogue WHERE abstract IS NOT NULL)
+SELECT word, count(*) AS count, count(DISTINCT cord_uid) AS records FROM words GROUP BY word"""
+
+_PUBLICATION_PIECES = """
+WITH p AS (SELECT DISTINCT cord_uid, title, abstract, publish_time, authors FROM catalogue),
+pieces AS (SELECT unnest(regexp_split_to_array(authors, '{sep}[ \\t\\n\\v\\f\\r]*')) AS author FROM p WHERE authors IS NOT NULL)
+SELECT author, count(*) AS publication_count FROM pieces GROUP BY author
+ORDER BY publication_count DESC, author ASC"""
+
+AUTHOR_FRAGMENT_RANKING_SQL = _PUBLICATION_PIECES.format(sep=",")
+AUTHOR_NAME_RANKING_SQL = _PUBLICATION_PIECES.format(sep=";")
+
+REFERENCE_SQL = {
+    "catalogue_duplicate_rows": CATALOGUE_DUPLICATE_ROWS_SQL,
+    "catalogue_quality_report": CATALOGUE_QUALITY_REPORT_SQL,
+    "publish_date_parse": PUBLISH_DATE_PARSE_SQL,
+    "publications_per_month": PUBLICATIONS_PER_MONTH_SQL,
+    "journal_ranking": JOURNAL_RANKING_SQL,
+    "source_breakdown": SOURCE_BREAKDOWN_SQL,
+    "license_breakdown": LICENSE_BREAKDOWN_SQL,
+    "doi_shared_records": DOI_SHARED_RECORDS_SQL,
+    "distinct_author_tokens": DISTINCT_AUTHOR_TOKENS_SQL,
+    "publication_authorships": PUBLICATION_AUTHORSHIPS_SQL,
+    "catalogue_ingest": CATALOGUE_INGEST_SQL,
+    "publications": PUBLICATIONS_SQL,
+    "catalogue_latest_records": CATALOGUE_LATEST_RECORDS_SQL,
+    "catalogue_record_history": CATALOGUE_RECORD_HISTORY_SQL,
+    "release_change_summary": RELEASE_CHANGE_SUMMARY_SQL,
+    "abstract_word_count": ABSTRACT_WORD_COUNT_SQL,
+    "author_fragment_ranking": AUTHOR_FRAGMENT_RANKING_SQL,
+    "author_name_ranking": AUTHOR_NAME_RANKING_SQL,
+}

@@ -180,3 +180,17 @@ def incremental_mention_refresh(spark: SparkSession, tables_dir: str, out: str |
 def sink_and_read(df: DataFrame, path: str) -> DataFrame:
     sink_table(df, path)
     return df.sparkSession.read.parquet(path)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements of what the jobs above return, used by the tests.
+
+LATE_FILE_REPORT_SQL = """
+WITH l AS (SELECT DISTINCT file_path, landed_at FROM paper_files),
+d AS (SELECT file_path, landed_at, try_strptime(split_part(file_path, '/', 2), '%Y-%m-%d')::DATE AS folder_date,
+             CAST(timezone('UTC', landed_at) AS DATE) AS day FROM l)
+SELECT file_path, folder_date, landed_at, datediff('day', folder_date, day)::INT AS days_late FROM d WHERE day > folder_date"""
+
+REFERENCE_SQL = {
+    "late_file_report": LATE_FILE_REPORT_SQL,
+}

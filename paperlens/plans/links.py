@@ -16,6 +16,7 @@ from paperlens.functions.dates import publish_year
 from paperlens.functions.text import doi_key, normal_key, paper_ids, split_trimmed
 from paperlens.plans.catalogue import current_records
 from paperlens.plans.mentions import tagged_paragraphs
+from paperlens.plans.sql_fragments import CURRENT_CATALOGUE_CTE, PARAGRAPHS_CTE, mentions_cte, sha_ids_sql, strip_sql
 from paperlens.sources import tables
 
 
@@ -129,3 +130,74 @@ def catalogue_paper_consistency(spark: SparkSession, tables_dir: str) -> DataFra
         F.col("catalogue_authors").cast("long").alias("catalogue_authors"),
         F.col("p.paper_authors").cast("long").alias("paper_authors"),
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements of what the jobs above return, used by the tests.
+
+_RECORD_PAPERS = f"""record_papers AS (
+  SELECT DISTINCT cord_uid, unnest({sha_ids_sql()}) AS paper_id FROM current_catalogue)"""
+_PAPER_RECORD = """paper_record AS (SELECT paper_id, min(cord_uid) AS cord_uid FROM record_papers GROUP BY paper_id)"""
+_DOI = f"lower({strip_sql('doi')})"
+
+CATALOGUE_PAPER_LINKS_SQL = f"""
+WITH {CURRENT_CATALOGUE_CTE}, {_RECORD_PAPERS}
+SELECT cord_uid, paper_id, paper_id IN (SELECT paper_id FROM papers) AS found FROM record_papers"""
+
+UNPARSED_CATALOGUE_RECORDS_SQL = f"""
+WITH {CURRENT_CATALOGUE_CTE}, {_RECORD_PAPERS},
+found AS (SELECT DISTINCT cord_uid FROM record_papers WHERE paper_id IN (SELECT paper_id FROM papers))
+SELECT cord_uid, CASE WHEN len({sha_ids_sql()}) = 0 OR sha IS NULL THEN 'no_sha' ELSE 'missing_parse' END AS reason
+FROM current_catalogue WHERE cord_uid NOT IN (SELECT cord_uid FROM found)"""
+
+UNCATALOGUED_PAPERS_SQL = f"""
+WITH named AS (SELECT DISTINCT unnest({sha_ids_sql()}) AS paper_id FROM catalogue)
+SELECT paper_id, count(*) AS rows FROM papers WHERE paper_id NOT IN (SELECT paper_id FROM named WHERE paper_id IS NOT NULL)
+GROUP BY paper_id"""
+
+CITATION_COUNTS_SQL = f"""
+WITH {CURRENT_CATALOGUE_CTE},
+refs AS (SELECT DISTINCT paper_id, lower({strip_sql('b.doi')}) AS doi
+         FROM (SELECT paper_id, unnest(bib_entries) AS b FROM papers) WHERE b.doi IS NOT NULL AND {strip_sql('b.doi')} <> ''),
+dois AS (SELECT cord_uid, {_DOI} AS doi FROM current_catalogue WHERE doi IS NOT NULL AND {strip_sql('doi')} <> '')
+SELECT cord_uid, count(DISTINCT paper_id) AS citing_papers FROM refs JOIN dois USING (doi) GROUP BY cord_uid"""
+
+_YEAR = (
+    "CASE WHEN regexp_full_match(publish_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "AND try_strptime(publish_time, '%Y-%m-%d') IS NOT NULL THEN CAST(left(publish_time, 4) AS INT) "
+    "WHEN regexp_full_match(publish_time, '[0-9]{4}-(0[1-9]|1[0-2])') THEN CAST(left(publish_time, 4) AS INT) "
+    "WHEN regexp_full_match(publish_time, '[0-9]{4}') THEN CAST(publish_time AS INT) END"
+)
+
+DISEASE_RANKING_BY_YEAR_SQL = f"""
+WITH {CURRENT_CATALOGUE_CTE}, {_RECORD_PAPERS}, {_PAPER_RECORD}, {PARAGRAPHS_CTE}, {mentions_cte("lexicon = 'disease'")}
+SELECT {_YEAR} AS year, m.term AS disease, m.category, count(*) AS occurrences
+FROM mentions m JOIN paper_record pr USING (paper_id) JOIN current_catalogue c ON c.cord_uid = pr.cord_uid
+WHERE {_YEAR} IS NOT NULL GROUP BY ALL"""
+
+DISEASE_RANKING_BY_JOURNAL_SQL = f"""
+WITH {CURRENT_CATALOGUE_CTE}, {_RECORD_PAPERS}, {_PAPER_RECORD}, {PARAGRAPHS_CTE}, {mentions_cte("lexicon = 'disease'")}
+SELECT c.journal, m.term AS disease, m.category, count(*) AS occurrences
+FROM mentions m JOIN paper_record pr USING (paper_id) JOIN current_catalogue c ON c.cord_uid = pr.cord_uid
+GROUP BY ALL"""
+
+CATALOGUE_PAPER_CONSISTENCY_SQL = f"""
+WITH {CURRENT_CATALOGUE_CTE}, {_RECORD_PAPERS},
+first_rows AS (
+  SELECT paper_id, metadata.title AS paper_title, coalesce(len(metadata.authors), 0) AS paper_authors FROM (
+    SELECT *, row_number() OVER (PARTITION BY paper_id ORDER BY source_file) AS rn FROM papers) WHERE rn = 1)
+SELECT r.cord_uid, r.paper_id,
+       CASE WHEN c.title IS NULL OR {strip_sql('c.title')} = '' OR f.paper_title IS NULL OR {strip_sql('f.paper_title')} = '' THEN NULL
+            ELSE lower({strip_sql('c.title')}) = lower({strip_sql('f.paper_title')}) END AS title_match,
+       coalesce(len({sha_ids_sql('c.authors')}), 0) AS catalogue_authors, f.paper_authors
+FROM record_papers r JOIN first_rows f USING (paper_id) JOIN current_catalogue c ON c.cord_uid = r.cord_uid"""
+
+REFERENCE_SQL = {
+    "catalogue_paper_links": CATALOGUE_PAPER_LINKS_SQL,
+    "unparsed_catalogue_records": UNPARSED_CATALOGUE_RECORDS_SQL,
+    "uncatalogued_papers": UNCATALOGUED_PAPERS_SQL,
+    "citation_counts": CITATION_COUNTS_SQL,
+    "disease_ranking_by_year": DISEASE_RANKING_BY_YEAR_SQL,
+    "disease_ranking_by_journal": DISEASE_RANKING_BY_JOURNAL_SQL,
+    "catalogue_paper_consistency": CATALOGUE_PAPER_CONSISTENCY_SQL,
+}

@@ -25,6 +25,7 @@ from paperlens.operators.flatten import paragraphs
 from paperlens.operators.ranking import count_by, order_by_count, top_k_with_ties
 from paperlens.operators.tagging import ENTRY_COLUMNS, first_match_pattern, tag_terms
 from paperlens.plans.common import land
+from paperlens.plans.sql_fragments import PARAGRAPHS_CTE, mentions_cte, strip_sql
 from paperlens.session import run_folder
 from paperlens.sources import tables
 from paperlens.sources.files import read_back, sink_snapshot
@@ -370,3 +371,147 @@ def lexicon_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     from paperlens.operators.tagging import validate_lexicon
 
     return validate_lexicon(tables.lexicon(spark, tables_dir))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements of what the jobs above return, used by the tests.
+
+def _mentions_sql(lexicon_name: str | None, select: str) -> str:
+    where = "TRUE" if lexicon_name is None else f"lexicon = '{lexicon_name}'"
+    return f"WITH {PARAGRAPHS_CTE}, {mentions_cte(where)} {select}"
+
+
+DISEASE_MENTIONS_SQL = _mentions_sql("disease", "SELECT term AS disease, category FROM mentions")
+INTERVENTION_MENTIONS_SQL = _mentions_sql("intervention", "SELECT category, subcategory, term AS keyword FROM mentions")
+STRAIN_MENTIONS_SQL = _mentions_sql("strain", "SELECT category, term AS strain FROM mentions")
+CONSEQUENCE_MENTIONS_SQL = _mentions_sql("effect", "SELECT category, term AS effect FROM mentions")
+
+DISEASE_RANKING_SQL = _mentions_sql(
+    "disease",
+    f"SELECT term AS disease, category, count(*) AS occurrences FROM mentions WHERE term <> '{PANDEMIC_LABEL}' "
+    "GROUP BY ALL ORDER BY occurrences DESC, disease, category",
+)
+INTERVENTION_RANKING_SQL = _mentions_sql(
+    "intervention",
+    "SELECT category, subcategory, term AS keyword, count(*) AS occurrences FROM mentions "
+    "GROUP BY ALL ORDER BY occurrences DESC, category, subcategory, keyword",
+)
+STRAIN_RANKING_SQL = _mentions_sql(
+    "strain",
+    "SELECT category, term AS strain, count(*) AS occurrences FROM mentions GROUP BY ALL ORDER BY occurrences DESC, category, strain",
+)
+CONSEQUENCE_RANKING_SNAPSHOT_SQL = _mentions_sql(
+    "effect",
+    "SELECT category, term AS effect, count(*) AS occurrences FROM mentions GROUP BY ALL ORDER BY occurrences DESC, category, effect",
+)
+INTERVENTION_ROLLUP_SQL = _mentions_sql(
+    "intervention",
+    "SELECT category, subcategory, term AS keyword, count(*) AS occurrences FROM mentions "
+    "GROUP BY ROLLUP (category, subcategory, term)",
+)
+STRAIN_CATEGORY_TOTALS_SQL = _mentions_sql(
+    "strain",
+    """, listed AS (SELECT category, count(DISTINCT term) AS strains_listed FROM lexicon WHERE lexicon = 'strain' GROUP BY category),
+seen AS (SELECT category, count(*) AS mentions, count(DISTINCT term) AS strains_seen FROM mentions GROUP BY category)
+SELECT l.category, coalesce(s.mentions, 0) AS mentions, coalesce(s.strains_seen, 0) AS strains_seen, l.strains_listed
+FROM listed l LEFT JOIN seen s USING (category)""",
+).replace(" , listed AS", ", listed AS")
+TOP_TERMS_PER_CATEGORY_SQL = _mentions_sql(
+    None,
+    """, per_entry AS (SELECT lexicon, category, entry_id, term, count(*) AS mentions FROM mentions GROUP BY ALL),
+ranked AS (SELECT *, (rank() OVER (PARTITION BY lexicon, category ORDER BY mentions DESC))::INT AS rank FROM per_entry)
+SELECT lexicon, category, entry_id, term, mentions, rank FROM ranked WHERE rank <= 3""",
+).replace(" , per_entry AS", ", per_entry AS")
+ALL_LEXICON_MENTIONS_SQL = _mentions_sql(
+    None, "SELECT paper_id, paragraph_index::INT, entry_id, lexicon, category, subcategory, term FROM mentions"
+)
+PAPER_ENTRY_MENTIONS_SQL = _mentions_sql(
+    None, "SELECT paper_id, entry_id, lexicon, term, count(*) AS paragraphs FROM mentions GROUP BY ALL"
+)
+UNMATCHED_LEXICON_ENTRIES_SQL = _mentions_sql(
+    None,
+    "SELECT entry_id, lexicon, category, subcategory, term FROM lexicon "
+    "WHERE entry_id NOT IN (SELECT entry_id FROM mentions)",
+)
+LEXICON_COVERAGE_SQL = _mentions_sql(
+    None,
+    """, total AS (SELECT count(*) AS paragraphs FROM paragraphs),
+matched AS (SELECT lexicon, count(DISTINCT (row_id, paragraph_index)) AS matched FROM mentions GROUP BY lexicon)
+SELECT n.lexicon, t.paragraphs, coalesce(m.matched, 0) AS matched,
+       CASE WHEN t.paragraphs > 0 THEN coalesce(m.matched, 0) / t.paragraphs END AS share
+FROM (SELECT DISTINCT lexicon FROM lexicon) n CROSS JOIN total t LEFT JOIN matched m USING (lexicon)""",
+).replace(" , total AS", ", total AS")
+DISEASE_COOCCURRENCE_SQL = _mentions_sql(
+    "disease",
+    """SELECT a.entry_id AS entry_a, b.entry_id AS entry_b, a.term AS term_a, b.term AS term_b, count(*) AS paragraphs
+FROM mentions a JOIN mentions b ON a.row_id = b.row_id AND a.paragraph_index = b.paragraph_index AND a.entry_id < b.entry_id
+GROUP BY ALL""",
+)
+DISEASE_MENTIONS_BY_SECTION_SQL = _mentions_sql(
+    "disease",
+    f"SELECT lower({strip_sql('section')}) AS section, term AS disease, category, count(*) AS occurrences FROM mentions GROUP BY ALL",
+)
+PARAGRAPH_TERM_SEARCH_SQL = f"""
+WITH {PARAGRAPHS_CTE}
+SELECT paper_id, source_file, paragraph_index::INT, text FROM paragraphs
+WHERE text IS NOT NULL AND text <> '' AND contains(lower(text), lower('cordon rest'))"""
+LEXICON_VALIDATION_SQL = f"""
+SELECT entry_id, 'null_term' AS problem FROM lexicon WHERE term IS NULL
+UNION ALL
+SELECT entry_id, 'blank_term' FROM lexicon WHERE term IS NOT NULL AND {strip_sql('term')} = ''
+UNION ALL
+SELECT entry_id, 'duplicate_entry' FROM (
+  SELECT entry_id, count(*) OVER (PARTITION BY lexicon, category, subcategory, lower(term)) AS n
+  FROM lexicon WHERE term IS NOT NULL) WHERE n > 1"""
+WORD_COUNT_SQL = f"""
+WITH {PARAGRAPHS_CTE}
+SELECT word, count(*) AS count FROM (SELECT unnest(string_split(text, ' ')) AS word FROM paragraphs WHERE text IS NOT NULL)
+GROUP BY word"""
+DISTINCT_REGEX_DISEASE_MATCHES_SQL = f"""
+WITH {PARAGRAPHS_CTE},
+terms AS (SELECT string_agg(regexp_escape(term), '|' ORDER BY entry_id) AS alt FROM lexicon
+          WHERE lexicon = 'disease' AND entry_id BETWEEN 0 AND 5 AND term IS NOT NULL AND term <> '')
+SELECT DISTINCT m AS disease FROM (
+  SELECT regexp_extract(text, '(?:^|[^\\p{{L}}\\p{{Nd}}_])(' || alt || ')(?:[^\\p{{L}}\\p{{Nd}}_]|$)', 1) AS m
+  FROM paragraphs, terms WHERE text IS NOT NULL)
+WHERE m <> ''"""
+# Runs of characters outside Unicode White_Space, as an RE2 class.
+_NON_SPACE_RUN = (
+    "[^\\t\\n\\v\\f\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}"
+    "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+"
+)
+PAPER_MENTION_DENSITY_SQL = f"""
+WITH {PARAGRAPHS_CTE}, {mentions_cte()},
+files AS (SELECT DISTINCT source_file, paper_id FROM papers),
+one_row AS (SELECT min(row_id) AS row_id, source_file FROM paragraphs GROUP BY source_file),
+w AS (SELECT g.source_file, sum(len(regexp_extract_all(g.text, '{_NON_SPACE_RUN}'))) AS words
+      FROM paragraphs g JOIN one_row o ON g.row_id = o.row_id GROUP BY g.source_file),
+m AS (SELECT m.source_file, count(*) AS mentions FROM mentions m JOIN one_row o ON m.row_id = o.row_id GROUP BY m.source_file)
+SELECT f.source_file, f.paper_id, coalesce(w.words, 0) AS words, coalesce(m.mentions, 0) AS mentions,
+       CASE WHEN coalesce(w.words, 0) > 0 THEN 1000.0 * coalesce(m.mentions, 0) / w.words END AS per_thousand_words
+FROM files f LEFT JOIN w USING (source_file) LEFT JOIN m USING (source_file)"""
+
+REFERENCE_SQL = {
+    "disease_mentions": DISEASE_MENTIONS_SQL,
+    "intervention_mentions": INTERVENTION_MENTIONS_SQL,
+    "strain_mentions": STRAIN_MENTIONS_SQL,
+    "consequence_mentions": CONSEQUENCE_MENTIONS_SQL,
+    "disease_ranking": DISEASE_RANKING_SQL,
+    "intervention_ranking": INTERVENTION_RANKING_SQL,
+    "strain_ranking": STRAIN_RANKING_SQL,
+    "consequence_ranking_snapshot": CONSEQUENCE_RANKING_SNAPSHOT_SQL,
+    "intervention_rollup": INTERVENTION_ROLLUP_SQL,
+    "strain_category_totals": STRAIN_CATEGORY_TOTALS_SQL,
+    "top_terms_per_category": TOP_TERMS_PER_CATEGORY_SQL,
+    "all_lexicon_mentions": ALL_LEXICON_MENTIONS_SQL,
+    "paper_entry_mentions": PAPER_ENTRY_MENTIONS_SQL,
+    "unmatched_lexicon_entries": UNMATCHED_LEXICON_ENTRIES_SQL,
+    "lexicon_coverage": LEXICON_COVERAGE_SQL,
+    "disease_cooccurrence": DISEASE_COOCCURRENCE_SQL,
+    "disease_mentions_by_section": DISEASE_MENTIONS_BY_SECTION_SQL,
+    "paragraph_term_search": PARAGRAPH_TERM_SEARCH_SQL,
+    "lexicon_validation": LEXICON_VALIDATION_SQL,
+    "word_count": WORD_COUNT_SQL,
+    "distinct_regex_disease_matches": DISTINCT_REGEX_DISEASE_MATCHES_SQL,
+    "paper_mention_density": PAPER_MENTION_DENSITY_SQL,
+}

@@ -19,6 +19,7 @@ from paperlens.operators.ranking import count_by
 from paperlens.operators.records import distinct_rows
 from paperlens.plans.common import land
 from paperlens.plans.mentions import tagged_paragraphs
+from paperlens.plans.sql_fragments import PARAGRAPHS_CTE, mentions_cte, strip_sql
 from paperlens.session import run_folder
 from paperlens.sources import tables
 from paperlens.sources.files import scan_json_documents, sink_json_lines
@@ -210,3 +211,100 @@ def author_disease_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread.groupBy(
         F.col("a.first_name").alias("first_name"), F.col("a.last_name").alias("last_name"), "disease", "category"
     ).agg(F.sum("n").cast("long").alias("mentions"))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements of what the jobs above return, used by the tests.
+
+_AUTHOR_ROWS = """author_rows AS (
+  SELECT paper_id, source_file, a.first AS first, a.last AS last, a.affiliation AS affiliation, position
+  FROM (SELECT paper_id, source_file, unnest(metadata.authors) AS a,
+               generate_subscripts(metadata.authors, 1) - 1 AS position FROM papers))"""
+
+_NAMES = f"""names AS (
+  SELECT paper_id, lower({strip_sql('last')}) AS last_name, coalesce(lower({strip_sql('first')}), '') AS first_name, affiliation
+  FROM author_rows WHERE last IS NOT NULL AND {strip_sql('last')} <> '')"""
+
+PAPER_AUTHORS_SQL = f"WITH {_AUTHOR_ROWS} SELECT DISTINCT first AS first_name, last AS last_name FROM author_rows"
+
+PAPER_PARAGRAPHS_SQL = f"WITH {PARAGRAPHS_CTE} SELECT paper_id, source_file, paragraph_index::INT, section, text FROM paragraphs"
+
+PAPER_AUTHORSHIPS_SQL = """
+SELECT paper_id, source_file, (generate_subscripts(metadata.authors, 1) - 1)::INT AS position,
+       unnest(metadata.authors).first AS first, unnest(metadata.authors).middle AS middle,
+       unnest(metadata.authors).last AS last, unnest(metadata.authors).suffix AS suffix,
+       unnest(metadata.authors).email AS email,
+       unnest(metadata.authors).affiliation.institution AS institution,
+       unnest(metadata.authors).affiliation.country AS country
+FROM papers"""
+
+SECTION_PARAGRAPH_COUNTS_SQL = f"""
+WITH {PARAGRAPHS_CTE}
+SELECT lower({strip_sql('section')}) AS section, count(*) AS paragraphs, count(DISTINCT paper_id) AS papers
+FROM paragraphs GROUP BY 1"""
+
+DUPLICATE_PARAGRAPHS_SQL = f"""
+WITH {PARAGRAPHS_CTE}
+SELECT text, count(DISTINCT paper_id) AS papers, count(*) AS occurrences
+FROM paragraphs WHERE text IS NOT NULL AND text <> '' GROUP BY text HAVING count(DISTINCT paper_id) >= 2"""
+
+AUTHOR_PAPER_COUNTS_SQL = f"""
+WITH {_AUTHOR_ROWS}, {_NAMES}
+SELECT first_name, last_name, count(DISTINCT paper_id) AS papers FROM names GROUP BY ALL
+ORDER BY papers DESC, last_name, first_name"""
+
+def _affiliation_ranking_sql(field: str) -> str:
+    return f"""
+WITH {_AUTHOR_ROWS},
+keyed AS (SELECT paper_id, {strip_sql(f'affiliation.{field}')} AS {field} FROM author_rows WHERE affiliation IS NOT NULL)
+SELECT {field}, count(DISTINCT paper_id) AS papers, count(*) AS authorships FROM keyed
+WHERE {field} IS NOT NULL AND {field} <> '' GROUP BY {field} ORDER BY papers DESC, {field}"""
+
+
+INSTITUTION_RANKING_SQL = _affiliation_ranking_sql("institution")
+COUNTRY_RANKING_SQL = _affiliation_ranking_sql("country")
+
+AUTHOR_NAME_VARIANTS_SQL = f"""
+WITH {_AUTHOR_ROWS},
+keyed AS (
+  SELECT paper_id, lower({strip_sql('last')}) AS last_key, lower(left({strip_sql('first')}, 1)) AS initial,
+         {strip_sql('first')} AS spelling
+  FROM author_rows
+  WHERE first IS NOT NULL AND {strip_sql('first')} <> '' AND last IS NOT NULL AND {strip_sql('last')} <> '')
+SELECT last_key, initial, list_sort(list(DISTINCT spelling)) AS variants, count(DISTINCT paper_id) AS papers
+FROM keyed GROUP BY ALL HAVING count(DISTINCT spelling) >= 2"""
+
+COAUTHOR_PAIRS_SQL = f"""
+WITH {_AUTHOR_ROWS}, {_NAMES},
+n AS (SELECT DISTINCT paper_id, last_name, first_name FROM names)
+SELECT a.last_name AS last_a, a.first_name AS first_a, b.last_name AS last_b, b.first_name AS first_b,
+       count(DISTINCT a.paper_id) AS papers
+FROM n a JOIN n b ON a.paper_id = b.paper_id
+ AND (a.last_name < b.last_name OR (a.last_name = b.last_name AND a.first_name < b.first_name))
+GROUP BY ALL"""
+
+AUTHOR_DISEASE_PROFILE_SQL = f"""
+WITH {PARAGRAPHS_CTE}, {mentions_cte("lexicon = 'disease'")},
+row_authors AS (
+  SELECT DISTINCT row_id, a.first AS first_name, a.last AS last_name
+  FROM (SELECT row_number() OVER () AS row_id, unnest(metadata.authors) AS a FROM papers))
+SELECT ra.first_name, ra.last_name, m.term AS disease, m.category, count(*) AS mentions
+FROM mentions m JOIN row_authors ra ON m.row_id = ra.row_id
+GROUP BY ALL"""
+
+PAPER_JSON_LINES_ROUND_TRIP_SQL = "SELECT * FROM papers"
+
+REFERENCE_SQL = {
+    "paper_authors": PAPER_AUTHORS_SQL,
+    "paper_paragraphs": PAPER_PARAGRAPHS_SQL,
+    "paper_authorships": PAPER_AUTHORSHIPS_SQL,
+    "section_paragraph_counts": SECTION_PARAGRAPH_COUNTS_SQL,
+    "duplicate_paragraphs": DUPLICATE_PARAGRAPHS_SQL,
+    "author_paper_counts": AUTHOR_PAPER_COUNTS_SQL,
+    "institution_ranking": INSTITUTION_RANKING_SQL,
+    "country_ranking": COUNTRY_RANKING_SQL,
+    "author_name_variants": AUTHOR_NAME_VARIANTS_SQL,
+    "coauthor_pairs": COAUTHOR_PAIRS_SQL,
+    "author_disease_profile": AUTHOR_DISEASE_PROFILE_SQL,
+    "paper_json_lines_round_trip": PAPER_JSON_LINES_ROUND_TRIP_SQL,
+}

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from paperlens.functions.text import word_tokens
 from paperlens.operators.flatten import paragraphs
 from paperlens.operators.similarity import near_duplicates, shingles
+from paperlens.plans.sql_fragments import PARAGRAPHS_CTE, words_sql
 from paperlens.sources import tables
 
 
@@ -156,3 +157,38 @@ def recognised_disease_entities(spark: SparkSession, tables_dir: str, recogniser
         recogniser_factory = gazetteer_factory(terms)
     paras = paragraphs(tables.papers(spark, tables_dir), keep=())
     return distinct_entities(paras, recogniser_factory)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements of what the jobs above return, used by the tests.
+
+BIGRAM_COUNT_SQL = f"""
+WITH {PARAGRAPHS_CTE},
+w AS (SELECT {words_sql('text')} AS w FROM paragraphs WHERE text IS NOT NULL)
+SELECT w[i] AS first_word, w[i + 1] AS second_word, count(*) AS count
+FROM (SELECT w, unnest(range(1, len(w))) AS i FROM w WHERE len(w) >= 2)
+GROUP BY ALL"""
+
+INVERTED_INDEX_SQL = f"""
+WITH {PARAGRAPHS_CTE},
+pairs AS (SELECT DISTINCT unnest({words_sql('text')}) AS word, paper_id FROM paragraphs WHERE text IS NOT NULL)
+SELECT word, list_sort(list(paper_id)) AS papers, count(*) AS paper_count FROM pairs GROUP BY word"""
+
+# Exhaustive pairwise Jaccard over word-trigram sets (fine for test-sized data).
+NEAR_DUPLICATE_PAPERS_SQL = f"""
+WITH {PARAGRAPHS_CTE},
+w AS (SELECT paper_id, {words_sql('text')} AS w FROM paragraphs WHERE text IS NOT NULL),
+sh AS (SELECT DISTINCT paper_id, w[i] || ' ' || w[i + 1] || ' ' || w[i + 2] AS s
+       FROM (SELECT paper_id, w, unnest(range(1, len(w) - 1)) AS i FROM w WHERE len(w) >= 3)),
+sizes AS (SELECT paper_id, count(*) AS n FROM sh GROUP BY paper_id),
+inter AS (SELECT a.paper_id AS paper_a, b.paper_id AS paper_b, count(*) AS k
+          FROM sh a JOIN sh b ON a.s = b.s AND a.paper_id < b.paper_id GROUP BY ALL)
+SELECT paper_a, paper_b, k / (sa.n + sb.n - k) AS similarity
+FROM inter JOIN sizes sa ON sa.paper_id = paper_a JOIN sizes sb ON sb.paper_id = paper_b
+WHERE k / (sa.n + sb.n - k) >= 0.8"""
+
+REFERENCE_SQL = {
+    "bigram_count": BIGRAM_COUNT_SQL,
+    "inverted_index": INVERTED_INDEX_SQL,
+    "near_duplicate_papers": NEAR_DUPLICATE_PAPERS_SQL,
+}
