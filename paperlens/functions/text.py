@@ -58,8 +58,17 @@ def split_trimmed(c: Column | str, sep: str = ";") -> Column:
 
 
 def word_tokens(c: Column | str) -> Column:
-    """Maximal runs of Unicode letters and digits, each lower-cased."""
-    return F.transform(F.regexp_extract_all(_col(c), F.lit(WORD_RUN), 0), F.lower)
+    """Maximal runs of Unicode letters and digits, each lower-cased.
+
+    Lower-casing the whole text first and then extracting gives the same
+    words, except for U+0130 (capital I with dot), whose lower case adds a
+    combining mark that would split a word.  Texts holding it take the
+    per-word path; all others stay on the cheaper whole-text path.
+    """
+    c = _col(c)
+    per_word = F.transform(F.regexp_extract_all(c, F.lit(WORD_RUN), 0), F.lower)
+    whole = F.regexp_extract_all(F.lower(c), F.lit(WORD_RUN), 0)
+    return F.when(c.contains("\u0130"), per_word).otherwise(whole)
 
 
 def count_non_space_runs(c: Column | str) -> Column:

@@ -1,9 +1,10 @@
 """Graph algorithms over edge DataFrames.
 
 Both algorithms iterate DataFrame joins and aggregations.  Lineage is cut
-every few rounds with ``DataFrame.checkpoint()``, which writes to the shared
-checkpoint folder, so a lost executor costs at most the rounds since the last
-checkpoint and query plans stay small.
+every few rounds by writing the current state as Parquet under the shared
+checkpoint folder (:func:`paperlens.session.materialise`), so a lost
+executor costs at most the rounds since the last write and query plans stay
+small.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlens.session import ensure_checkpoint_dir
+from paperlens.session import materialise
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -45,10 +46,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     huge degree is handled by grouped minimums (map-side combined), never by
     collecting its neighbours.  Output: ``node, component``.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    current = edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct().checkpoint()
+    current = materialise(edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct(), "graph/edges")
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
+        nxt = materialise(_small_star(_large_star(current)), "graph/edges")
         # Converged when the edges form stars: no parent is also a child.
         parents = nxt.select(F.col("dst").alias("n")).distinct()
         children = nxt.select(F.col("src").alias("n")).distinct()
@@ -78,19 +78,20 @@ def pagerank(
     are dropped).  Ranks sum to 1.  Iterates until the L1 change between
     checks falls below ``tol``.  Output: ``node, rank``.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    nodes = nodes.select("node").distinct().checkpoint()
+    nodes = materialise(nodes.select("node").distinct(), "graph/nodes")
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
     e = edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct()
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")).checkpoint()
+    weighted = materialise(e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")), "graph/edges")
     has_out = outdeg.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = nodes.join(has_out, "node", "left").select(
-        "node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
-    ).checkpoint()
+    ranks = materialise(
+        nodes.join(has_out, "node", "left").select(
+            "node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
+        ),
+        "graph/ranks",
+    )
     base = (1.0 - damping) / n
     cached: list[DataFrame] = []
     for i in range(1, max_iter + 1):
@@ -110,7 +111,7 @@ def pagerank(
         )
         if i % check_every == 0 or i == max_iter:
             # Materialise the rounds since the last check and cut lineage.
-            nxt = nxt.checkpoint()
+            nxt = materialise(nxt, "graph/ranks")
             for c in cached:
                 c.unpersist()
             cached = []

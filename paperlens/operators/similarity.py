@@ -1,41 +1,74 @@
-"""Near-duplicate search with MinHash and locality-sensitive hashing.
-
-Each document is a set of shingles (64-bit hashes of three consecutive
-words).  A MinHash signature of ``bands * rows`` values estimates Jaccard
-similarity; documents that agree on all values of at least one band become
-candidate pairs.  With 30 bands of 4 rows, a pair of similarity 0.8 is missed
-with probability about 1e-7 while pairs below 0.3 rarely become candidates.
-Candidates are then verified exactly on their shingle sets, so reported
-similarities are exact Jaccard indices of the hashed shingle sets.
+"""Set-similarity self-join: all pairs of keys whose element sets have
+Jaccard similarity at least a threshold.
+
+Each key's elements (for documents: 64-bit hashes of word trigrams) are
+ordered by a global order -- rarest first, by document frequency.  Two sets
+with Jaccard >= t must share an element among the first
+``|s| - ceil(t * |s|) + 1`` of each (the prefix filter of Chaudhuri, Ganti and
+Kaushik, 2006), so pairs sharing a prefix element are the only candidates.
+Because prefixes hold rare elements, the groups that form candidate pairs
+stay small even when boilerplate elements are shared by many sets.
+Candidates are verified exactly on the full sets, so no qualifying pair is
+missed and reported similarities are exact.
+
+A MinHash / LSH candidate generator is kept for low thresholds, where
+prefixes grow long.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paperlens.session import materialise
 
-def shingles(words: Column, size: int = 3) -> Column:
-    """Hashes of all runs of ``size`` consecutive words of an array column."""
-    n = F.size(words)
-    starts = F.sequence(F.lit(0), n - size)
-    grams = F.transform(
-        starts, lambda i: F.xxhash64(*[F.element_at(words, i + k + 1) for k in range(size)])
-    )
-    return F.when(n >= size, grams).otherwise(F.array().cast("array<bigint>"))
+
+def shingle_rows(df: DataFrame, key: str, words_col: str, size: int = 3) -> DataFrame:
+    """One row ``(key, h)`` per run of ``size`` consecutive words of an array column.
+
+    The runs come from zipping the array with its shifted slices and
+    exploding; the hash is a plain projection, so the whole step runs in
+    generated code rather than through per-element lambdas.
+    """
+    w = F.col(words_col)
+    n = F.size(w)
+    shifted = [w.alias("w0")] + [F.slice(w, k + 1, n).alias(f"w{k}") for k in range(1, size)]
+    exploded = df.select(key, F.explode(F.arrays_zip(*shifted)).alias("_z"))
+    last = F.col(f"_z.w{size - 1}")
+    return exploded.filter(last.isNotNull()).select(key, F.xxhash64(*[F.col(f"_z.w{k}") for k in range(size)]).alias("h"))
+
+
+def prefix_candidates(sets: DataFrame, key: str, threshold: float) -> DataFrame:
+    """Candidate pairs ``(a, b)``, ``a < b``, sharing an element of their prefixes.
+
+    ``sets`` holds distinct (key, ``h``) rows.
+    """
+    freq = sets.groupBy("h").agg(F.count(F.lit(1)).alias("_df"))
+    ranked = sets.join(freq, "h")
+    per_key = Window.partitionBy(key)
+    ordered = per_key.orderBy("_df", "h")
+    with_pos = ranked.withColumn("_n", F.count(F.lit(1)).over(per_key)).withColumn("_pos", F.row_number().over(ordered))
+    prefix_len = F.col("_n") - F.ceil(F.col("_n") * F.lit(threshold)) + 1
+    # The prefix (about 1 - t of the elements) feeds both sides of the join.
+    prefix = materialise(with_pos.filter(F.col("_pos") <= prefix_len).select(key, "h"), "similarity/prefix")
+    a = prefix.select(F.col(key).alias("a"), "h")
+    b = prefix.select(F.col(key).alias("b"), "h")
+    return a.join(b, "h").filter(F.col("a") < F.col("b")).select("a", "b").distinct()
 
 
 def minhash_candidates(sets: DataFrame, key: str, bands: int = 30, rows: int = 4) -> DataFrame:
-    """Candidate pairs ``(a, b)`` with ``a < b`` sharing at least one LSH band.
+    """Candidate pairs sharing at least one LSH band of a MinHash signature.
 
-    ``sets`` holds one row per (key, element) with a ``h`` bigint column.
-    Signatures are per-key minimums, so they are computed with map-side
-    partial aggregation.
+    With 30 bands of 4 rows a pair of similarity 0.8 is missed with
+    probability about 1e-7.
     """
     k = bands * rows
     sig = sets.groupBy(key).agg(*[F.min(F.xxhash64("h", F.lit(i))).alias(f"m{i}") for i in range(k)])
     band_hashes = F.array(
-        *[F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"m{b * rows + r}") for r in range(rows)]).alias("bucket")) for b in range(bands)]
+        *[
+            F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"m{b * rows + r}") for r in range(rows)]).alias("bucket"))
+            for b in range(bands)
+        ]
     )
     buckets = sig.select(key, F.explode(band_hashes).alias("bb")).select(key, "bb.band", "bb.bucket")
     a = buckets.select(F.col(key).alias("a"), "band", "bucket")
@@ -44,8 +77,12 @@ def minhash_candidates(sets: DataFrame, key: str, bands: int = 30, rows: int = 4
 
 
 def jaccard_pairs(sets: DataFrame, key: str, pairs: DataFrame) -> DataFrame:
-    """Exact Jaccard index of the element sets of each candidate pair."""
-    arrays = sets.groupBy(key).agg(F.array_sort(F.collect_set("h")).alias("s"))
+    """Exact Jaccard index of the element sets of each candidate pair.
+
+    Sorted element arrays are built only for keys that appear in a candidate.
+    """
+    needed = pairs.select(F.col("a").alias(key)).union(pairs.select(F.col("b").alias(key))).distinct()
+    arrays = sets.join(needed, key, "left_semi").groupBy(key).agg(F.array_sort(F.collect_list("h")).alias("s"))
     left = arrays.select(F.col(key).alias("a"), F.col("s").alias("sa"))
     right = arrays.select(F.col(key).alias("b"), F.col("s").alias("sb"))
     joined = pairs.join(left, "a").join(right, "b")
@@ -54,9 +91,16 @@ def jaccard_pairs(sets: DataFrame, key: str, pairs: DataFrame) -> DataFrame:
     return joined.select("a", "b", (inter / union).alias("similarity"))
 
 
-def near_duplicates(sets: DataFrame, key: str, threshold: float = 0.8, bands: int = 30, rows: int = 4) -> DataFrame:
+def similar_pairs(sets: DataFrame, key: str, threshold: float = 0.8, method: str = "prefix") -> DataFrame:
     """Pairs of keys whose element sets have Jaccard similarity >= ``threshold``."""
-    distinct_sets = sets.select(key, "h").distinct()
-    candidates = minhash_candidates(distinct_sets, key, bands, rows)
+    # The sets feed three branches (element frequencies, prefixes, full sets);
+    # materialise them once in the shared checkpoint folder.
+    distinct_sets = materialise(sets.select(key, "h").distinct(), "similarity/sets")
+    if method == "prefix":
+        candidates = prefix_candidates(distinct_sets, key, threshold)
+    elif method == "minhash":
+        candidates = minhash_candidates(distinct_sets, key)
+    else:
+        raise ValueError(f"unknown candidate method {method!r}")
     scored = jaccard_pairs(distinct_sets, key, candidates)
     return scored.filter(F.col("similarity") >= threshold)

@@ -9,6 +9,7 @@ from paperlens.functions.text import doi_key, paper_ids
 from paperlens.operators.graph import connected_components, pagerank
 from paperlens.plans.catalogue import current_records
 from paperlens.plans.papers import normalised_names
+from paperlens.session import materialise
 from paperlens.sources import tables
 
 
@@ -43,7 +44,8 @@ def citation_rank(spark: SparkSession, tables_dir: str, damping: float = 0.85) -
     Record A cites record B when a papers row whose paper_id is among A's
     paper ids has a bib entry with B's DOI (A != B, repeats once).
     """
-    cur = current_records(tables.catalogue(spark, tables_dir)).select("cord_uid", "sha", "doi")
+    # Nodes and edges both come from the current records; compute them once.
+    cur = materialise(current_records(tables.catalogue(spark, tables_dir)).select("cord_uid", "sha", "doi"), "graph/records")
     owners = cur.select("cord_uid", F.explode(paper_ids("sha")).alias("paper_id")).distinct()
     dois = cur.select(F.col("cord_uid").alias("dst"), doi_key("doi").alias("doi")).filter(F.col("doi").isNotNull())
     refs = (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paperlens.functions.text import word_tokens
 from paperlens.operators.flatten import paragraphs
-from paperlens.operators.similarity import near_duplicates, shingles
+from paperlens.operators.similarity import shingle_rows, similar_pairs
 from paperlens.plans.sql_fragments import PARAGRAPHS_CTE, words_sql
 from paperlens.sources import tables
 
@@ -49,13 +49,14 @@ def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def paper_shingles(papers: DataFrame) -> DataFrame:
     """Distinct (paper_id, shingle hash) over all rows and paragraphs of each paper."""
     paras = paragraphs(papers, keep=("paper_id",))
-    return paras.select("paper_id", F.explode(shingles(word_tokens("text"))).alias("h")).distinct()
+    words = paras.select("paper_id", word_tokens("text").alias("w"))
+    return shingle_rows(words, "paper_id", "w").distinct()
 
 
 def near_duplicate_papers(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of different paper ids whose word-trigram sets have Jaccard >= ``threshold``."""
     sets = paper_shingles(tables.papers(spark, tables_dir))
-    pairs = near_duplicates(sets, "paper_id", threshold)
+    pairs = similar_pairs(sets, "paper_id", threshold)
     return pairs.select(F.col("a").alias("paper_a"), F.col("b").alias("paper_b"), "similarity")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -41,3 +41,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/paperlens/{job}/{uuid.uuid4().hex}"
+
+
+def materialise(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet under a fresh folder of the shared checkpoint
+    root and return it read back.
+
+    This cuts lineage like ``DataFrame.checkpoint()`` but writes columnar
+    files, which is much faster for large row counts than checkpointing the
+    underlying RDD, and survives the loss of any executor.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
