@@ -68,7 +68,12 @@ def intake_quarantine(spark: SparkSession, tables_dir: str, out: str | None = No
 
 def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landings whose UTC landing date is after the date their folder names."""
-    landings = tables.paper_files(spark, tables_dir).select("file_path", "landed_at").distinct()
+    return late_landings(tables.paper_files(spark, tables_dir))
+
+
+def late_landings(paper_files: DataFrame) -> DataFrame:
+    """Distinct landings arriving after their folder date, with days late."""
+    landings = paper_files.select("file_path", "landed_at").distinct()
     dated = landings.select(
         "file_path", folder_date("file_path").alias("folder_date"), "landed_at", utc_date("landed_at").alias("_day")
     )
