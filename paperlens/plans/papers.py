@@ -116,12 +116,15 @@ def author_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grouped.filter(F.size("variants") >= 2)
 
 
-def approx_distinct_authors(spark: SparkSession, tables_dir: str, rsd: float = 0.004) -> DataFrame:
-    """Estimated distinct author names per affiliation country (HyperLogLog++).
-
-    With relative standard deviation ``rsd`` = 0.4% an estimate strays beyond
-    2% of the truth with negligible probability; sketches merge map-side, so
-    a hot country costs one sketch per partition.
+def approx_distinct_authors(spark: SparkSession, tables_dir: str, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct author names per affiliation country (HLL sketches).
+
+    Uses Spark's DataSketches HLL aggregate with 2^``lg_config_k`` buckets:
+    relative standard error about 1.04 / 2^(lg_config_k / 2), 0.4% at the
+    default, so an estimate strays beyond 2% of the truth with negligible
+    probability; small groups are counted exactly.  Sketches are merged
+    map-side and kept as one binary buffer, so a hot country costs one small
+    sketch per partition.
     """
     names = normalised_names(tables.papers(spark, tables_dir))
     country = strip_space(F.col("affiliation.country"))
@@ -129,7 +132,8 @@ def approx_distinct_authors(spark: SparkSession, tables_dir: str, rsd: float = 0
         F.when(country != "", country).alias("country"),
         F.concat_ws("\u0000", "last_name", "first_name").alias("name"),
     )
-    return keyed.groupBy("country").agg(F.approx_count_distinct("name", rsd).cast("double").alias("authors"))
+    sketch = F.hll_sketch_agg("name", lg_config_k)
+    return keyed.groupBy("country").agg(F.hll_sketch_estimate(sketch).cast("double").alias("authors"))
 
 
 def paragraph_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
