@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from paperlens.functions.dates import publish_year
 from paperlens.functions.text import doi_key, normal_key, paper_ids, split_trimmed
 from paperlens.plans.catalogue import current_records
+from paperlens.operators.tagging import tag_terms
 from paperlens.plans.mentions import tagged_paragraphs
 from paperlens.plans.sql_fragments import CURRENT_CATALOGUE_CTE, PARAGRAPHS_CTE, mentions_cte, sha_ids_sql, strip_sql
 from paperlens.sources import tables
@@ -132,6 +133,34 @@ def catalogue_paper_consistency(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def disease_ranking_by_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disease mentions per release in which the linked record first appeared.
+
+    Follows how the literature added in each weekly release talks about each
+    disease.  Mentions are counted per paper first, then joined to the
+    record's first release.
+    """
+    catalogue = tables.catalogue(spark, tables_dir)
+    cur = current_records(catalogue)
+    first_release = catalogue.groupBy("cord_uid").agg(
+        F.min(F.try_to_date(F.col("release"), "yyyy-MM-dd")).alias("first_release")
+    )
+    linked = paper_record(cur).join(first_release, "cord_uid")
+    joined = _disease_mentions_per_paper(spark, tables_dir).join(linked, "paper_id")
+    return joined.groupBy("first_release", "disease", "category").agg(F.sum("n").cast("long").alias("occurrences"))
+
+
+def abstract_disease_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disease mentions in the abstracts of current catalogue records.
+
+    One row per (record, matching disease entry), with the record id; the
+    same matching rule as body paragraphs, so the two can be compared.
+    """
+    cur = current_records(tables.catalogue(spark, tables_dir)).select("cord_uid", "abstract")
+    tagged = tag_terms(cur, tables.lexicon(spark, tables_dir, "disease"), "abstract", keep=["cord_uid"])
+    return tagged.select("cord_uid", F.col("term").alias("disease"), "category")
+
+
 # ------------------------------------------------------------ reference SQL
 # DuckDB statements of what the jobs above return, used by the tests.
 
@@ -192,7 +221,23 @@ SELECT r.cord_uid, r.paper_id,
        coalesce(len({sha_ids_sql('c.authors')}), 0) AS catalogue_authors, f.paper_authors
 FROM record_papers r JOIN first_rows f USING (paper_id) JOIN current_catalogue c ON c.cord_uid = r.cord_uid"""
 
+DISEASE_RANKING_BY_RELEASE_SQL = f"""
+WITH {CURRENT_CATALOGUE_CTE}, {_RECORD_PAPERS}, {_PAPER_RECORD}, {PARAGRAPHS_CTE}, {mentions_cte("lexicon = 'disease'")},
+first_release AS (SELECT cord_uid, min(try_cast(release AS DATE)) AS first_release FROM catalogue GROUP BY cord_uid)
+SELECT f.first_release, m.term AS disease, m.category, count(*) AS occurrences
+FROM mentions m JOIN paper_record pr USING (paper_id) JOIN first_release f ON f.cord_uid = pr.cord_uid
+GROUP BY ALL"""
+
+ABSTRACT_DISEASE_MENTIONS_SQL = f"""
+WITH {CURRENT_CATALOGUE_CTE},
+usable AS (SELECT * FROM lexicon WHERE lexicon = 'disease' AND term IS NOT NULL AND {strip_sql('term')} <> '')
+SELECT c.cord_uid, l.term AS disease, l.category
+FROM current_catalogue c JOIN usable l ON contains(lower(c.abstract), lower(l.term))
+WHERE c.abstract IS NOT NULL AND c.abstract <> ''"""
+
 REFERENCE_SQL = {
+    "disease_ranking_by_release": DISEASE_RANKING_BY_RELEASE_SQL,
+    "abstract_disease_mentions": ABSTRACT_DISEASE_MENTIONS_SQL,
     "catalogue_paper_links": CATALOGUE_PAPER_LINKS_SQL,
     "unparsed_catalogue_records": UNPARSED_CATALOGUE_RECORDS_SQL,
     "uncatalogued_papers": UNCATALOGUED_PAPERS_SQL,

@@ -141,3 +141,19 @@ def test_lexicon_validation(spark):
     df = spark.createDataFrame(entries, LEXICON_DDL)
     got = {(r["entry_id"], r["problem"]) for r in validate_lexicon(df).collect()}
     assert got == {(0, "duplicate_entry"), (1, "duplicate_entry"), (3, "null_term"), (4, "blank_term")}
+
+
+def test_builtin_vocabularies(spark):
+    from paperlens.sources.vocabularies import builtin_entries, builtin_lexicon
+
+    entries = builtin_entries()
+    assert Counter(e[1] for e in entries) == {"disease": 59, "strain": 35, "effect": 54, "intervention": 40}
+    assert [e[0] for e in entries] == list(range(188))
+    # Made-up paragraphs exercising nested terms, double listings and no word bounds.
+    texts = ["SARS-CoV-2 spread", "quarantine", "primers in the archive", "vaccination"]
+    got = tag(spark, builtin_lexicon(spark), texts)
+    terms = {i: sorted(entries[e][4] for (j, e) in got if j == i) for i in range(len(texts))}
+    assert terms[0] == ["SARS", "SARS", "SARS-CoV", "SARS-CoV-2"]
+    assert terms[1] == ["quarantine", "quarantine"]
+    assert terms[2] == ["HIV", "MERS", "MERS"]
+    assert terms[3] == ["vaccination"]
