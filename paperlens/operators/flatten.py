@@ -46,19 +46,22 @@ def paragraphs(
     return exploded.select(*keep, "paragraph_index", *[F.col(f"_p.{f}").alias(f) for f in fields])
 
 
-def authors(papers: DataFrame, keep: Sequence[str] = ("paper_id",), with_position: bool = False) -> DataFrame:
-    """One row per element of ``metadata.authors`` with its fields as columns."""
-    gen = F.posexplode("metadata.authors").alias("position", "_a") if with_position else F.explode(
-        "metadata.authors"
-    ).alias("_a")
+AUTHOR_FIELDS = ("first", "middle", "last", "suffix", "email", "affiliation")
+
+
+def authors(
+    papers: DataFrame,
+    keep: Sequence[str] = ("paper_id",),
+    with_position: bool = False,
+    fields: Sequence[str] = AUTHOR_FIELDS,
+) -> DataFrame:
+    """One row per element of ``metadata.authors`` with the chosen fields as columns.
+
+    Only the chosen fields are zipped before exploding, so the scan reads
+    just those nested columns.
+    """
+    zipped = F.arrays_zip(*[F.col(f"metadata.authors.{f}").alias(f) for f in fields])
+    gen = F.posexplode(zipped).alias("position", "_a") if with_position else F.explode(zipped).alias("_a")
     cols = [*keep, "position"] if with_position else list(keep)
     exploded = papers.select(*keep, gen)
-    return exploded.select(
-        *cols,
-        F.col("_a.first").alias("first"),
-        F.col("_a.middle").alias("middle"),
-        F.col("_a.last").alias("last"),
-        F.col("_a.suffix").alias("suffix"),
-        F.col("_a.email").alias("email"),
-        F.col("_a.affiliation").alias("affiliation"),
-    )
+    return exploded.select(*cols, *[F.col(f"_a.{f}").alias(f) for f in fields])

@@ -26,9 +26,12 @@ def record_papers(current: DataFrame) -> DataFrame:
     return current.select("cord_uid", F.explode(paper_ids("sha")).alias("paper_id")).distinct()
 
 
-def paper_record(current: DataFrame) -> DataFrame:
-    """Each linked paper_id with its record: the smallest cord_uid naming it."""
-    return record_papers(current).groupBy("paper_id").agg(F.min("cord_uid").alias("cord_uid"))
+def paper_record(current: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Each linked paper_id with its record (the smallest cord_uid naming it)
+    and that record's ``carry`` columns, from one pass over the records."""
+    named = current.select("cord_uid", *carry, F.explode(paper_ids("sha")).alias("paper_id"))
+    best = named.groupBy("paper_id").agg(F.min(F.struct("cord_uid", *carry)).alias("_r"))
+    return best.select("paper_id", *[F.col(f"_r.{c}").alias(c) for c in ("cord_uid", *carry)])
 
 
 def catalogue_paper_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,9 +75,9 @@ def _disease_mentions_per_paper(spark: SparkSession, tables_dir: str) -> DataFra
 
 def disease_ranking_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Disease mentions per publication year of the linked current record."""
-    cur = current_records(tables.catalogue(spark, tables_dir))
-    years = paper_record(cur).join(cur.select("cord_uid", publish_year("publish_time").alias("year")), "cord_uid")
-    joined = _disease_mentions_per_paper(spark, tables_dir).join(years.filter(F.col("year").isNotNull()), "paper_id")
+    cur = current_records(tables.catalogue(spark, tables_dir)).withColumn("year", publish_year("publish_time"))
+    years = paper_record(cur, ("year",)).filter(F.col("year").isNotNull())
+    joined = _disease_mentions_per_paper(spark, tables_dir).join(years, "paper_id")
     return joined.groupBy(F.col("year").cast("int").alias("year"), "disease", "category").agg(
         F.sum("n").cast("long").alias("occurrences")
     )
@@ -83,7 +86,7 @@ def disease_ranking_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def disease_ranking_by_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Disease mentions per journal of the linked current record (null is a group)."""
     cur = current_records(tables.catalogue(spark, tables_dir))
-    journals = paper_record(cur).join(cur.select("cord_uid", "journal"), "cord_uid")
+    journals = paper_record(cur, ("journal",))
     joined = _disease_mentions_per_paper(spark, tables_dir).join(journals, "paper_id")
     return joined.groupBy("journal", "disease", "category").agg(F.sum("n").cast("long").alias("occurrences"))
 

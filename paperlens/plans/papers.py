@@ -53,7 +53,9 @@ def paper_authorships(spark: SparkSession, tables_dir: str) -> DataFrame:
 def paper_authors_of(papers: DataFrame) -> DataFrame:
     """Distinct (first_name, last_name) exactly as stored; nulls compare equal."""
     return distinct_rows(
-        authors(papers, keep=()).select(F.col("first").alias("first_name"), F.col("last").alias("last_name"))
+        authors(papers, keep=(), fields=("first", "last")).select(
+            F.col("first").alias("first_name"), F.col("last").alias("last_name")
+        )
     )
 
 
@@ -62,14 +64,15 @@ def paper_authors(spark: SparkSession, tables_dir: str, out: str | None = None,
     return land(spark, paper_authors_of(tables.papers(spark, tables_dir)), "silver/authors", out, fmt)
 
 
-def normalised_names(papers: DataFrame, keep=("paper_id",)) -> DataFrame:
+def normalised_names(papers: DataFrame, keep=("paper_id",), with_affiliation: bool = False) -> DataFrame:
     """Author names trimmed and lower-cased; null first is empty; blank last skipped."""
-    rows = authors(papers, keep=keep)
+    fields = ("first", "last", "affiliation") if with_affiliation else ("first", "last")
+    rows = authors(papers, keep=keep, fields=fields)
     return rows.filter(~is_blank("last")).select(
         *keep,
         normal_key("last").alias("last_name"),
         F.coalesce(normal_key("first"), F.lit("")).alias("first_name"),
-        "affiliation",
+        *(["affiliation"] if with_affiliation else []),
     )
 
 
@@ -81,7 +84,7 @@ def author_paper_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _affiliation_ranking(papers: DataFrame, field: str) -> DataFrame:
-    rows = authors(papers, keep=("paper_id",)).filter(F.col("affiliation").isNotNull())
+    rows = authors(papers, keep=("paper_id",), fields=("affiliation",)).filter(F.col("affiliation").isNotNull())
     keyed = rows.select("paper_id", strip_space(F.col(f"affiliation.{field}")).alias(field)).filter(
         F.col(field).isNotNull() & (F.col(field) != "")
     )
@@ -103,7 +106,9 @@ def country_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def author_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First names spelt several ways under one surname and initial."""
-    rows = authors(tables.papers(spark, tables_dir), keep=("paper_id",)).filter(~is_blank("first") & ~is_blank("last"))
+    rows = authors(tables.papers(spark, tables_dir), keep=("paper_id",), fields=("first", "last")).filter(
+        ~is_blank("first") & ~is_blank("last")
+    )
     keyed = rows.select(
         "paper_id",
         normal_key("last").alias("last_key"),
@@ -126,7 +131,7 @@ def approx_distinct_authors(spark: SparkSession, tables_dir: str, lg_config_k: i
     map-side and kept as one binary buffer, so a hot country costs one small
     sketch per partition.
     """
-    names = normalised_names(tables.papers(spark, tables_dir))
+    names = normalised_names(tables.papers(spark, tables_dir), with_affiliation=True)
     country = strip_space(F.col("affiliation.country"))
     keyed = names.select(
         F.when(country != "", country).alias("country"),

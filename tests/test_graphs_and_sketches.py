@@ -108,7 +108,7 @@ def test_citation_rank_sums_to_one_and_covers_records(spark, sf001):
 
 def test_approx_distinct_authors_within_two_percent(spark, sf001, odd):
     for tables_dir in (sf001, odd):
-        names = papers.normalised_names(tables.papers(spark, tables_dir))
+        names = papers.normalised_names(tables.papers(spark, tables_dir), with_affiliation=True)
         country = F.regexp_replace(F.col("affiliation.country"), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
         exact = (
             names.select(F.when(country != "", country).alias("country"), "last_name", "first_name")
