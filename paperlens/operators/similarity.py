@@ -17,7 +17,7 @@ prefixes grow long.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperlens.session import materialise

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlens.functions.dates import folder_date, utc_date
-from paperlens.operators.records import first_per_key
 from paperlens.plans.common import land
 from paperlens.plans.mentions import tagged_paragraphs
 from paperlens.session import run_folder
@@ -81,6 +80,16 @@ def late_landings(paper_files: DataFrame) -> DataFrame:
     return late.select("file_path", "folder_date", "landed_at", F.datediff("_day", "folder_date").alias("days_late"))
 
 
+def current_corpus(papers: DataFrame) -> DataFrame:
+    """One row per paper_id: the row with the smallest source_file.
+
+    A ``min`` over a struct led by source_file: an aggregate, combined
+    map-side, so many copies of one paper never meet in a single task.
+    """
+    best = papers.groupBy("paper_id").agg(F.min(F.struct("source_file", *DOCUMENT_FIELDS)).alias("_b"))
+    return best.select("paper_id", *[F.col(f"_b.{c}").alias(c) for c in ("source_file", *DOCUMENT_FIELDS)])
+
+
 def upsert_corpus(corpus: DataFrame, landed: DataFrame) -> DataFrame:
     """Merge landed documents into a corpus: one current row per paper_id.
 
@@ -88,37 +97,32 @@ def upsert_corpus(corpus: DataFrame, landed: DataFrame) -> DataFrame:
     latest landing wins, then the greatest path, then the smallest line.
     Among corpus rows the smallest source_file wins.  The winner of a
     landed document takes its path as source_file.  Re-applying the same
-    landings changes nothing.
+    landings changes nothing.  Both choices are ``max``/``min`` aggregates
+    over structs, so hot paper ids are combined map-side.
     """
-    existing = corpus.select(
-        *CORPUS_COLUMNS,
-        F.lit(0).alias("_landed"),
-        F.lit(None).cast("timestamp").alias("_at"),
-        F.lit(None).cast("string").alias("_path"),
-        F.lit(None).cast("int").alias("_line"),
+    existing = current_corpus(corpus).select(
+        "paper_id",
+        F.struct(
+            F.lit(0).alias("landed"),
+            F.lit(None).cast("timestamp").alias("at"),
+            F.lit(None).cast("string").alias("path"),
+            F.lit(None).cast("int").alias("neg_line"),
+            *[F.col(c) for c in ("source_file", *DOCUMENT_FIELDS)],
+        ).alias("_r"),
     )
     incoming = landed.select(
         "paper_id",
-        F.col("file_path").alias("source_file"),
-        *DOCUMENT_FIELDS,
-        F.lit(1).alias("_landed"),
-        F.col("landed_at").alias("_at"),
-        F.col("file_path").alias("_path"),
-        F.col("line").alias("_line"),
+        F.struct(
+            F.lit(1).alias("landed"),
+            F.col("landed_at").alias("at"),
+            F.col("file_path").alias("path"),
+            (-F.coalesce(F.col("line"), F.lit(0))).alias("neg_line"),
+            F.col("file_path").alias("source_file"),
+            *[F.col(c) for c in DOCUMENT_FIELDS],
+        ).alias("_r"),
     )
-    order = [
-        F.col("_landed").desc(),
-        F.col("_at").desc_nulls_last(),
-        F.col("_path").desc_nulls_last(),
-        F.col("_line").asc_nulls_first(),
-        F.col("source_file").asc_nulls_last(),
-    ]
-    return first_per_key(existing.unionByName(incoming), ["paper_id"], order).select(*CORPUS_COLUMNS)
-
-
-def current_corpus(papers: DataFrame) -> DataFrame:
-    """One row per paper_id: the row with the smallest source_file."""
-    return first_per_key(papers.select(*CORPUS_COLUMNS), ["paper_id"], [F.col("source_file").asc_nulls_last()])
+    best = existing.unionByName(incoming).groupBy("paper_id").agg(F.max("_r").alias("_r"))
+    return best.select("paper_id", *[F.col(f"_r.{c}").alias(c) for c in ("source_file", *DOCUMENT_FIELDS)])
 
 
 def paper_corpus_upsert(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from paperlens.functions.text import normal_key, split_words
 from paperlens.operators.flatten import paragraphs
-from paperlens.operators.ranking import count_by, order_by_count, top_k_with_ties
+from paperlens.operators.ranking import count_by, top_k_with_ties
 from paperlens.operators.tagging import ENTRY_COLUMNS, first_match_pattern, tag_terms
 from paperlens.plans.common import land
 from paperlens.plans.sql_fragments import PARAGRAPHS_CTE, mentions_cte, strip_sql
