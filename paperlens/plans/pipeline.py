@@ -114,6 +114,32 @@ def refresh(
     return out
 
 
+def refresh_from_files(
+    spark: SparkSession,
+    catalogue_csv: str,
+    documents_folder: str,
+    lexicon: DataFrame,
+    root: str,
+    at: datetime | None = None,
+    n: int = 3,
+    label: str = PANDEMIC_LABEL,
+) -> dict[str, str]:
+    """Run the refresh from raw files: a catalogue CSV (with a header, every
+    column read as text) and a folder of paper JSON files.
+
+    Unknown catalogue columns are dropped; missing ones are read as null.
+    """
+    from paperlens.sources.files import CSV_READ_OPTIONS
+    from paperlens.sources.intake import landing_records
+
+    raw = spark.read.options(**CSV_READ_OPTIONS).option("nullValue", "").csv(catalogue_csv)
+    catalogue = raw.select(
+        *[(F.col(c) if c in raw.columns else F.lit(None).cast("string")).alias(c) for c in CATALOGUE_COLUMNS]
+    )
+    files = landing_records(spark, documents_folder)
+    return refresh(spark, catalogue, files, lexicon, root, at or datetime.now(timezone.utc), n, label)
+
+
 def daily_corpus_refresh(
     spark: SparkSession,
     tables_dir: str,

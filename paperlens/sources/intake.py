@@ -35,6 +35,24 @@ DOCUMENT_COLUMNS = ("file_path", "line", "landed_at", "paper_id", *DOCUMENT_FIEL
 QUARANTINE_COLUMNS = ("file_path", "landed_at", "line", "reason")
 
 
+def landing_records(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
+    """Landing records (``file_path, landed_at, content``) for the files of a folder.
+
+    Each file is read whole; its path and modification time come from the
+    file source's metadata, so a folder of paper JSON files feeds the same
+    intake as the landing table.
+    """
+    reader = spark.read
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    files = reader.text(folder, wholetext=True)
+    return files.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("content"),
+    )
+
+
 def intake_state(paper_files: DataFrame) -> DataFrame:
     """Each file_path's latest landing: ``file_path, landed_at, content``."""
     return paper_files.groupBy("file_path").agg(

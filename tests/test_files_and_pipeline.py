@@ -82,3 +82,36 @@ def test_daily_refresh_layers_and_rerun(spark, sf001, scratch_dir):
     assert again == ranking
     snaps = [d for d in os.listdir(f"{root}/gold/analysis") if d.startswith("common_consequences_timestamp_")]
     assert len(snaps) == 2
+
+
+def test_refresh_from_raw_files(spark, sf001, scratch_dir):
+    import json
+
+    from paperlens.sources.vocabularies import builtin_lexicon
+
+    # Made-up raw inputs: a catalogue CSV and a folder of paper JSON files.
+    docs = f"{scratch_dir}/docs"
+    os.makedirs(docs)
+    papers_in = [
+        {"paper_id": "a1", "metadata": {"authors": [{"first": "Jane", "last": "Doe"}]},
+         "body_text": [{"text": "SARS-CoV-2 patients with asthma."}, {"text": "Quarantine followed."}]},
+        {"paper_id": "a2", "metadata": {"authors": []}, "body_text": [{"text": "Asthma, ASTHMA and asthma"}]},
+    ]
+    for i, doc in enumerate(papers_in):
+        with open(f"{docs}/p{i}.json", "w") as fh:
+            json.dump(doc, fh, indent=2)
+    with open(f"{docs}/broken.json", "w") as fh:
+        fh.write('{"paper_id": "a3", "body_text": [')
+    csv_path = f"{scratch_dir}/metadata.csv"
+    with open(csv_path, "w") as fh:
+        fh.write('cord_uid,title,abstract,publish_time,authors\n')
+        fh.write('u1,"A title","An ""abstract""\nwith a line break",2020-03-01,"Doe, Jane; Roe, Rick"\n')
+        fh.write('u1,"A title","An ""abstract""\nwith a line break",2020-03-01,"Doe, Jane; Roe, Rick"\n')
+    root = f"{scratch_dir}/lake"
+    written = pipeline.refresh_from_files(spark, csv_path, docs, builtin_lexicon(spark), root, label="COVID-19")
+    ranking = {(r["disease"], r["occurrences"]) for r in spark.read.parquet(written["gold/common_disease"]).collect()}
+    assert ranking == {("Asthma", 2), ("SARS", 1)}, ranking
+    authors = {tuple(r) for r in spark.read.parquet(written["gold/prolific_author"]).collect()}
+    assert authors == {("Doe", 1), ("Jane; Roe", 1), ("Rick", 1)}
+    quarantined = spark.read.parquet(written["bronze/quarantine"]).collect()
+    assert [r["reason"] for r in quarantined] == ["not_json"]
