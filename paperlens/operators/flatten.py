@@ -18,7 +18,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     A table written as one large row group is read by a single task; text work
     on it would then run on one core.  Inputs that already arrive in enough
-    splits are left alone, so no shuffle is added at scale.
+    splits are left alone, so no shuffle is added at scale.  Call it on a
+    plain scan: asking a scan for its split count runs nothing.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
@@ -30,7 +31,6 @@ def paragraphs(
     papers: DataFrame,
     keep: Sequence[str] = ("paper_id",),
     fields: Sequence[str] = ("text",),
-    parallel: bool = True,
 ) -> DataFrame:
     """One row per body paragraph: ``keep`` columns, ``paragraph_index``, ``fields``.
 
@@ -40,8 +40,6 @@ def paragraphs(
         *[F.col(c) for c in keep],
         F.arrays_zip(*[F.col(f"body_text.{f}").alias(f) for f in fields]).alias("_paras"),
     )
-    if parallel:
-        narrowed = spread(narrowed)
     exploded = narrowed.select(*keep, F.posexplode("_paras").alias("paragraph_index", "_p"))
     return exploded.select(*keep, "paragraph_index", *[F.col(f"_p.{f}").alias(f) for f in fields])
 

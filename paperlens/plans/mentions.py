@@ -360,7 +360,7 @@ def word_count_of(df: DataFrame, text_col: str) -> DataFrame:
 
 def paragraph_term_search(spark: SparkSession, tables_dir: str, q: str = "cordon rest") -> DataFrame:
     """Paragraphs whose text contains ``q``, ignoring case (no word bounds)."""
-    paras = paragraphs(tables.papers(spark, tables_dir), keep=("paper_id", "source_file"), parallel=False)
+    paras = paragraphs(tables.papers(spark, tables_dir), keep=("paper_id", "source_file"))
     needle = F.lower(F.lit(q))
     hits = paras.filter(F.col("text").isNotNull() & (F.col("text") != "") & F.lower("text").contains(needle))
     return hits.select("paper_id", "source_file", "paragraph_index", "text")

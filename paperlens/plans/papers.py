@@ -29,7 +29,7 @@ from paperlens.sources.tables import PAPERS_DDL
 def paper_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per body paragraph with its 0-based position, section and text."""
     return paragraphs(
-        tables.papers(spark, tables_dir), keep=("paper_id", "source_file"), fields=("section", "text"), parallel=False
+        tables.papers(spark, tables_dir), keep=("paper_id", "source_file"), fields=("section", "text")
     ).select("paper_id", "source_file", "paragraph_index", "section", "text")
 
 
@@ -159,7 +159,7 @@ def paragraph_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: i
 
 def section_paragraph_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paragraphs and distinct papers per normalised section name (null kept)."""
-    paras = paragraphs(tables.papers(spark, tables_dir), keep=("paper_id",), fields=("section",), parallel=False)
+    paras = paragraphs(tables.papers(spark, tables_dir), keep=("paper_id",), fields=("section",))
     keyed = paras.select("paper_id", normal_key("section").alias("section"))
     return keyed.groupBy("section").agg(
         F.count(F.lit(1)).alias("paragraphs"), F.countDistinct("paper_id").alias("papers")

@@ -51,9 +51,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry text that jobs parse or tag row by row.
+TEXT_TABLES = ("papers", "paper_files")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one corpus table stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(table_path(root, name))
+    """Read one corpus table stored as ``<root>/<name>.parquet``.
+
+    Text tables that arrive in fewer splits than the cluster has cores are
+    spread round-robin first (column pruning still reaches the scan); at
+    scale they arrive well split and are left alone.
+    """
+    df = spark.read.parquet(table_path(root, name))
+    if name in TEXT_TABLES:
+        from paperlens.operators.flatten import spread
+
+        df = spread(df)
+    return df
 
 
 def catalogue(spark: SparkSession, root: str) -> DataFrame:
