@@ -18,6 +18,7 @@ def land(
     fmt: str = "parquet",
     order: Sequence[Column] | None = None,
     n: int | None = None,
+    bounded: bool = False,
 ) -> DataFrame:
     """Write a job's dataset and return it as read back.
 
@@ -25,8 +26,15 @@ def land(
     checkpoint root.  Rankings pass ``order``; it is applied to the written
     rows (so part files hold them in order) and again to the rows read back,
     which is cheap on an aggregated result.
+
+    ``bounded`` says the result has a proven small size (for example one row
+    per vocabulary entry at most); it is then sorted in one partition, which
+    spares the sampling pass of a distributed sort.
     """
     path = out or run_folder(spark, job)
+    if order and bounded:
+        sink_table(df.coalesce(1).sortWithinPartitions(*order), path, fmt)
+        return read_back(spark, path, df.schema, fmt).coalesce(1).sortWithinPartitions(*order)
     written = df.orderBy(*order) if order else df
     sink_table(written, path, fmt, n)
     back = read_back(spark, path, df.schema, fmt)

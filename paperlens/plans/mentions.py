@@ -136,27 +136,30 @@ def disease_ranking(
     lex = tables.lexicon(spark, tables_dir, "disease").filter(F.col("term").isNull() | (F.col("term") != F.lit(label)))
     mentions = mention_table(tagged_paragraphs(tables.papers(spark, tables_dir), lex, strategy=strategy), "disease")
     ranking = rank_mentions(mentions, DISEASE_RANK_KEYS)
-    return land(spark, ranking, "gold/common_disease", out, fmt, ranking_order(DISEASE_RANK_KEYS))
+    # One row per vocabulary entry at most: the vocabulary's size is proven
+    # small before tagging, so the ranking is sorted in one partition.
+    return land(spark, ranking, "gold/common_disease", out, fmt, ranking_order(DISEASE_RANK_KEYS), bounded=True)
 
 
 def intervention_ranking(spark: SparkSession, tables_dir: str, out: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Gold ranking of (category, subcategory, keyword) by mentions; no subtotals."""
     ranking = rank_mentions(mentions_of(spark, tables_dir, "intervention"), INTERVENTION_RANK_KEYS)
-    return land(spark, ranking, "gold/common_interventions", out, fmt, ranking_order(INTERVENTION_RANK_KEYS))
+    return land(spark, ranking, "gold/common_interventions", out, fmt, ranking_order(INTERVENTION_RANK_KEYS), bounded=True)
 
 
 def strain_ranking(spark: SparkSession, tables_dir: str, out: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Gold ranking of (category, strain) by mentions; nested terms each count."""
     ranking = rank_mentions(mentions_of(spark, tables_dir, "strain"), STRAIN_RANK_KEYS)
-    return land(spark, ranking, "gold/common_strains", out, fmt, ranking_order(STRAIN_RANK_KEYS))
+    return land(spark, ranking, "gold/common_strains", out, fmt, ranking_order(STRAIN_RANK_KEYS), bounded=True)
 
 
 def consequence_snapshot(ranking: DataFrame, prefix: str, at: datetime, fmt: str = "csv") -> DataFrame:
     """Write a ranking under ``<prefix>_timestamp_<at>`` and read it back in order."""
     spark = ranking.sparkSession
     order = ranking_order(CONSEQUENCE_RANK_KEYS)
-    path = sink_snapshot(ranking.orderBy(*order), prefix, at, fmt)
-    return read_back(spark, path, ranking.schema, fmt).orderBy(*order)
+    # At most one row per vocabulary entry: sorted in one partition.
+    path = sink_snapshot(ranking.coalesce(1).sortWithinPartitions(*order), prefix, at, fmt)
+    return read_back(spark, path, ranking.schema, fmt).coalesce(1).sortWithinPartitions(*order)
 
 
 def consequence_ranking_snapshot(
@@ -332,7 +335,7 @@ def distinct_regex_disease_matches(spark: SparkSession, tables_dir: str, first_i
     """Distinct first whole-word, case-sensitive matches of the leading disease terms.
 
     The terms are the disease entries with ids ``first_id..last_id`` in id
-    order (a handful, read to the driver to build one pattern).  A paragraph's
+    order (a handful, read to the Spark driver to build one pattern).  A paragraph's
     match is the leftmost one; at one place the earliest term wins.
     """
     lex = tables.lexicon(spark, tables_dir, "disease").filter(

@@ -144,7 +144,7 @@ def recognised_disease_entities(spark: SparkSession, tables_dir: str, recogniser
     """Distinct disease names a recogniser finds in paper paragraphs.
 
     Without a recogniser, a gazetteer over the disease vocabulary's terms is
-    used (the vocabulary is small and read once to the driver).
+    used (the vocabulary is small and read once to the Spark driver).
     """
     if recogniser_factory is None:
         from paperlens.operators.tagging import MAX_BROADCAST_ENTRIES, collect_small, usable_entries
