@@ -47,7 +47,7 @@ def tagged_paragraphs(
     keep: Sequence[str] = (),
     fields: Sequence[str] = ("text",),
     row_id: bool = False,
-    strategy: str = "join",
+    strategy: str = "auto",
 ) -> DataFrame:
     """Mention rows: ``keep`` (+ ``row_id``), ``paragraph_index``, other ``fields``, entry columns.
 
@@ -66,7 +66,7 @@ def mention_table(mentions: DataFrame, lexicon_name: str) -> DataFrame:
     return mentions.select(*[F.col(src).alias(dst) for src, dst in MENTION_LABELS[lexicon_name]])
 
 
-def mentions_of(spark: SparkSession, tables_dir: str, lexicon_name: str, strategy: str = "join") -> DataFrame:
+def mentions_of(spark: SparkSession, tables_dir: str, lexicon_name: str, strategy: str = "auto") -> DataFrame:
     papers = tables.papers(spark, tables_dir)
     lex = tables.lexicon(spark, tables_dir, lexicon_name)
     return mention_table(tagged_paragraphs(papers, lex, strategy=strategy), lexicon_name)
@@ -76,22 +76,22 @@ def _mentions_job(spark, tables_dir, lexicon_name, job, out, fmt, strategy) -> D
     return land(spark, mentions_of(spark, tables_dir, lexicon_name, strategy), job, out, fmt)
 
 
-def disease_mentions(spark: SparkSession, tables_dir: str, out: str | None = None, fmt: str = "parquet", strategy: str = "join") -> DataFrame:
+def disease_mentions(spark: SparkSession, tables_dir: str, out: str | None = None, fmt: str = "parquet", strategy: str = "auto") -> DataFrame:
     """Silver table: one ``(disease, category)`` row per paragraph and matching disease entry."""
     return _mentions_job(spark, tables_dir, "disease", "silver/diseases", out, fmt, strategy)
 
 
-def intervention_mentions(spark: SparkSession, tables_dir: str, out: str | None = None, fmt: str = "parquet", strategy: str = "join") -> DataFrame:
+def intervention_mentions(spark: SparkSession, tables_dir: str, out: str | None = None, fmt: str = "parquet", strategy: str = "auto") -> DataFrame:
     """Silver table: ``(category, subcategory, keyword)`` per paragraph and matching intervention."""
     return _mentions_job(spark, tables_dir, "intervention", "silver/interventions", out, fmt, strategy)
 
 
-def strain_mentions(spark: SparkSession, tables_dir: str, out: str | None = None, fmt: str = "parquet", strategy: str = "join") -> DataFrame:
+def strain_mentions(spark: SparkSession, tables_dir: str, out: str | None = None, fmt: str = "parquet", strategy: str = "auto") -> DataFrame:
     """Silver table: ``(category, strain)`` per paragraph and matching strain entry."""
     return _mentions_job(spark, tables_dir, "strain", "silver/strains", out, fmt, strategy)
 
 
-def consequence_mentions(spark: SparkSession, tables_dir: str, out: str | None = None, fmt: str = "parquet", strategy: str = "join") -> DataFrame:
+def consequence_mentions(spark: SparkSession, tables_dir: str, out: str | None = None, fmt: str = "parquet", strategy: str = "auto") -> DataFrame:
     """Silver table: ``(category, effect)`` per paragraph and matching health consequence."""
     return _mentions_job(spark, tables_dir, "effect", "silver/consequences", out, fmt, strategy)
 
@@ -124,7 +124,7 @@ def disease_ranking(
     label: str = PANDEMIC_LABEL,
     out: str | None = None,
     fmt: str = "parquet",
-    strategy: str = "join",
+    strategy: str = "auto",
 ) -> DataFrame:
     """Gold ranking of diseases by mentions, leaving out the label ``label``.
 
@@ -208,7 +208,7 @@ def strain_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -------------------------------------------------------- all vocabularies
 
-def all_lexicon_mentions(spark: SparkSession, tables_dir: str, strategy: str = "join") -> DataFrame:
+def all_lexicon_mentions(spark: SparkSession, tables_dir: str, strategy: str = "auto") -> DataFrame:
     """Every paragraph tagged against all vocabularies in one scan, with ids."""
     tagged = tagged_paragraphs(
         tables.papers(spark, tables_dir), tables.lexicon(spark, tables_dir), keep=("paper_id",), strategy=strategy

@@ -120,12 +120,23 @@ def test_strategies_agree_on_corpus(spark, sf001):
     assert bag("join") == bag("automaton")
 
 
-def test_default_plan_broadcasts_and_stays_in_jvm(spark, sf001, capsys):
-    tagged = tagged_paragraphs(tables.papers(spark, sf001), tables.lexicon(spark, sf001, "disease"))
+def test_join_plan_broadcasts_and_stays_in_jvm(spark, sf001, capsys):
+    tagged = tagged_paragraphs(tables.papers(spark, sf001), tables.lexicon(spark, sf001, "disease"), strategy="join")
     tagged.explain()
     plan = capsys.readouterr().out
     assert "BroadcastNestedLoopJoin" in plan
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonMapInArrow" not in plan
+
+
+def test_auto_strategy_follows_vocabulary_size(spark, lexicon, capsys):
+    df = spark.createDataFrame([(0, "VRS")], "i int, text string")
+    tag_terms(df, lexicon, "text", keep=["i"]).explain()
+    assert "BroadcastNestedLoopJoin" in capsys.readouterr().out  # 9 usable entries
+    big = spark.createDataFrame(
+        [(i, "disease", "C", None, f"term{i}") for i in range(tagging.AUTOMATON_MIN_ENTRIES + 1)], LEXICON_DDL
+    )
+    tag_terms(df, big, "text", keep=["i"]).explain()
+    assert "MapInArrow" in capsys.readouterr().out
 
 
 def test_lexicon_validation(spark):
