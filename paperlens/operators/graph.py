@@ -75,55 +75,49 @@ def pagerank(
     """PageRank with uniform teleport and dangling mass spread over all nodes.
 
     ``nodes`` has ``node``; ``edges`` has ``src, dst`` (repeats and self loops
-    are dropped).  Ranks sum to 1.  Iterates until the L1 change between
-    checks falls below ``tol``.  Output: ``node, rank``.
+    are dropped).  Ranks sum to 1.  Output: ``node, rank``.
+
+    With teleport and dangling redistribution both uniform, the PageRank
+    vector is the normalised solution of x = d M x + (1 - d) / N, where M
+    spreads each node's value over its out-links (dangling nodes spread
+    nothing).  So each round is one join (values to out-links) and one
+    aggregation (sum per node, with the teleport share added as one extra
+    message per node); no global sum is needed until the final
+    normalisation.  The L1 change is checked, and the state written under the
+    checkpoint folder, every ``check_every`` rounds.
     """
-    nodes = materialise(nodes.select("node").distinct(), "graph/nodes")
-    n = nodes.count()
-    if n == 0:
-        return nodes.withColumn("rank", F.lit(None).cast("double"))
     e = edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct()
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = materialise(e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")), "graph/edges")
-    has_out = outdeg.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = materialise(
-        nodes.join(has_out, "node", "left").select(
-            "node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
-        ),
-        "graph/ranks",
-    )
+    weighted = materialise(e.join(outdeg, "src").select("src", "dst", (F.lit(damping) / F.col("deg")).alias("w")), "graph/edges")
+    x = materialise(nodes.select("node").distinct(), "graph/nodes")
+    n = x.count()
+    if n == 0:
+        return x.withColumn("rank", F.lit(None).cast("double"))
     base = (1.0 - damping) / n
+    x = x.withColumn("x", F.lit(1.0 / n))
     cached: list[DataFrame] = []
     for i in range(1, max_iter + 1):
-        contrib = weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("w")).alias("c")
-        )
-        dangling = ranks.filter(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d"))
-        nxt = (
-            ranks.join(contrib, ranks["node"] == contrib["dst"], "left")
-            .crossJoin(F.broadcast(dangling))
-            .select(
-                "node",
-                "has_out",
-                (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.col("d") / F.lit(n))).alias("rank"),
-                F.col("rank").alias("_prev"),
-            )
+        spread_out = weighted.join(x.select(F.col("node").alias("src"), "x"), "src").select(
+            F.col("dst").alias("node"), (F.col("x") * F.col("w")).alias("c"), F.lit(0.0).alias("p")
         )
+        own = x.select("node", F.lit(base).alias("c"), F.col("x").alias("p"))
+        nxt = spread_out.unionByName(own).groupBy("node").agg(F.sum("c").alias("x"), F.sum("p").alias("_prev"))
         if i % check_every == 0 or i == max_iter:
-            # Materialise the rounds since the last check and cut lineage.
             nxt = materialise(nxt, "graph/ranks")
             for c in cached:
                 c.unpersist()
             cached = []
-            delta = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("_prev")))).first()[0] or 0.0
-            ranks = nxt.select("node", "has_out", "rank")
+            delta = nxt.agg(F.sum(F.abs(F.col("x") - F.col("_prev")))).first()[0] or 0.0
+            x = nxt.select("node", "x")
             if delta < tol:
                 break
         else:
-            # Each round reads the previous ranks twice; caching keeps that one computation.
             nxt = nxt.cache()
             cached.append(nxt)
-            ranks = nxt.select("node", "has_out", "rank")
+            x = nxt.select("node", "x")
+    total = x.agg(F.sum("x").alias("_t"))
+    ranks = x.crossJoin(F.broadcast(total)).select("node", (F.col("x") / F.col("_t")).alias("rank"))
+    result = materialise(ranks, "graph/ranks")
     for c in cached:
         c.unpersist()
-    return ranks.select("node", "rank")
+    return result
