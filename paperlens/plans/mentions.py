@@ -341,10 +341,11 @@ def distinct_regex_disease_matches(spark: SparkSession, tables_dir: str, first_i
     lex = tables.lexicon(spark, tables_dir, "disease").filter(
         F.col("entry_id").between(first_id, last_id) & F.col("term").isNotNull() & (F.col("term") != "")
     )
-    terms = [r["term"] for r in lex.orderBy("entry_id").limit(last_id - first_id + 1).collect()]
+    # Entry ids are unique, so the id range bounds what is read.
+    terms = [r["term"] for r in lex.orderBy("entry_id").collect()]
     paras = paragraphs(tables.papers(spark, tables_dir), keep=())
     if not terms:
-        return paras.select(F.col("text").alias("disease")).limit(0)
+        return paras.select(F.col("text").alias("disease")).filter(F.lit(False))
     found = paras.select(F.regexp_extract("text", first_match_pattern(terms), 0).alias("disease"))
     return found.filter(F.col("disease").isNotNull() & (F.col("disease") != "")).distinct()
 

@@ -137,3 +137,28 @@ def test_paragraph_length_quantiles_have_right_rank(spark, sf001):
         shorter = sum(1 for x in lengths if x < value) / n
         not_longer = sum(1 for x in lengths if x <= value) / n
         assert shorter <= q + 0.01 and not_longer >= q - 0.01
+
+
+def test_citation_rank_matches_independent_model(spark, sf001):
+    from compare import duck
+
+    from paperlens.plans.sql_fragments import CURRENT_CATALOGUE_CTE, sha_ids_sql, strip_sql
+
+    con = duck(sf001)
+    nodes = [r[0] for r in con.execute(f"WITH {CURRENT_CATALOGUE_CTE} SELECT cord_uid FROM current_catalogue").fetchall()]
+    edges = con.execute(f"""
+        WITH {CURRENT_CATALOGUE_CTE},
+        owners AS (SELECT DISTINCT cord_uid, unnest({sha_ids_sql()}) AS paper_id FROM current_catalogue),
+        refs AS (SELECT DISTINCT paper_id, lower({strip_sql('b.doi')}) AS doi
+                 FROM (SELECT paper_id, unnest(bib_entries) AS b FROM papers)
+                 WHERE b.doi IS NOT NULL AND {strip_sql('b.doi')} <> ''),
+        dois AS (SELECT cord_uid, lower({strip_sql('doi')}) AS doi FROM current_catalogue
+                 WHERE doi IS NOT NULL AND {strip_sql('doi')} <> '')
+        SELECT DISTINCT o.cord_uid, d.cord_uid FROM owners o JOIN refs r USING (paper_id) JOIN dois d USING (doi)
+        WHERE o.cord_uid <> d.cord_uid""").fetchall()
+    assert edges
+    expected = power_iteration(nodes, edges, iters=400)
+    got = {r["cord_uid"]: r["rank"] for r in graphs.citation_rank(spark, sf001).collect()}
+    assert set(got) == set(nodes)
+    for node, rank in expected.items():
+        assert math.isclose(got[node], rank, rel_tol=1e-4)
