@@ -8,6 +8,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from paperlens.plans import intake
 from paperlens.plans.mentions import tagged_paragraphs
@@ -188,3 +189,28 @@ def test_bronze_documents_in_n_parts(spark, sf001, scratch_dir, n):
     intake.paper_file_ingest(spark, sf001, out=scratch_dir, n=n)
     parts = [f for f in spark.read.text(f"{scratch_dir}/documents").inputFiles()]
     assert len(parts) <= n
+
+
+def test_refresh_with_unchanged_corpus_retags_nothing(spark, sf001):
+    corpus = intake.current_corpus(tables.papers(spark, sf001))
+    lexicon = tables.lexicon(spark, sf001)
+    fingerprints = intake.row_fingerprints(corpus)
+    mentions_before = intake.tag_corpus(corpus, lexicon)
+    # An empty vocabulary would tag nothing: if anything were re-tagged,
+    # its mentions would vanish from the result.
+    empty_lexicon = lexicon.filter(F.lit(False))
+    _, after = intake.refresh_mentions(fingerprints, mentions_before, corpus, empty_lexicon)
+    cols = ["paper_id", "paragraph_index", "entry_id"]
+    assert Counter(tuple(r) for r in after.select(*cols).collect()) == Counter(
+        tuple(r) for r in mentions_before.select(*cols).collect()
+    )
+
+
+def test_catalogue_merge_is_idempotent(spark, odd):
+    from paperlens.plans import catalogue
+
+    raw = tables.catalogue(spark, odd)
+    current = catalogue.current_records(raw)
+    again = catalogue.merge_releases(current, raw)
+    assert Counter(tuple(r) for r in again.collect()) == Counter(tuple(r) for r in current.collect())
+    assert current.select("cord_uid").distinct().count() == current.count()
