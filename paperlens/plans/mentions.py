@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from paperlens.functions.text import normal_key, split_words
 from paperlens.operators.flatten import paragraphs
-from paperlens.operators.ranking import count_by, top_k_with_ties
+from paperlens.operators.ranking import count_by, exclude_value, top_k_with_ties
 from paperlens.operators.tagging import ENTRY_COLUMNS, first_match_pattern, tag_terms
 from paperlens.plans.common import land
 from paperlens.plans.sql_fragments import PARAGRAPHS_CTE, mentions_cte, strip_sql
@@ -114,7 +114,7 @@ def ranking_order(keys: Sequence[str]):
 
 
 def disease_ranking_of(mentions: DataFrame, label: str | None = PANDEMIC_LABEL) -> DataFrame:
-    kept = mentions if label is None else mentions.filter(F.col("disease") != F.lit(label))
+    kept = mentions if label is None else exclude_value(mentions, "disease", label)
     return rank_mentions(kept, DISEASE_RANK_KEYS)
 
 

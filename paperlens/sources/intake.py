@@ -143,15 +143,3 @@ def read_bronze_documents(spark: SparkSession, path: str) -> DataFrame:
         "paper_id",
         *DOCUMENT_FIELDS,
     )
-
-
-def typed_documents(classified: DataFrame) -> DataFrame:
-    """Typed rows of the valid documents straight from the parsed VARIANT."""
-    v = F.col("parsed")
-    return classified.filter(F.col("reason").isNull()).select(
-        "file_path",
-        "line",
-        "landed_at",
-        F.try_variant_get(v, "$.paper_id", "string").alias("paper_id"),
-        *[F.try_variant_get(v, f"$.{name}", ddl).alias(name) for name, ddl in DOCUMENT_FIELDS.items()],
-    )
