@@ -22,7 +22,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
     )
     mins = both.groupBy("u").agg(F.min("v").alias("m"))
     linked = both.join(mins, "u").filter(F.col("v") > F.col("u"))
-    return linked.select(F.col("v").alias("src"), F.least("m", "u").alias("dst")).distinct()
+    # Repeated edges are harmless here: small-star takes minima and ends
+    # with a distinct, so no shuffle is spent removing them.
+    return linked.select(F.col("v").alias("src"), F.least("m", "u").alias("dst"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -50,8 +52,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     for _ in range(max_rounds):
         nxt = materialise(_small_star(_large_star(current)), "graph/edges")
         # Converged when the edges form stars: no parent is also a child.
-        parents = nxt.select(F.col("dst").alias("n")).distinct()
-        children = nxt.select(F.col("src").alias("n")).distinct()
+        parents = nxt.select(F.col("dst").alias("n"))
+        children = nxt.select(F.col("src").alias("n"))
         if parents.join(children, "n", "left_semi").isEmpty():
             current = nxt
             break
