@@ -169,7 +169,11 @@ def windowed_disease_counts(spark: SparkSession, tables_dir: str, state_root: st
     """Disease mentions per weekly release window of the files' folder dates.
 
     A file's event time is its folder date, so late landings are counted in
-    the window their folder names, however late they arrive.
+    the window their folder names, however late they arrive.  That is why no
+    watermark is used: a watermark would let Spark drop landings older than
+    it, while here every landing must count.  Per-landing counts live in the
+    batch log, and windows are formed when the state is read, so a path that
+    lands again moves its counts to its latest landing.
     """
     root = _stream_tables(spark, tables_dir, state_root, lexicon=True)
     counts = current_disease_counts(spark, root)
