@@ -1,8 +1,8 @@
-"""Keyed record operators: de-duplication, latest version, version history.
+"""Keyed record operators: de-duplication, first row per key, version history.
 
-All of them shuffle once on the record key.  Keys here are record ids with a
-handful of rows each, so no key is hot; where a key could be hot the callers
-aggregate before reaching these operators.
+De-duplication and first-row choice are aggregates, so hot keys combine
+map-side.  Version history runs windows over at most one row per (key,
+version), after those aggregates.
 """
 
 from __future__ import annotations
@@ -23,28 +23,18 @@ def duplicate_rows(df: DataFrame, name: str = "copies") -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name)).filter(F.col(name) > 1)
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first row per key under ``order`` (a total order makes it deterministic)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()) -> DataFrame:
+    """Per key, the row that sorts first by ``order`` and then by every column
+    of ``df`` in column order (ascending, by code point, nulls first).
 
-
-def column_order(columns: Sequence[str]) -> list[Column]:
-    """Ascending by each column in turn, by code point, nulls first."""
-    return [F.col(c).asc_nulls_first() for c in columns]
-
-
-def latest_per_key(df: DataFrame, key: str, version: Column, tie_columns: Sequence[str]) -> DataFrame:
-    """Each key's row from its greatest ``version``; ties broken by ``tie_columns``."""
-    return first_per_key(df, [key], [version.desc(), *column_order(tie_columns)])
-
-
-def upsert_latest(current: DataFrame, incoming: DataFrame, key: str, version: Column, tie_columns: Sequence[str]) -> DataFrame:
-    """Merge ``incoming`` into ``current`` by ``key``: the latest version wins.
-
-    Applying the same input again leaves the result unchanged.
+    ``order`` holds ascending sort keys (negate a number or date to sort it
+    descending).  This is a ``min`` over a struct, an aggregate: rows combine
+    map-side, so even a key holding a large share of all rows reaches the
+    shuffle as one row per partition, and no task sorts a whole group.
     """
-    return latest_per_key(current.unionByName(incoming), key, version, tie_columns)
+    lead = [c.alias(f"_k{i}") for i, c in enumerate(order)]
+    best = df.groupBy(*keys).agg(F.min(F.struct(*lead, *[F.col(c) for c in df.columns])).alias("_best"))
+    return best.select(*[F.col(f"_best.{c}").alias(c) for c in df.columns])
 
 
 def changed(compare: Sequence[str], prev_prefix: str = "_prev_") -> Column:

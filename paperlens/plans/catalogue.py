@@ -28,7 +28,7 @@ from paperlens.functions.text import (
     word_tokens,
 )
 from paperlens.operators.ranking import count_by
-from paperlens.operators.records import changed, distinct_rows, duplicate_rows, version_history, with_previous
+from paperlens.operators.records import changed, distinct_rows, duplicate_rows, first_per_key, version_history, with_previous
 from paperlens.plans.common import land
 from paperlens.plans.sql_fragments import CURRENT_CATALOGUE_CTE, RELEASE_ROWS_CTE, sha_ids_sql, strip_sql, words_sql
 from paperlens.session import run_folder
@@ -45,22 +45,9 @@ def _release_rank(release: F.Column) -> F.Column:
     return F.coalesce(-F.unix_date(F.try_to_date(release, "yyyy-MM-dd")), F.lit(1 << 30))
 
 
-def first_in_order(df: DataFrame, keys: list[str], leading: list[F.Column]) -> DataFrame:
-    """Per key, the row that sorts first by ``leading`` and then by every
-    catalogue column in table order (by code point, nulls first).
-
-    Expressed as ``min`` over a struct, an aggregate: rows are combined
-    map-side, so even a key holding a large share of all rows reaches the
-    shuffle as one row per partition, and no task ever sorts a whole group.
-    """
-    lead = [c.alias(f"_k{i}") for i, c in enumerate(leading)]
-    best = df.groupBy(*keys).agg(F.min(F.struct(*lead, *[F.col(c) for c in CATALOGUE_COLUMNS])).alias("_best"))
-    return best.select(*[F.col(f"_best.{c}").alias(c) for c in CATALOGUE_COLUMNS])
-
-
 def current_records(catalogue: DataFrame) -> DataFrame:
     """One row per cord_uid from its latest release (ties: first in column order)."""
-    return first_in_order(catalogue.select(*CATALOGUE_COLUMNS), ["cord_uid"], [_release_rank(F.col("release"))])
+    return first_per_key(catalogue.select(*CATALOGUE_COLUMNS), ["cord_uid"], [_release_rank(F.col("release"))])
 
 
 def merge_releases(current: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -79,7 +66,7 @@ def catalogue_latest_records(
 
 def per_release_rows(catalogue: DataFrame) -> DataFrame:
     """One row per (cord_uid, release): the first in column order."""
-    return first_in_order(catalogue.select(*CATALOGUE_COLUMNS), ["cord_uid", "release"], [])
+    return first_per_key(catalogue.select(*CATALOGUE_COLUMNS), ["cord_uid", "release"])
 
 
 def catalogue_record_history(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
