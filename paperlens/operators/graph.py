@@ -117,8 +117,8 @@ def pagerank(
             nxt = nxt.cache()
             cached.append(nxt)
             x = nxt.select("node", "x")
-    total = x.agg(F.sum("x").alias("_t"))
-    ranks = x.crossJoin(F.broadcast(total)).select("node", (F.col("x") / F.col("_t")).alias("rank"))
+    total = x.agg(F.sum("x")).first()[0]
+    ranks = x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
     result = materialise(ranks, "graph/ranks")
     for c in cached:
         c.unpersist()

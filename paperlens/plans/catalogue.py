@@ -160,10 +160,10 @@ def source_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of current records under each licence (null is one group)."""
     counts = count_by(current(spark, tables_dir), ["license"], "records")
-    total = counts.agg(F.sum("records").alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        "license", "records", (F.col("records") / F.col("_total")).alias("share")
-    )
+    # The total is one number; it is computed first and attached as a literal.
+    total = counts.agg(F.sum("records")).first()[0] or 0
+    share = (F.col("records") / F.lit(total)) if total else F.lit(None).cast("double")
+    return counts.select("license", "records", share.alias("share"))
 
 
 def doi_shared_records(spark: SparkSession, tables_dir: str) -> DataFrame:

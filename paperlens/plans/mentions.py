@@ -241,21 +241,19 @@ def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vocabulary: all paragraphs, those matching at least one entry, and the share."""
     papers = tables.papers(spark, tables_dir)
     lex = tables.lexicon(spark, tables_dir)
-    total = papers.agg(F.sum(F.coalesce(F.size("body_text"), F.lit(0))).cast("long").alias("paragraphs"))
+    # The number of paragraphs is one number, computed first.
+    total = papers.agg(F.sum(F.coalesce(F.size("body_text"), F.lit(0)))).first()[0] or 0
     tagged = tagged_paragraphs(papers, lex, row_id=True)
     matched = (
         tagged.select("lexicon", "row_id", "paragraph_index").distinct().groupBy("lexicon").agg(F.count(F.lit(1)).alias("matched"))
     )
     names = lex.select("lexicon").distinct()
-    return (
-        names.join(matched, "lexicon", "left")
-        .crossJoin(F.broadcast(total))
-        .select(
-            "lexicon",
-            F.coalesce("paragraphs", F.lit(0)).cast("long").alias("paragraphs"),
-            F.coalesce("matched", F.lit(0)).cast("long").alias("matched"),
-            F.when(F.col("paragraphs") > 0, F.coalesce("matched", F.lit(0)) / F.col("paragraphs")).alias("share"),
-        )
+    m = F.coalesce("matched", F.lit(0)).cast("long")
+    return names.join(matched, "lexicon", "left").select(
+        "lexicon",
+        F.lit(total).cast("long").alias("paragraphs"),
+        m.alias("matched"),
+        (m / F.lit(total) if total else F.lit(None).cast("double")).alias("share"),
     )
 
 
