@@ -81,3 +81,15 @@ def test_recognised_entities_match_gazetteer(spark, sf001):
     expected = {m.group(0) for t in texts_of(spark, sf001) if t for m in pattern.finditer(t)}
     got = {r["disease"] for r in words.recognised_disease_entities(spark, sf001).collect()}
     assert got == expected and got
+
+
+def test_word_count_of_any_text_column(spark):
+    from paperlens.operators.ranking import sum_by_key
+
+    # Made-up sentences: repeated words, case, punctuation, double and trailing spaces.
+    rows = [("Hello world Hello",), ("hello  Hello. ",), ("",), (None,)]
+    df = spark.createDataFrame(rows, "line string")
+    got = {r["word"]: r["count"] for r in mentions.word_count_of(df, "line").collect()}
+    assert got == {"Hello": 2, "world": 1, "hello": 1, "": 3, "Hello.": 1}
+    pairs = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3)], "k string, v long")
+    assert {r["k"]: r["v"] for r in sum_by_key(pairs, "k", "v").collect()} == {"a": 4, "b": 2}
