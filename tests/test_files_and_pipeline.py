@@ -115,3 +115,11 @@ def test_refresh_from_raw_files(spark, sf001, scratch_dir):
     assert authors == {("Doe", 1), ("Jane; Roe", 1), ("Rick", 1)}
     quarantined = spark.read.parquet(written["bronze/quarantine"]).collect()
     assert [r["reason"] for r in quarantined] == ["not_json"]
+
+
+def test_json_lines_round_trip_in_three_parts(spark, odd, scratch_dir):
+    from paperlens.plans import papers
+
+    back = papers.paper_json_lines_round_trip(spark, odd, out=scratch_dir)
+    assert back.count() == tables.papers(spark, odd).count()
+    assert len([f for f in os.listdir(scratch_dir) if f.endswith(".json")]) == 3
