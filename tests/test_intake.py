@@ -214,3 +214,14 @@ def test_catalogue_merge_is_idempotent(spark, odd):
     again = catalogue.merge_releases(current, raw)
     assert Counter(tuple(r) for r in again.collect()) == Counter(tuple(r) for r in current.collect())
     assert current.select("cord_uid").distinct().count() == current.count()
+
+
+def test_intake_quarantine_matches_python(spark, odd, sf001, scratch_dir):
+    for i, tables_dir in enumerate((odd, sf001)):
+        expected = {
+            k: v[0] for k, v in python_intake([tuple(r) for r in tables.paper_files(spark, tables_dir).collect()]).items()
+            if v[0] is not None
+        }
+        got = intake.intake_quarantine(spark, tables_dir, out=f"{scratch_dir}/{i}").collect()
+        assert {(r["file_path"], r["line"]): r["reason"] for r in got} == expected
+        assert len(got) == len(expected)
