@@ -89,3 +89,11 @@ def test_windowed_counts_follow_folder_dates(spark, sf001):
     origin = dt.date(2020, 3, 13)
     for r in got:
         assert (r["window_start"] - origin).days % 7 == 0
+
+
+def test_streaming_ingest_equals_batch_on_odd_tables(spark, odd, scratch_dir):
+    from paperlens.streaming import streaming_paper_ingest
+
+    streamed = streaming_paper_ingest(spark, odd, state_root=f"{scratch_dir}/state")
+    batch = intake.paper_file_ingest(spark, odd, out=f"{scratch_dir}/batch")
+    assert doc_keys(streamed) == doc_keys(batch)
