@@ -97,3 +97,17 @@ def test_streaming_ingest_equals_batch_on_odd_tables(spark, odd, scratch_dir):
     streamed = streaming_paper_ingest(spark, odd, state_root=f"{scratch_dir}/state")
     batch = intake.paper_file_ingest(spark, odd, out=f"{scratch_dir}/batch")
     assert doc_keys(streamed) == doc_keys(batch)
+
+
+def test_windowed_counts_equal_batch_grouping(spark, sf001, scratch_dir):
+    from paperlens.streaming import windowed_disease_counts
+
+    batch = intake.ingest_paper_files(tables.paper_files(spark, sf001), f"{scratch_dir}/batch")
+    origin = dt.date(2020, 3, 13)
+    expected = Counter()
+    for r in tagged_paragraphs(batch, tables.lexicon(spark, sf001, "disease"), keep=("file_path",)).collect():
+        folder = dt.date.fromisoformat(r["file_path"].split("/")[1])
+        start = origin + dt.timedelta(days=7 * ((folder - origin).days // 7))
+        expected[(start, r["term"], r["category"])] += 1
+    got = windowed_disease_counts(spark, sf001, state_root=f"{scratch_dir}/state").collect()
+    assert {(r["window_start"], r["disease"], r["category"]): r["occurrences"] for r in got} == dict(expected)
