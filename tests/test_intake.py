@@ -225,3 +225,13 @@ def test_intake_quarantine_matches_python(spark, odd, sf001, scratch_dir):
         got = intake.intake_quarantine(spark, tables_dir, out=f"{scratch_dir}/{i}").collect()
         assert {(r["file_path"], r["line"]): r["reason"] for r in got} == expected
         assert len(got) == len(expected)
+
+
+def test_record_history_rerun_changes_nothing(spark, odd, scratch_dir):
+    from paperlens.plans import catalogue
+
+    first = catalogue.catalogue_record_history(spark, odd, out=f"{scratch_dir}/h").collect()
+    again = catalogue.catalogue_record_history(spark, odd, out=f"{scratch_dir}/h").collect()
+    assert Counter(map(tuple, first)) == Counter(map(tuple, again))
+    current = [r for r in first if r["is_current"]]
+    assert len(current) == len({r["cord_uid"] for r in first})
