@@ -93,3 +93,19 @@ def test_word_count_of_any_text_column(spark):
     assert got == {"Hello": 2, "world": 1, "hello": 1, "": 3, "Hello.": 1}
     pairs = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3)], "k string, v long")
     assert {r["k"]: r["v"] for r in sum_by_key(pairs, "k", "v").collect()} == {"a": 4, "b": 2}
+
+
+def test_publish_date_rules(spark):
+    import datetime as dt
+
+    from paperlens.functions.dates import publish_date, publish_precision
+
+    # Made-up publish_time values covering each rule.
+    values = ["2020-03-01", "2020-02-30", "2020-02", "2020-13", "2020", " 2020", "2020-1", "Spring 2020", "n.d.", None]
+    df = spark.createDataFrame([(v,) for v in values], "p string")
+    got = {r["p"]: (r["d"], r["k"]) for r in df.select("p", publish_date("p").alias("d"), publish_precision("p").alias("k")).collect()}
+    assert got["2020-03-01"] == (dt.date(2020, 3, 1), "day")
+    assert got["2020-02"] == (dt.date(2020, 2, 1), "month")
+    assert got["2020"] == (dt.date(2020, 1, 1), "year")
+    for bad in ("2020-02-30", "2020-13", " 2020", "2020-1", "Spring 2020", "n.d.", None):
+        assert got[bad] == (None, None), bad
