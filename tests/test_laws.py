@@ -109,3 +109,16 @@ def test_publish_date_rules(spark):
     assert got["2020"] == (dt.date(2020, 1, 1), "year")
     for bad in ("2020-02-30", "2020-13", " 2020", "2020-1", "Spring 2020", "n.d.", None):
         assert got[bad] == (None, None), bad
+
+
+def test_source_breakdown_covers_records(spark, odd):
+    from paperlens.functions.text import is_blank
+
+    total = catalogue.source_breakdown(spark, odd).agg(F.sum("records")).first()[0]
+    with_sources = catalogue.current_records(tables.catalogue(spark, odd)).filter(~is_blank("source_x")).count()
+    assert total >= with_sources > 0
+
+
+def test_license_shares_sum_to_one(spark, odd):
+    total = catalogue.license_breakdown(spark, odd).agg(F.sum("share")).first()[0]
+    assert abs(total - 1.0) < 1e-9
