@@ -2,67 +2,128 @@
 
 Both algorithms iterate DataFrame joins and aggregations.  Lineage is cut
 every few rounds by writing the current state as Parquet under the shared
-checkpoint folder (:func:`paperlens.session.materialise`), so a lost
-executor costs at most the rounds since the last write and query plans stay
-small.
+checkpoint folder, so a lost executor costs at most the rounds since the last
+write and query plans stay small.  A round's files are deleted once the next
+round's are written.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlens.session import materialise
+from paperlens.session import discard, materialise, materialise_at, run_folder
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, scratch: str) -> DataFrame:
     """For each node u: link every larger neighbour to min(u, neighbours)."""
     both = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
         edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))
     )
-    mins = both.groupBy("u").agg(F.min("v").alias("m"))
-    linked = both.join(mins, "u").filter(F.col("v") > F.col("u"))
+    # Written first, so that the join has two plain inputs and adaptive
+    # execution can split the partition of a hub with very many edges.
+    mins = materialise_at(both.groupBy("u").agg(F.min("v").alias("m")), f"{scratch}/large")
+    linked = both.filter(F.col("v") > F.col("u")).join(mins, "u")
     # Repeated edges are harmless here: small-star takes minima and ends
     # with a distinct, so no shuffle is spent removing them.
     return linked.select(F.col("v").alias("src"), F.least("m", "u").alias("dst"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, scratch: str) -> DataFrame:
     """For each node u: link u and its smaller neighbours to the least of them."""
-    oriented = edges.select(
+    oriented = edges.filter(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")
-    ).filter(F.col("u") != F.col("v"))
-    mins = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    linked = oriented.join(mins, "u")
-    children = linked.filter(F.col("v") != F.col("m")).select(F.col("v").alias("src"), F.col("m").alias("dst"))
-    centre = linked.select(F.col("u").alias("src"), F.col("m").alias("dst"))
-    return children.unionByName(centre).distinct()
+    )
+    mins = materialise_at(oriented.groupBy("u").agg(F.min("v").alias("m")), f"{scratch}/small")
+    children = oriented.join(mins, "u").filter(F.col("v") != F.col("m"))
+    centre = mins.select(F.col("u").alias("src"), F.col("m").alias("dst"))
+    return children.select(F.col("v").alias("src"), F.col("m").alias("dst")).unionByName(centre).distinct()
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    """Replace the edges of each partition by links to the least node of their component there.
+
+    Connectivity stays the same, with at most one edge a node and partition;
+    a graph that fits one partition is solved by this alone.
+    """
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent: dict = {}
 
+        def root(x):
+            while (up := parent.setdefault(x, x)) != x:
+                parent[x] = parent[up]
+                x = up
+            return x
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+        schema = None
+        for batch in batches:
+            schema = batch.schema
+            for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                a, b = root(a), root(b)
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+        children = [x for x in parent if parent[x] != x]
+        for i in range(0, len(children), 100_000):
+            part = children[i : i + 100_000]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part, schema.field(0).type), pa.array([root(x) for x in part], schema.field(1).type)],
+                names=["src", "dst"],
+            )
+
+    return edges.mapInArrow(link, edges.schema)
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one parent at most and no parent has a parent."""
+    ends = edges.select(F.col("src").alias("n"), F.lit(1).alias("parents"), F.lit(0).alias("child_of")).unionByName(
+        edges.select(F.col("dst").alias("n"), F.lit(0).alias("parents"), F.lit(1).alias("child_of"))
+    )
+    degrees = ends.groupBy("n").agg(F.sum("parents").alias("parents"), F.max("child_of").alias("has_children"))
+    return degrees.filter((F.col("parents") > 1) | ((F.col("parents") == 1) & (F.col("has_children") == 1))).isEmpty()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the least node of its connected component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` of the
-    same (orderable) type.  Uses the alternating large-star / small-star
-    algorithm (Kiveris et al., 2014), which needs O(log^2 n) rounds; a node of
-    huge degree is handled by grouped minimums (map-side combined), never by
-    collecting its neighbours.  Output: ``node, component``.
+    same (orderable) type.  Alternates large-star and small-star steps
+    (Kiveris et al., 2014) until the edges form stars, which takes
+    O(log^2 n) rounds at most, and contracts each partition in between; a node of huge degree is handled by grouped minimums
+    (map-side combined), never by collecting its neighbours.  Output:
+    ``node, component``.
     """
-    current = materialise(edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct(), "graph/edges")
-    for _ in range(max_rounds):
-        nxt = materialise(_small_star(_large_star(current)), "graph/edges")
-        # Converged when the edges form stars: no parent is also a child.
-        parents = nxt.select(F.col("dst").alias("n"))
-        children = nxt.select(F.col("src").alias("n"))
-        if parents.join(children, "n", "left_semi").isEmpty():
-            current = nxt
-            break
-        current = nxt
-    labels = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
-    roots = current.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
-    labelled = labels.unionByName(roots)
-    return nodes.select("node").distinct().join(labelled, "node", "left").select(
-        "node", F.coalesce("component", "node").alias("component")
+    spark = edges.sparkSession
+    root = run_folder(spark, "graph/components")
+    at = f"{root}/0"
+    current = materialise_at(_contract(edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct()), at)
+    step = 0
+    while not _are_stars(current):
+        step += 1
+        scratch = f"{root}/{step}-minimums"
+        following = materialise_at(_contract(_small_star(_large_star(current, scratch), scratch)), f"{root}/{step}")
+        discard(spark, scratch)
+        discard(spark, at)
+        current, at = following, f"{root}/{step}"
+    # Stars can still point at a larger centre (the first edges may).
+    centres = current.select(F.col("dst").alias("centre"), "src")
+    least = centres.groupBy("centre").agg(F.min("src").alias("least"))
+    least = least.select("centre", F.least("centre", "least").alias("component"))
+    labels = materialise_at(
+        current.join(least, F.col("dst") == F.col("centre"))
+        .select(F.col("src").alias("node"), "component")
+        .unionByName(least.select(F.col("centre").alias("node"), "component")),
+        f"{root}/labels",
+    )
+    discard(spark, at)
+    return (
+        nodes.select("node")
+        .distinct()
+        .join(labels, "node", "left")
+        .select("node", F.coalesce("component", "node").alias("component"))
     )
 
 

@@ -15,29 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job scratch data."""
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
+    """The shared folder for checkpoints and job scratch data.
+
+    The session's checkpoint folder, from ``setCheckpointDir`` or
+    ``spark.checkpoint.dir``.  Without one, a folder under the warehouse; a
+    cluster whose warehouse is a local path has no folder that all executors
+    reach, and gets an error that says so.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        if not sc.master.startswith("local") and (root.startswith("file:") or ":/" not in root):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors reach; {root} is local")
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable and return the folder it uses."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    root = checkpoint_root(spark)
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/paperlens/{job}/{uuid.uuid4().hex}"
@@ -54,3 +47,15 @@ def materialise(df: DataFrame, job: str) -> DataFrame:
     path = run_folder(df.sparkSession, job)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialise_at(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path``, a new folder, and return it read back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run wrote with :func:`materialise_at` and no longer reads."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
