@@ -12,11 +12,17 @@ share, so empty ranges give none.  Should a set have n - k empty ranges or
 more, its signatures under a second, third, ... partitioning are added, until
 the guarantee holds by ranges that are not empty.
 
+Text that many documents share makes some signatures very common.  Since
+linked sets share several signatures, each set can do without its most common
+ones: with m shared for certain, m - 1 are dropped, and a set with fewer than m
+that occur elsewhere at all has no partner (the prefix filter of Chaudhuri,
+Ganti and Kaushik, 2006).
+
 Copies and clusters are never expanded into all pairs.  Sets that are equal
 are joined to one representative first.  Then each representative is compared
-with one leader among those that it shares a signature with, and only
+with one leader among those that it shares a signature with, only
 documents that are still in different components afterwards are compared
-pairwise.  Every link is verified on the full sets.
+pairwise, by a small sketch first that can only rule pairs out.  Every link is verified on the full sets.
 """
 
 from __future__ import annotations
@@ -33,6 +39,11 @@ from paperlens.operators.graph import connected_components
 from paperlens.session import discard, materialise_at, run_folder
 
 
+#: Comparisons with a leader before what is left is compared pairwise.
+LEADER_ROUNDS = 1
+SKETCH_BITS = 1024
+
+
 class SizeBands:
     """Size bands for one threshold, with the number of ranges of each band."""
 
@@ -55,44 +66,60 @@ class SizeBands:
         while len(self.ranges) <= band:
             top = self.tops[len(self.ranges)]
             differ = int(2 * top * (1 - self.threshold) / (1 + self.threshold) + 1e-9)
-            agree = 3 + int(0.03 * top)
+            agree = 4 + int(0.05 * top)
             self.ranges.append((differ + agree, agree))
         return self.ranges[band]
 
 
-def signatures(elements: np.ndarray, bands: SizeBands) -> np.ndarray:
-    """PartEnum signatures of one set of distinct 64-bit hashes, sorted ascending."""
-    out = []
+def signatures(elements: np.ndarray, bands: SizeBands) -> tuple[list[np.ndarray], list[int]]:
+    """PartEnum signatures of one set of distinct 64-bit hashes, sorted ascending.
+
+    Two arrays, for the set's own size band and for the next, and for each how
+    many signatures a linked set of that band shares at least.  The last bit of a
+    signature is that of its band.
+    """
+    out, certain = [], []
     own = bands.band(len(elements))
     for band in (own, own + 1):
         ranges, agree = bands.partition(band)
-        values, level = elements, 0
+        values, level, found = elements, 0, []
         while True:
             at = ((values >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
             first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
             label = np.uint64((band * 64 + level) * 0x9E3779B97F4A7C15 % (1 << 64)) + at[first]
-            out.append(mix(np.add.reduceat(mix(values), first) ^ mix(label)))
-            if ranges - len(first) < agree:
+            found.append(mix(np.add.reduceat(mix(values), first) ^ mix(label)) & ~np.uint64(1) | np.uint64(band & 1))
+            if (shared := agree - (ranges - len(first))) > 0:
                 break
             level += 1
             values = np.sort(mix(elements + np.uint64(level)))
-    return np.concatenate(out)
+        out.append(np.concatenate(found))
+        certain.append(shared if level == 0 else 1)
+    return out, certain
 
 
 def _set_key(elements: np.ndarray) -> int:
     return int((np.add.reduce(mix(elements)) + np.uint64(len(elements))).astype(np.int64)) if len(elements) else 0
 
 
-def _summaries(docs: DataFrame, size: int) -> DataFrame:
+def _summaries(docs: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Set size and key of each row, and the signatures it shares with linked sets, for even and odd bands."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bands = SizeBands(threshold)
         for batch in batches:
-            sets = [(len(s), _set_key(s)) for s in shingle_sets(batch.column(1).to_pylist(), size)]
+            rows = []
+            for elements in shingle_sets(batch.column(1).to_pylist(), size):
+                certain = signatures(elements, bands)[1] if len(elements) else [1, 1]
+                if len(elements) and bands.band(len(elements)) & 1:
+                    certain.reverse()
+                rows.append((len(elements), _set_key(elements), *certain))
+            columns = list(zip(*rows)) or [[]] * 4
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([n for n, _ in sets], pa.int64()), pa.array([k for _, k in sets], pa.int64())],
-                names=["doc_id", "n_shingles", "set_key"],
+                [batch.column(0), *(pa.array(c, pa.int64()) for c in columns)],
+                names=["doc_id", "n_shingles", "set_key", "certain_even", "certain_odd"],
             )
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_key long")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_key long, certain_even long, certain_odd long")
 
 
 def _signature_rows(docs: DataFrame, size: int, threshold: float) -> DataFrame:
@@ -104,7 +131,7 @@ def _signature_rows(docs: DataFrame, size: int, threshold: float) -> DataFrame:
                 if doc_id is None or not len(elements) or (key := _set_key(elements)) in seen:
                     continue  # copies have the same signatures
                 seen.add(key)
-                found.append(signatures(elements, bands))
+                found.append(np.concatenate(signatures(elements, bands)[0]))
                 owners.append(np.full(len(found[-1]), doc_id, dtype=np.int64))
                 held += len(found[-1])
                 if held > 500_000:
@@ -121,6 +148,70 @@ def _signature_rows(docs: DataFrame, size: int, threshold: float) -> DataFrame:
     return docs.mapInArrow(run, "sig long, doc_id long")
 
 
+def _sketches(texts: DataFrame, size: int) -> DataFrame:
+    """A bit for each of 1024 classes of shingles: whether the set holds an odd number of them.
+
+    Two sets differ in at least as many elements as their sketches differ in bits.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sketches, sizes = [], []
+            for elements in shingle_sets(batch.column(1).to_pylist(), size):
+                odd = np.bincount((elements & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+                sketches.append(np.packbits(odd.astype(bool)).tobytes())
+                sizes.append(len(elements))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())], names=["doc_id", "n", "sketch"]
+            )
+
+    return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, sketch binary")
+
+
+def _close_pairs(apart: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of documents with a common signature, in different components, that size and sketch do not rule out.
+
+    Each task gets whole signatures in order and compares neighbours at a
+    distance of one, two, ... rows, so only pairs that pass become rows.
+    """
+    share = (1 - threshold) / (1 + threshold)
+
+    def compare(rows: pa.Table) -> pa.RecordBatch:
+        sig, doc, component, least, most, texts = (rows[i].to_numpy() for i in range(6))
+        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(sig), -1)
+        found = [np.zeros((0, 2), np.int64)]
+        at, step = np.arange(len(sig)), 0
+        while len(at):
+            step += 1
+            at = at[at + step < len(sig)]
+            at = at[sig[at] == sig[at + step]]
+            for k in range(0, len(at), 1 << 16):
+                i = at[k : k + (1 << 16)]
+                j = i + step
+                fits = (component[i] != component[j]) & (most[i] >= threshold * least[j]) & (most[j] >= threshold * least[i])
+                i, j = i[fits], j[fits]
+                differ = np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1, dtype=np.int64)
+                close = (differ <= share * (most[i] + most[j]) + 1e-6) | (texts[i] > 1) | (texts[j] > 1)
+                i, j = i[close], j[close]
+                found.append(np.column_stack([np.minimum(doc[i], doc[j]), np.maximum(doc[i], doc[j])]))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            sig = batch.column(0).to_numpy()
+            cut = int(np.searchsorted(sig, sig[-1])) if len(sig) else 0  # the last signature may go on
+            if cut:
+                yield compare(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+                held = []
+            held.append(batch.slice(cut))
+        if held:
+            yield compare(pa.Table.from_batches(held))
+
+    return apart.repartition("sig").sortWithinPartitions("sig").mapInArrow(run, "a long, b long")
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
     """The pairs (a, b) whose shingle sets reach the threshold."""
 
@@ -158,7 +249,7 @@ def jaccard_groups(docs: DataFrame, threshold: float = 0.8, size: int = 5) -> Da
     spark = docs.sparkSession
     root = run_folder(spark, "jaccard_groups")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    summaries = materialise_at(_summaries(docs, size), f"{root}/summaries")
+    summaries = materialise_at(_summaries(docs, size, threshold), f"{root}/summaries")
     named = summaries.filter("n_shingles > 0 and doc_id is not null")
     # Equal sets: one representative each.
     classes = materialise_at(
@@ -184,41 +275,75 @@ def jaccard_groups(docs: DataFrame, threshold: float = 0.8, size: int = 5) -> Da
     shared = shared.join(copies.select(F.col("src").alias("doc_id"), "dst"), "doc_id", "left").select(
         "sig", F.coalesce("dst", "doc_id").alias("doc_id")
     )
+    certain = named.groupBy("doc_id").agg(
+        # An id with several texts has the signatures of all, so none of them can be left out.
+        *[F.when(F.min("set_key") == F.max("set_key"), F.min(c)).otherwise(1).alias(c) for c in ("certain_even", "certain_odd")]
+    )
     shared = materialise_at(
-        shared.distinct()
-        .withColumn("leader", F.min("doc_id").over(per_signature))
+        shared.distinct().withColumn("holders", F.count(F.lit(1)).over(per_signature)).filter("holders > 1"), f"{root}/named"
+    )
+    commonest = Window.partitionBy("doc_id", "odd").orderBy(F.desc("holders"), "sig")
+    shared = (
+        shared.join(certain, "doc_id")
+        .withColumn("odd", F.col("sig").bitwiseAND(1))
+        .withColumn("place", F.row_number().over(commonest))
+        .filter(F.col("place") >= F.when(F.col("odd") == 1, F.col("certain_odd")).otherwise(F.col("certain_even")))
+        .select("sig", "doc_id")
+    )
+    shared = materialise_at(
+        shared.withColumn("leader", F.min("doc_id").over(per_signature))
         .withColumn("high", F.max("doc_id").over(per_signature))
         .filter("leader < high")
         .select("sig", "doc_id", "leader"),
         f"{root}/groups",
     )
     discard(spark, f"{root}/shared")
+    discard(spark, f"{root}/named")
     candidates = shared.select("doc_id").distinct()
     texts = materialise_at(docs.filter("text is not null").join(candidates, "doc_id", "left_semi"), f"{root}/texts")
 
-    led = shared.filter("doc_id <> leader").groupBy(F.col("doc_id").alias("a")).agg(F.min("leader").alias("b"))
-    links = materialise_at(_linked(led, texts, size, threshold), f"{root}/links")
-    components = materialise_at(connected_components(candidates.toDF("node"), links), f"{root}/components")
-
-    # What is still apart within a signature is compared pair by pair.
+    # Each round compares every document with one leader of its signatures.  The
+    # leader with the most links so far is the likeliest centre of a cluster.
+    nodes = candidates.toDF("node")
+    links = spark.createDataFrame([], "src long, dst long")
+    components = nodes.withColumn("component", F.col("node"))
+    for i in range(LEADER_ROUNDS):
+        degrees = links.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("links"))
+        known = components.join(degrees, "node", "left").select(
+            F.col("node").alias("doc_id"), "component", F.coalesce("links", F.lit(0)).alias("links")
+        )
+        led = (
+            shared.select("sig", "doc_id")
+            .join(known, "doc_id")
+            .withColumn("leader", F.max(F.struct("links", -F.col("doc_id"), "component")).over(per_signature))
+            .filter("component <> leader.component")
+            .groupBy(F.col("doc_id").alias("a"), (-F.col("leader.col2")).alias("leader"))
+            .agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("a")
+            .agg(F.max_by("leader", F.struct("n", -F.col("leader"))).alias("b"))
+        )
+        more = materialise_at(_linked(led, texts, size, threshold), f"{root}/links-{i}")
+        links = links.unionByName(more)
+        components = materialise_at(connected_components(nodes, links), f"{root}/components-{i}")
+
+    # What is still apart within a signature is compared pair by pair, by sketch first.
+    sketched = materialise_at(
+        _sketches(texts, size)
+        .groupBy("doc_id")
+        .agg(F.min("n").alias("least"), F.max("n").alias("most"), F.first("sketch").alias("sketch"), F.count(F.lit(1)).alias("texts")),
+        f"{root}/sketches",
+    )
     apart = (
         shared.select("sig", "doc_id")
         .join(components.select(F.col("node").alias("doc_id"), "component"), "doc_id")
-        .join(named.groupBy("doc_id").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most")), "doc_id")
         .withColumn("low", F.min("component").over(per_signature))
         .withColumn("high", F.max("component").over(per_signature))
         .filter("low < high")
-        .select("sig", "doc_id", "component", "least", "most")
-    )
-    apart = materialise_at(apart, f"{root}/apart")
-    other = apart.toDF("sig", "other", "other_component", "other_least", "other_most")
-    pairs = (
-        apart.join(other, "sig")
-        .filter("doc_id < other and component <> other_component")
-        .filter((F.col("most") >= threshold * F.col("other_least")) & (F.col("other_most") >= threshold * F.col("least")))
-        .select(F.col("doc_id").alias("a"), F.col("other").alias("b"))
-        .distinct()
+        .select("sig", "doc_id", "component")
+        .join(sketched, "doc_id")
+        .select("sig", "doc_id", "component", "least", "most", "texts", "sketch")
     )
+    pairs = materialise_at(_close_pairs(apart, threshold).distinct(), f"{root}/pairs")
     late = materialise_at(_linked(pairs, texts, size, threshold), f"{root}/late")
     everything = links.unionByName(late).unionByName(copies)
     labels = connected_components(named.select(F.col("doc_id").alias("node")), everything)
