@@ -169,8 +169,17 @@ def _count_strings(crowded: DataFrame, size: int) -> DataFrame:
 
     rows = crowded.select("anchor", "content", "copies", "piece").mapInArrow(strings, "anchor long, content long, copies long, at long, string long")
     repeated = rows.groupBy("anchor", "string").agg(F.sum("copies").alias("n")).filter("n > 1").select("anchor", "string")
-    found = rows.join(repeated, ["anchor", "string"])
-    return found.select("anchor", "content", F.col("at").alias("low"), (F.col("at") + size).alias("high"))
+    found = rows.join(repeated, ["anchor", "string"]).groupBy("anchor", "content").agg(F.collect_list("at").alias("starts"))
+
+    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = []
+            for starts in batch.column(2).to_pylist():
+                marks.append(np.zeros(max(starts) + 1, dtype=bool))
+                marks[-1][starts] = True
+            yield from _span_rows(batch.column(0).to_pylist(), batch.column(1).to_pylist(), marks, size).to_batches()
+
+    return found.mapInArrow(ranges, _SPANS)
 
 
 def repeated_spans(docs: DataFrame, size: int = 400) -> DataFrame:
