@@ -170,6 +170,7 @@ def score_texts(docs: DataFrame, training: DataFrame, max_broadcast_bytes: int =
     )
     keys = np.frombuffer(b"".join(k for _, k, _ in known), np.uint64)
     counts = np.frombuffer(b"".join(c for _, _, c in known), np.int64).astype(np.float64)
+    del known  # the broadcast holds its own copy, and driver memory is short next to a large filter
     total = int(counts.sum())
     words = spark.sparkContext.broadcast((keys, counts.astype(np.uint32 if total < 1 << 32 else np.float64)))
     sizes = merged.filter("kind = 1").select("part", F.length("data").alias("n")).orderBy("part").collect()
@@ -185,7 +186,9 @@ def score_texts(docs: DataFrame, training: DataFrame, max_broadcast_bytes: int =
     for i, block in enumerate(blocks):
         rows = merged.filter((F.col("kind") == 1) & F.col("part").between(block[0], block[-1])) if block else merged.limit(0)
         parts = sorted((r.part, r.size, bytes(r.data)) for r in rows.toLocalIterator())
-        passes.append(_score(docs, words, spark.sparkContext.broadcast(Filter(ranges, parts)), total, len(keys), i == 0))
+        pairs = Filter(ranges, parts)
+        del parts
+        passes.append(_score(docs, words, spark.sparkContext.broadcast(pairs), total, len(keys), i == 0))
     if len(passes) == 1:
         return passes[0].drop("text_key")
     out = passes[0]
