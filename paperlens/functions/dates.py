@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-MONTH_SHAPE = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
-YEAR_SHAPE = r"^[0-9]{4}$"
+DAY_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+MONTH_SHAPE = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
+YEAR_SHAPE = r"^[0-9]{4}\z"
 
 
 def _col(c: Column | str) -> Column:

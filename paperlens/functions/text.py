@@ -62,13 +62,14 @@ def word_tokens(c: Column | str) -> Column:
 
     Lower-casing the whole text first and then extracting gives the same
     words, except for U+0130 (capital I with dot), whose lower case adds a
-    combining mark that would split a word.  Texts holding it take the
+    combining mark that would split a word, and U+03A3 (capital sigma), whose
+    lower case depends on what follows.  Texts holding either take the
     per-word path; all others stay on the cheaper whole-text path.
     """
     c = _col(c)
     per_word = F.transform(F.regexp_extract_all(c, F.lit(WORD_RUN), 0), F.lower)
     whole = F.regexp_extract_all(F.lower(c), F.lit(WORD_RUN), 0)
-    return F.when(c.contains("\u0130"), per_word).otherwise(whole)
+    return F.when(c.contains("\u0130") | c.contains("\u03a3"), per_word).otherwise(whole)
 
 
 def count_non_space_runs(c: Column | str) -> Column:

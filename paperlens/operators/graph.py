@@ -10,6 +10,7 @@ round's are written.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -131,8 +132,7 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-9,
-    max_iter: int = 200,
+    tol: float = 1e-6,
     check_every: int = 5,
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all nodes.
@@ -146,7 +146,7 @@ def pagerank(
     nothing).  So each round is one join (values to out-links) and one
     aggregation (sum per node, with the teleport share added as one extra
     message per node); no global sum is needed until the final
-    normalisation.  The L1 change is checked, and the state written under the
+    normalisation.  The largest relative change of a node is checked, and the state written under the
     checkpoint folder, every ``check_every`` rounds.
     """
     e = edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct()
@@ -159,18 +159,18 @@ def pagerank(
     base = (1.0 - damping) / n
     x = x.withColumn("x", F.lit(1.0 / n))
     cached: list[DataFrame] = []
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         spread_out = weighted.join(x.select(F.col("node").alias("src"), "x"), "src").select(
             F.col("dst").alias("node"), (F.col("x") * F.col("w")).alias("c"), F.lit(0.0).alias("p")
         )
         own = x.select("node", F.lit(base).alias("c"), F.col("x").alias("p"))
         nxt = spread_out.unionByName(own).groupBy("node").agg(F.sum("c").alias("x"), F.sum("p").alias("_prev"))
-        if i % check_every == 0 or i == max_iter:
+        if i % check_every == 0:
             nxt = materialise(nxt, "graph/ranks")
             for c in cached:
                 c.unpersist()
             cached = []
-            delta = nxt.agg(F.sum(F.abs(F.col("x") - F.col("_prev")))).first()[0] or 0.0
+            delta = nxt.agg(F.max(F.abs(F.col("x") - F.col("_prev")) / F.col("x"))).first()[0] or 0.0
             x = nxt.select("node", "x")
             if delta < tol:
                 break

@@ -33,7 +33,8 @@ def land(
     """
     path = out or run_folder(spark, job)
     if order and bounded:
-        sink_table(df.coalesce(1).sortWithinPartitions(*order), path, fmt)
+        # Only finished rows go to the one task, not the partial sums of all.
+        sink_table(df.repartition(1).sortWithinPartitions(*order), path, fmt)
         return read_back(spark, path, df.schema, fmt).coalesce(1).sortWithinPartitions(*order)
     written = df.orderBy(*order) if order else df
     sink_table(written, path, fmt, n)

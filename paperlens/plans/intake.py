@@ -139,8 +139,8 @@ MENTION_KEY_COLUMNS = ("paper_id", "paragraph_index", *ENTRY_COLUMNS)
 
 
 def row_fingerprints(corpus: DataFrame) -> DataFrame:
-    """paper_id with a 64-bit fingerprint of its paragraph texts."""
-    return corpus.select("paper_id", F.xxhash64(F.col("body_text.text")).alias("fingerprint"))
+    """paper_id with a 64-bit fingerprint of its paragraph texts, nulls included."""
+    return corpus.select("paper_id", F.xxhash64(F.to_json(F.col("body_text.text"))).alias("fingerprint"))
 
 
 def tag_corpus(corpus: DataFrame, lexicon: DataFrame) -> DataFrame:

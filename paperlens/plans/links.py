@@ -114,13 +114,13 @@ def catalogue_paper_consistency(spark: SparkSession, tables_dir: str) -> DataFra
         "paper_id",
         "source_file",
         F.col("metadata.title").alias("paper_title"),
-        F.coalesce(F.size("metadata.authors"), F.lit(0)).alias("paper_authors"),
+        F.coalesce(F.array_size("metadata.authors"), F.lit(0)).alias("paper_authors"),
     )
     first = papers.groupBy("paper_id").agg(F.min_by(F.struct("paper_title", "paper_authors"), "source_file").alias("p"))
     records = cur.select(
         "cord_uid",
         normal_key("title").alias("cat_title"),
-        F.coalesce(F.size(split_trimmed("authors", ";")), F.lit(0)).alias("catalogue_authors"),
+        F.coalesce(F.array_size(split_trimmed("authors", ";")), F.lit(0)).alias("catalogue_authors"),
     )
     joined = links.join(first, "paper_id").join(records, "cord_uid")
     pt = normal_key("p.paper_title")

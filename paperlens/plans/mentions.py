@@ -29,6 +29,7 @@ from paperlens.plans.sql_fragments import PARAGRAPHS_CTE, mentions_cte, strip_sq
 from paperlens.session import run_folder
 from paperlens.sources import tables
 from paperlens.sources.files import read_back, sink_snapshot
+from paperlens.sources.vocabularies import builtin_lexicon
 
 PANDEMIC_LABEL = "Varex-21"
 
@@ -158,7 +159,7 @@ def consequence_snapshot(ranking: DataFrame, prefix: str, at: datetime, fmt: str
     spark = ranking.sparkSession
     order = ranking_order(CONSEQUENCE_RANK_KEYS)
     # At most one row per vocabulary entry: sorted in one partition.
-    path = sink_snapshot(ranking.coalesce(1).sortWithinPartitions(*order), prefix, at, fmt)
+    path = sink_snapshot(ranking.repartition(1).sortWithinPartitions(*order), prefix, at, fmt)
     return read_back(spark, path, ranking.schema, fmt).coalesce(1).sortWithinPartitions(*order)
 
 
@@ -242,7 +243,7 @@ def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     papers = tables.papers(spark, tables_dir)
     lex = tables.lexicon(spark, tables_dir)
     # The number of paragraphs is one number, computed first.
-    total = papers.agg(F.sum(F.coalesce(F.size("body_text"), F.lit(0)))).first()[0] or 0
+    total = papers.agg(F.sum(F.coalesce(F.array_size("body_text"), F.lit(0)))).first()[0] or 0
     tagged = tagged_paragraphs(papers, lex, row_id=True)
     matched = (
         tagged.select("lexicon", "row_id", "paragraph_index").distinct().groupBy("lexicon").agg(F.count(F.lit(1)).alias("matched"))
@@ -517,3 +518,54 @@ REFERENCE_SQL = {
     "distinct_regex_disease_matches": DISTINCT_REGEX_DISEASE_MATCHES_SQL,
     "paper_mention_density": PAPER_MENTION_DENSITY_SQL,
 }
+
+
+BUILTIN_LABEL = "COVID-19"
+VOCABULARY_RANK_KEYS = ("lexicon", "category", "subcategory", "term")
+
+
+def builtin_vocabulary_ranking(
+    spark: SparkSession, tables_dir: str, label: str = BUILTIN_LABEL, out: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Gold ranking of all four built-in vocabularies over the archive corpus, which uses ordinary medical terms.
+
+    The disease entry ``label`` is left out; a strain of that name stays.
+    """
+    entries = builtin_lexicon(spark).filter((F.col("lexicon") != "disease") | (F.col("term") != F.lit(label)))
+    archive = tables.read_table(spark, tables_dir, "archive_papers")
+    ranking = count_by(tagged_paragraphs(archive, entries), list(VOCABULARY_RANK_KEYS), "occurrences")
+    order = [F.asc("lexicon"), F.desc("occurrences"), F.asc("category"), F.asc("subcategory"), F.asc("term")]
+    return land(spark, ranking, "gold/builtin_vocabularies", out, fmt, order, bounded=True)
+
+
+def paper_section_mention_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions per thousand words for each normalised section name and vocabulary, zeros included."""
+    from paperlens.functions.text import count_non_space_runs
+
+    papers = tables.papers(spark, tables_dir)
+    lex = tables.lexicon(spark, tables_dir)
+    section = normal_key("section").alias("section")
+    words = (
+        papers.select(F.explode("body_text").alias("p"))
+        .select(normal_key("p.section").alias("section"), count_non_space_runs("p.text").alias("n"))
+        .groupBy("section")
+        .agg(F.sum("n").alias("words"))
+    )
+    tagged = tagged_paragraphs(papers, lex, fields=("text", "section")).select(section, "lexicon")
+    found = count_by(tagged, ["section", "lexicon"], "mentions").withColumnRenamed("section", "_section")
+    # The vocabularies' names are as few as the vocabularies.
+    names = sorted(r[0] for r in lex.select("lexicon").distinct().collect() if r[0] is not None)
+    every = words.withColumn("lexicon", F.explode(F.array(*[F.lit(n) for n in names]).cast("array<string>")))
+    mentions = F.coalesce("mentions", F.lit(0)).cast("long")
+    joined = every.join(
+        found.withColumnRenamed("lexicon", "_lexicon"),
+        F.col("section").eqNullSafe(F.col("_section")) & (F.col("lexicon") == F.col("_lexicon")),
+        "left",
+    )
+    return joined.select(
+        "section",
+        "lexicon",
+        F.col("words").cast("long").alias("words"),
+        mentions.alias("mentions"),
+        F.when(F.col("words") > 0, F.lit(1000.0) * mentions / F.col("words")).alias("per_thousand_words"),
+    )

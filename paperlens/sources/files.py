@@ -83,15 +83,15 @@ def snapshot_path(prefix: str, at: datetime) -> str:
 def sink_snapshot(df: DataFrame, prefix: str, at: datetime, fmt: str = "csv") -> str:
     """Write ``df`` under a path named from ``at``; earlier snapshots stay.
 
-    A snapshot that already exists for the same instant is left as it is, so
-    a retried run does not rewrite a published snapshot.
+    A snapshot for the same instant belongs to the same run, for example one
+    that failed and is tried again, and is replaced.
     """
     path = snapshot_path(prefix, at)
     writer_df = df.coalesce(1)
     if fmt == "csv":
-        writer_df.write.mode("ignore").options(**CSV_WRITE_OPTIONS).csv(path)
+        writer_df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
     else:
-        writer_df.write.mode("ignore").format(fmt).save(path)
+        writer_df.write.mode("overwrite").format(fmt).save(path)
     return path
 
 

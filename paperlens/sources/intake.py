@@ -78,13 +78,21 @@ def split_documents(state: DataFrame) -> DataFrame:
     )
 
 
+END_MARK = "end of landed document"
+
+
 def _object_start(doc: Column) -> Column:
     return doc.rlike(r"^[ \t\n\r]*\{")
 
 
 def classify(documents: DataFrame) -> DataFrame:
     """Add ``parsed`` (VARIANT) and ``reason`` (null when the document is valid)."""
-    parsed = F.try_parse_json(F.col("document"))
+    # The parser stops after the first value, so whatever follows it would be
+    # lost.  With an end mark behind the document, only a text that is one
+    # value and nothing else gives a list of just the two.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("document"), F.lit(f',"{END_MARK}"]')))
+    alone = (F.try_variant_get(listed, "$[1]", "string") == END_MARK) & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    parsed = F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
     with_v = documents.withColumn("parsed", parsed)
     v = F.col("parsed")
     pid = F.try_variant_get(v, "$.paper_id", "variant")
@@ -133,8 +141,8 @@ def write_bronze_documents(classified: DataFrame, path: str, n: int | None = 3)
     return sink_text_lines(bronze_lines(classified), "value", path, n)
 
 
-def read_bronze_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Typed rows of a bronze document dataset (unknown fields stay on disk)."""
+def read_bronze_documents(spark: SparkSession, path: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed rows of a bronze document dataset (unknown fields stay on disk); ``keep`` names partition columns to add."""
     raw = scan_json_documents(spark, path, BRONZE_DOCUMENT_DDL)
     return raw.select(
         F.col(f"{INTAKE_FIELD}.file_path").alias("file_path"),
@@ -142,4 +150,5 @@ def read_bronze_documents(spark: SparkSession, path: str) -> DataFrame:
         F.col(f"{INTAKE_FIELD}.landed_at").alias("landed_at"),
         "paper_id",
         *DOCUMENT_FIELDS,
+        *keep,
     )

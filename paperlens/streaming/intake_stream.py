@@ -28,6 +28,7 @@ from paperlens.plans.mentions import tagged_paragraphs
 from paperlens.session import run_folder
 from paperlens.sources.intake import (
     DOCUMENT_COLUMNS,
+    QUARANTINE_COLUMNS,
     classify,
     intake_state,
     quarantine_rows,
@@ -38,6 +39,7 @@ from paperlens.sources.intake import (
 from paperlens.sources.tables import PAPER_FILES_DDL
 
 RELEASE_ORIGIN = "2020-03-13"
+LANDING_KEYS = ["file_path", "landed_at", "batch_id"]
 
 
 def landing_stream(spark: SparkSession, path: str, glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -111,15 +113,20 @@ def _read_or_none(read) -> DataFrame | None:
 
 
 def latest_landings(spark: SparkSession, state_root: str) -> DataFrame:
-    """Each path's latest landing over all logged batches."""
-    return spark.read.parquet(f"{state_root}/landings").groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
+    """Each path's latest landing over all logged batches, and the first batch that logged it.
+
+    A landing recorded in several batches so counts once.
+    """
+    latest = F.max(F.struct("landed_at", (-F.col("batch_id")).alias("first"))).alias("latest")
+    landings = spark.read.parquet(f"{state_root}/landings").groupBy("file_path").agg(latest)
+    return landings.select("file_path", "latest.landed_at", (-F.col("latest.first")).alias("batch_id"))
 
 
 def current_documents(spark: SparkSession, state_root: str) -> DataFrame:
     """Valid documents of the intake state: only each path's latest landing."""
     from paperlens.sources.intake import BRONZE_DOCUMENT_DDL
 
-    docs = _read_or_none(lambda: read_bronze_documents(spark, f"{state_root}/documents"))
+    docs = _read_or_none(lambda: read_bronze_documents(spark, f"{state_root}/documents", keep=("batch_id",)))
     if docs is None:
         empty = spark.createDataFrame([], BRONZE_DOCUMENT_DDL)
         return empty.select(
@@ -128,7 +135,7 @@ def current_documents(spark: SparkSession, state_root: str) -> DataFrame:
             F.col("_intake.landed_at").alias("landed_at"),
             *DOCUMENT_COLUMNS[3:],
         )
-    return docs.join(latest_landings(spark, state_root), ["file_path", "landed_at"], "left_semi").select(*DOCUMENT_COLUMNS)
+    return docs.join(latest_landings(spark, state_root), LANDING_KEYS, "left_semi").select(*DOCUMENT_COLUMNS)
 
 
 def current_disease_counts(spark: SparkSession, state_root: str) -> DataFrame:
@@ -138,14 +145,21 @@ def current_disease_counts(spark: SparkSession, state_root: str) -> DataFrame:
         return spark.createDataFrame(
             [], "file_path string, landed_at timestamp, disease string, category string, occurrences bigint"
         )
-    return counts.join(latest_landings(spark, state_root), ["file_path", "landed_at"], "left_semi")
+    return counts.join(latest_landings(spark, state_root), LANDING_KEYS, "left_semi")
+
+
+def current_quarantine(spark: SparkSession, state_root: str) -> DataFrame:
+    """Quarantined files and lines of the intake state: only those of each path's latest landing."""
+    rows = spark.read.parquet(f"{state_root}/quarantine")
+    return rows.join(latest_landings(spark, state_root), LANDING_KEYS, "left_semi").select(*QUARANTINE_COLUMNS)
 
 
 def _stream_tables(spark: SparkSession, tables_dir: str, state_root: str | None, lexicon: bool) -> str:
     from paperlens.sources import tables
 
     root = state_root or run_folder(spark, "stream/intake")
-    source = landing_stream(spark, tables_dir, glob="paper_files.parquet")
+    # A stream reads folders; the braces name the table whether it is one file or a folder of parts.
+    source = landing_stream(spark, f"{tables_dir}/{{paper_files.parquet}}")
     lex = tables.lexicon(spark, tables_dir, "disease") if lexicon else None
     run_intake_stream(spark, source, root, lex)
     return root
@@ -157,6 +171,12 @@ def streaming_paper_ingest(spark: SparkSession, tables_dir: str, state_root: str
     return current_documents(spark, root)
 
 
+def streaming_intake_quarantine(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
+    """Stream the landed files into the intake state and return what it quarantined, to compare with batch intake."""
+    root = _stream_tables(spark, tables_dir, state_root, lexicon=False)
+    return current_quarantine(spark, root)
+
+
 def streaming_disease_counts(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
     """Running disease mention counts over the streamed intake state."""
     root = _stream_tables(spark, tables_dir, state_root, lexicon=True)

@@ -48,9 +48,8 @@ def test_snapshots_accumulate(spark, sf001, scratch_dir):
     assert first == second
     assert os.path.isdir(snapshot_path(prefix, t1)) and os.path.isdir(snapshot_path(prefix, t2))
     assert snapshot_path(prefix, t1).endswith("_timestamp_2024-05-01_06-30-00")
-    before = sorted(os.listdir(snapshot_path(prefix, t1)))
-    sink_snapshot(spark.createDataFrame([(1,)], "x int"), prefix, t1)  # same instant: left alone
-    assert sorted(os.listdir(snapshot_path(prefix, t1))) == before
+    sink_snapshot(spark.createDataFrame([(1,)], "x int"), prefix, t1)  # what a failed run left
+    assert mentions.consequence_ranking_snapshot(spark, sf001, prefix=prefix, at=t1).collect() == first
     counts = [r["occurrences"] for r in first]
     assert counts == sorted(counts, reverse=True)
 
