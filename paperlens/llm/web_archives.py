@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlens.session import materialise_at, run_folder
+from paperlens.session import discard, materialise_at, run_folder
 
 RECORDS_PER_ARCHIVE = 5000
 #: Fields of the header line by ARC version; the length comes last in both.
@@ -141,6 +141,7 @@ def write_warc(records: DataFrame, path: str, min_payload_bytes: int = 0) -> Non
     written whole; the others become revisit records without payload.
     """
     scratch = run_folder(records.sparkSession, "web_archives")
+    records = materialise_at(records, f"{scratch}/records")  # parsed and digested once, read twice
     long_enough = F.octet_length("payload") >= min_payload_bytes
     # Only payloads that repeat are needed on the other side of the join.
     repeated = materialise_at(
@@ -184,6 +185,7 @@ def write_warc(records: DataFrame, path: str, min_payload_bytes: int = 0) -> Non
     # A cast from binary keeps the bytes as they are, and so does the text writer.
     lines = lean.mapInArrow(run, "record binary").select(F.col("record").cast("string").alias("value"))
     lines.write.option("lineSep", "\r\n").option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path)
+    discard(records.sparkSession, f"{scratch}/records")
 
 
 def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
