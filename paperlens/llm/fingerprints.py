@@ -12,6 +12,7 @@ fingerprints are compared (b-bit minwise hashing, Li and Koenig 2010).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,9 +25,11 @@ from paperlens.llm.hashing import mix, shingle_sets
 
 BINS = 512
 _BIN_BITS = 9
+ATTEMPTS = 64
 _DIGITS = np.frombuffer(b"0123456789abcdef", dtype=np.uint8)
 
 
+@lru_cache(maxsize=None)
 def _probe(attempt: int) -> np.ndarray:
     """The bin that each bin tries at the given attempt."""
     return (mix(np.arange(BINS, dtype=np.uint64) * np.uint64(1 << 20) + np.uint64(attempt)) % np.uint64(BINS)).astype(np.int64)
@@ -44,12 +47,15 @@ def fingerprint(elements: np.ndarray) -> str:
     full[at[first]] = True
     empty = np.flatnonzero(~full)
     attempt = 1
-    while len(empty):
+    while len(empty) and attempt <= ATTEMPTS:
         source = _probe(attempt)[empty]
         found = full[source]
         value[empty[found]] = value[source[found]]
         empty = empty[~found]
         attempt += 1
+    if len(empty):  # very few shingles: the next full bin, as probing would take long
+        filled = at[first]
+        value[empty] = value[filled[np.searchsorted(filled, empty) % len(filled)]]
     # Mixed with the bin, so that a value copied to many bins does not agree by chance in all of them.
     value = mix(value + np.arange(BINS, dtype=np.uint64))
     return _DIGITS[(value & np.uint64(15)).astype(np.int64)].tobytes().decode("ascii")
