@@ -51,6 +51,13 @@ def _contract(edges: DataFrame) -> DataFrame:
     a graph that fits one partition is solved by this alone.
     """
 
+    def key(x):
+        """A node as a value that can be hashed and ordered; a struct orders by its fields, nulls first."""
+        return tuple((v is not None, v) for v in x.values()) if isinstance(x, dict) else x
+
+    def node(x, field: pa.Field):
+        return dict(zip((f.name for f in field.type), (v for _, v in x))) if isinstance(x, tuple) else x
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent: dict = {}
 
@@ -64,14 +71,17 @@ def _contract(edges: DataFrame) -> DataFrame:
         for batch in batches:
             schema = batch.schema
             for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                a, b = root(a), root(b)
+                a, b = root(key(a)), root(key(b))
                 if a != b:
                     parent[max(a, b)] = min(a, b)
         children = [x for x in parent if parent[x] != x]
         for i in range(0, len(children), 100_000):
             part = children[i : i + 100_000]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(part, schema.field(0).type), pa.array([root(x) for x in part], schema.field(1).type)],
+                [
+                    pa.array([node(x, schema.field(0)) for x in part], schema.field(0).type),
+                    pa.array([node(root(x), schema.field(1)) for x in part], schema.field(1).type),
+                ],
                 names=["src", "dst"],
             )
 
