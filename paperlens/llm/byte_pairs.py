@@ -17,10 +17,9 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 import struct
 from collections.abc import Iterator
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +30,8 @@ from pyspark.sql import functions as F
 #: The split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _WORD = 64
-_CACHED_PIECES = 1_500_000
+#: About 90 MB in each worker.
+_CACHED_PIECES = 500_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -86,7 +86,6 @@ class Encoder:
         self.ranks = ranks
         self.split = regex.compile(pattern).findall
         self.pieces: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
@@ -119,10 +118,10 @@ class Encoder:
             i = end[i]
         return ids
 
-    def _chunk(self, chunk: str) -> bytes:
-        """Packed ids of a stretch of text whose ends are piece boundaries."""
+    def encode(self, text: str) -> bytes:
+        """Packed ids of a whole text."""
         out = []
-        for piece in self.split(chunk):
+        for piece in self.split(text):
             packed = self.pieces.get(piece)
             if packed is None:
                 ids = self.merge(piece.encode("utf-8", "surrogatepass"))
@@ -134,29 +133,6 @@ class Encoder:
             out.append(packed)
         return b"".join(out)
 
-    def encode(self, text: str, single_space=re.compile(r"^\s|\s$|\s\s").search) -> bytes:
-        """Packed ids of a whole text.
-
-        No piece but white space runs past a single space, so a text without
-        runs of white space can be cut at its spaces, and each stretch looked
-        up as a whole.
-        """
-        if single_space(text):
-            return self._chunk(text)
-        first, *rest = text.split(" ")
-        out = [self._chunk(first)]
-        chunks = self.chunks
-        for word in rest:
-            packed = chunks.get(word)
-            if packed is None:
-                packed = self._chunk(" " + word)
-                if len(chunks) >= _CACHED_PIECES:
-                    chunks.clear()
-                if len(word) < 64:
-                    chunks[word] = packed
-            out.append(packed)
-        return b"".join(out)
-
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Replace the column ``text`` by ``n_tokens`` and ``token_ids``; other columns stay.

@@ -18,7 +18,8 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 _WORDS_AT_ONCE = 1 << 17
-_BYTES_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 1 << 18
+_POWERS_KEPT = 1 << 21
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -44,7 +45,7 @@ def powers(base: int, n: int) -> np.ndarray:
         have = np.full(size, base, dtype=np.uint64)
         have[0] = 1
         np.multiply.accumulate(have, out=have)
-        if size <= _BYTES_AT_ONCE * 8:
+        if size <= _POWERS_KEPT:
             _powers[base] = have
     return have[:n]
 
@@ -107,7 +108,7 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def text_groups(texts: list[str | None]) -> Iterator[tuple[int, int]]:
-    """Index ranges of ``texts`` of a few million characters each, to bound the memory of one step."""
+    """Index ranges of ``texts`` of some hundred thousand characters each, to bound the memory of one step."""
     start = total = 0
     for i, text in enumerate(texts):
         total += len(text or "")

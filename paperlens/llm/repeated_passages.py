@@ -23,7 +23,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +34,7 @@ from paperlens.session import materialise_at, run_folder
 
 GRAM = 200
 #: Text that one task sorts, and the most that one anchor may bring to it.
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 19
 MAX_ANCHOR_BYTES = 1 << 20
 
 
@@ -232,6 +231,11 @@ def without_repeats(docs: DataFrame, size: int = 400) -> DataFrame:
     they are.  Rows that repeat a text repeat its strings, so all their long
     passages go.  Other columns and the number of rows stay the same.
     """
+    return _cut_spans(docs, size, as_text=False)
+
+
+def _cut_spans(docs: DataFrame, size: int, as_text: bool) -> DataFrame:
+    """:func:`without_repeats`, with ``kept`` as a string if ``as_text``; then the rest of a cut character is dropped."""
     keyed = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("_text_id", F.xxhash64("text"))
     named = keyed.select(F.col("_text_id").alias("text_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), "text")
     spans = repeated_spans(named, size).groupBy("text_id").agg(F.collect_list(F.struct("low", "high")).alias("_spans"))
@@ -252,18 +256,19 @@ def without_repeats(docs: DataFrame, size: int = 400) -> DataFrame:
                         else:
                             ranges.append(dict(span))
                     edges = [0, *(x for r in ranges for x in (r["low"], r["high"])), len(data)]
-                    texts.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
+                    rest = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                    texts.append(rest.decode("utf-8", "ignore") if as_text else rest)
                     sizes.append(len(data))
-                    removed.append(len(data) - len(texts[-1]))
+                    removed.append(len(data) - len(rest))
                     joined.append(ranges)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(k) for k in range(len(kept))]
-                    + [pa.array(texts, pa.binary()), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(joined, span_type)],
+                    + [pa.array(texts, pa.string() if as_text else pa.binary()), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(joined, span_type)],
                     names=[*kept, "kept", "n_bytes", "n_removed", "spans"],
                 )
 
     joined = keyed.join(spans, F.col("_text_id") == F.col("text_id"), "left").select(*kept, "text", "_spans")
-    schema = joined.select(*kept).schema.add("kept", "binary").add("n_bytes", "long").add("n_removed", "long")
+    schema = joined.select(*kept).schema.add("kept", "string" if as_text else "binary").add("n_bytes", "long").add("n_removed", "long")
     return joined.mapInArrow(run, schema.add("spans", T.ArrayType(T.StructType().add("low", "long").add("high", "long"))))
 
 
@@ -273,14 +278,8 @@ def strip_repeats(docs: DataFrame, size: int = 400) -> DataFrame:
     Of a character that a cut falls into, what is left is dropped.  Documents
     that hold nothing else stay, with an empty text; null texts stay null.
     """
-
-    @F.pandas_udf("string")
-    def decoded(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda x: bytes(x).decode("utf-8", "ignore"))
-
     marked = docs.withColumn("_was_null", F.col("text").isNull())
-    text = F.when(~F.col("_was_null"), decoded("kept"))
-    out = without_repeats(marked, size).withColumn("text", text)
+    out = _cut_spans(marked, size, as_text=True).withColumn("text", F.when(~F.col("_was_null"), F.col("kept")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
     return out.select(docs.columns)
