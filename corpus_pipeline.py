@@ -36,8 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the passages of 400 bytes or more that occur elsewhere too."""
-    return strip_repeats(docs)
+    """Documents without the passages of over 50 words that occur elsewhere too."""
+    return strip_repeats(docs, words=51)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

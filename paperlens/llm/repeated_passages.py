@@ -16,6 +16,9 @@ Neighbouring strings with one anchor form a piece of text.
   counted by hash instead, which any number of tasks can share.
 
 The repeats found in a piece are then given to every place where it occurs.
+
+Passages can be measured in words too: short words are then filled up to
+``WORD_BYTES`` while texts are compared, so that any ``n`` words reach one size.
 """
 
 from __future__ import annotations
@@ -36,6 +39,33 @@ GRAM = 200
 #: Text that one task sorts, and the most that one anchor may bring to it.
 SHARD_BYTES = 1 << 19
 MAX_ANCHOR_BYTES = 1 << 20
+#: What the bytes of a shorter word are filled up to when passages are measured in words.
+WORD_BYTES = 7
+
+
+def words_size(n: int) -> int:
+    """The bytes that any ``n`` words and the spaces between them have at least once short words are filled up."""
+    return n * WORD_BYTES + n - 1
+
+
+def _filled(data: bytes) -> tuple[bytes, np.ndarray]:
+    """``data`` with zero bytes after each short word, and for every place in it (its end too) the place in ``data``."""
+    text = np.frombuffer(data, np.uint8)
+    inside = np.concatenate([[False], (text != 32) & ((text < 9) | (text > 13)), [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    first, end = edges[::2], edges[1::2]
+    missing = np.zeros(len(text) + 1, np.int64)
+    missing[end] = np.maximum(WORD_BYTES - (end - first), 0)
+    at = np.arange(len(text)) + np.cumsum(missing)[:-1]
+    real = np.zeros(len(text) + missing.sum(), np.uint8)
+    out = real.copy()
+    out[at], real[at] = text, 1
+    return out.tobytes(), np.concatenate([[0], np.cumsum(real, dtype=np.int64)])
+
+
+def _encoded(text: str | None, by_words: bool) -> bytes:
+    data = (text or "").encode("utf-8", "surrogatepass")
+    return _filled(data)[0] if by_words else data
 
 
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
@@ -83,12 +113,12 @@ def pieces(data: np.ndarray, owner_ends: np.ndarray, size: int) -> dict[str, np.
     }
 
 
-def _all_pieces(docs: DataFrame, size: int) -> DataFrame:
+def _all_pieces(docs: DataFrame, size: int, by_words: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for a, b in text_groups(texts):
-                encoded = [(t or "").encode("utf-8", "surrogatepass") for t in texts[a:b]]
+                encoded = [_encoded(t, by_words) for t in texts[a:b]]
                 ends = np.cumsum([len(x) + 1 for x in encoded]) - 1
                 data = np.frombuffer(bytes([SEPARATOR]).join(encoded), np.uint8)
                 found = pieces(data, ends, size)
@@ -132,7 +162,7 @@ def _sort_shard(size: int):
     return run
 
 
-def _cut_pieces(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def _cut_pieces(docs: DataFrame, wanted: DataFrame, by_words: bool) -> DataFrame:
     """The text of each wanted piece, read from one document that has it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +170,7 @@ def _cut_pieces(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             for i in range(0, whole.num_rows, 200):
                 out = []
                 for text, places in zip(*(c.to_pylist() for c in whole.slice(i, 200).columns)):
-                    data = text.encode("utf-8", "surrogatepass")
+                    data = _encoded(text, by_words)
                     out += [(p["anchor"], p["content"], p["copies"], p["shard"], data[p["start"] : p["start"] + p["length"]]) for p in places]
                 columns = list(zip(*out)) or [[]] * 5
                 yield pa.RecordBatch.from_arrays(
@@ -181,13 +211,14 @@ def _count_strings(crowded: DataFrame, size: int) -> DataFrame:
     return found.mapInArrow(ranges, _SPANS)
 
 
-def repeated_spans(docs: DataFrame, size: int = 400) -> DataFrame:
+def repeated_spans(docs: DataFrame, size: int = 400, by_words: bool = False) -> DataFrame:
     """Rows ``(text_id, low, high)``: byte ranges that repeated strings cover; ranges may overlap.
 
     ``docs`` has ``text_id`` (the same for equal texts only), ``doc_id`` (not null) and ``text``.
+    With ``by_words``, size and ranges are those of the texts with short words filled up.
     """
     root = run_folder(docs.sparkSession, "repeated_passages")
-    every = materialise_at(_all_pieces(docs, size), f"{root}/pieces")
+    every = materialise_at(_all_pieces(docs, size, by_words), f"{root}/pieces")
     different = every.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("copies"),
         F.max("times").alias("times"),
@@ -212,7 +243,7 @@ def repeated_spans(docs: DataFrame, size: int = 400) -> DataFrame:
     open_bytes = found.filter(~equal).agg(F.sum("length")).first()[0] or 0
     shards = 1 + open_bytes // SHARD_BYTES
     shard = F.when(F.col("bytes") > MAX_ANCHOR_BYTES, F.lit(-1)).otherwise(F.pmod("anchor", F.lit(shards)))
-    cut = materialise_at(_cut_pieces(docs, found.filter(~equal).withColumn("shard", shard)), f"{root}/texts")
+    cut = materialise_at(_cut_pieces(docs, found.filter(~equal).withColumn("shard", shard), by_words), f"{root}/texts")
     sorted_spans = cut.filter("shard >= 0").groupBy("shard").applyInArrow(_sort_shard(size), _SPANS)
     counted = _count_strings(cut.filter("shard < 0").dropDuplicates(["anchor", "content"]), size)
     whole = found.filter(equal).select("anchor", "content", F.lit(0).cast("long").alias("low"), F.col("length").alias("high"))
@@ -234,11 +265,11 @@ def without_repeats(docs: DataFrame, size: int = 400) -> DataFrame:
     return _cut_spans(docs, size, as_text=False)
 
 
-def _cut_spans(docs: DataFrame, size: int, as_text: bool) -> DataFrame:
+def _cut_spans(docs: DataFrame, size: int, as_text: bool, by_words: bool = False) -> DataFrame:
     """:func:`without_repeats`, with ``kept`` as a string if ``as_text``; then the rest of a cut character is dropped."""
     keyed = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("_text_id", F.xxhash64("text"))
     named = keyed.select(F.col("_text_id").alias("text_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), "text")
-    spans = repeated_spans(named, size).groupBy("text_id").agg(F.collect_list(F.struct("low", "high")).alias("_spans"))
+    spans = repeated_spans(named, size, by_words).groupBy("text_id").agg(F.collect_list(F.struct("low", "high")).alias("_spans"))
     kept = [c for c in docs.columns if c not in ("text", "kept", "n_bytes", "n_removed", "spans")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,6 +286,9 @@ def _cut_spans(docs: DataFrame, size: int, as_text: bool) -> DataFrame:
                             ranges[-1]["high"] = max(ranges[-1]["high"], span["high"])
                         else:
                             ranges.append(dict(span))
+                    if by_words and ranges:
+                        place = _filled(data)[1]
+                        ranges = [{k: int(place[x]) for k, x in r.items()} for r in ranges]
                     edges = [0, *(x for r in ranges for x in (r["low"], r["high"])), len(data)]
                     rest = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
                     texts.append(rest.decode("utf-8", "ignore") if as_text else rest)
@@ -272,14 +306,17 @@ def _cut_spans(docs: DataFrame, size: int, as_text: bool) -> DataFrame:
     return joined.mapInArrow(run, schema.add("spans", T.ArrayType(T.StructType().add("low", "long").add("high", "long"))))
 
 
-def strip_repeats(docs: DataFrame, size: int = 400) -> DataFrame:
+def strip_repeats(docs: DataFrame, size: int = 400, words: int | None = None) -> DataFrame:
     """``docs`` with its repeated passages cut from ``text`` and ``n_chars`` counted anew.
 
+    Passages count from ``size`` bytes on.  If ``words`` is given, they count
+    from that many words on, however short these are; passages of fewer but
+    long words count from about ``8 * words`` bytes on.
     Of a character that a cut falls into, what is left is dropped.  Documents
     that hold nothing else stay, with an empty text; null texts stay null.
     """
     marked = docs.withColumn("_was_null", F.col("text").isNull())
-    out = _cut_spans(marked, size, as_text=True).withColumn("text", F.when(~F.col("_was_null"), F.col("kept")))
+    out = _cut_spans(marked, words_size(words) if words else size, as_text=True, by_words=bool(words)).withColumn("text", F.when(~F.col("_was_null"), F.col("kept")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
     return out.select(docs.columns)

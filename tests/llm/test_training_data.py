@@ -18,6 +18,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from paperlens.llm import (
     byte_pairs,
     fingerprints,
@@ -123,6 +124,20 @@ def test_repeated_passages_equal_brute_force(docs, none, rows, monkeypatch):
     assert repeated_passages.without_repeats(none).count() == 0
 
 
+@pytest.mark.parametrize("letters", [1, 6])
+def test_pipeline_cuts_passages_of_51_words(spark, letters):
+    rng = random.Random(letters)
+    # Made-up words; the passage's words have a fixed length, down to one letter.
+    prose = lambda n, low, high: " ".join("".join(rng.choice("abcdefghijklmnopqrstuvwxyzé") for _ in range(rng.randint(low, high))) for _ in range(n))
+    passage, short = prose(51, letters, letters), prose(30, 1, 6)
+    around = [(prose(20, 3, 9), prose(30, 3, 9)) for _ in range(4)]
+    texts = [f"{a} {i}\n{passage if i < 2 else short}\n{i} {b}" for i, (a, b) in enumerate(around)]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t), None, None, None) for i, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert [got[i] for i in (0, 1)] == [f"{a} {i}{i} {b}" for i, (a, b) in enumerate(around[:2])]
+    assert [got[i] for i in (2, 3)] == texts[2:]
+
+
 @pytest.mark.parametrize("letters", [1, 2, 3, 20])
 def test_suffix_array_is_sorted(letters):
     for seed in range(60):
