@@ -35,13 +35,19 @@ def _allocate(nodes: DataFrame, parents: DataFrame, above: list[str], name: str,
     """Split each parent's budget among its children by weight, none above its capacity.
 
     Sorted by capacity per weight, the children that get their whole capacity
-    come first; the rest share what is left by weight.
+    come first; the rest share what is left by weight.  Children that
+    ``weights`` leaves out get the share that their tokens would give them if
+    no weights were given; the given weights are scaled to the rest.
     """
+    keys = [F.col(c) for c in above] or [F.lit(0)]
     weight = F.pow(F.col("tokens").cast("double"), F.lit(EXPONENT))
     if weights:
-        given = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
-        weight = F.coalesce(F.element_at(given, F.col(name)), F.lit(0.0))
-    keys = [F.col(c) for c in above] or [F.lit(0)]
+        siblings = Window.partitionBy(*keys)
+        given = F.element_at(F.create_map(*[F.lit(x) for pair in weights.items() for x in pair]), F.col(name)).cast("double")
+        by_tokens = weight / F.sum(weight).over(siblings)
+        rest = F.sum(F.when(given.isNotNull(), by_tokens)).over(siblings)
+        named = F.sum(given).over(siblings)
+        weight = F.when(given.isNull(), by_tokens).when(named > 0, given / named * rest).otherwise(0.0)
     family = Window.partitionBy(*keys).orderBy(F.col("capacity") / F.col("weight"), F.col(name))
     before = family.rowsBetween(Window.unboundedPreceding, -1)
     onwards = family.rowsBetween(0, Window.unboundedFollowing)
@@ -86,7 +92,7 @@ def mix_sources(
 
     ``levels`` names the tree's levels from the root down, each with the
     expression of its group; ``weights`` may give the weights of a level's
-    groups (those it leaves out weigh next to nothing).  ``total_tokens``
+    groups (those it leaves out, null included, get their share by tokens).  ``total_tokens``
     defaults to the tokens there are; no document is taken more than
     ``epochs`` times.  ``copies`` says how often a document is taken, rows
     that are taken at all come once.  The document that crosses a leaf's

@@ -225,6 +225,19 @@ def test_source_mixing_meets_weights(spark, none):
     assert source_mixing.mix_sources(none, {"lang": none.lang}).count() == 0
 
 
+def test_source_mixing_gives_unnamed_groups_their_share(spark):
+    langs = ["en"] * 5 + ["de"] * 3 + [None, "it"]
+    docs = spark.createDataFrame([(i, "word " * 10, langs[i % 10], "a", 1, None, None, None) for i in range(3000)], DOCS)
+    mix = source_mixing.mix_sources(docs, {"lang": docs.lang}, {"lang": {"en": 0.5, "de": 0.5, "fr": 1.0}}).collect()
+    tokens = Counter()
+    for r in mix:
+        tokens[r.lang] += r.tokens * r.copies
+    by_tokens = {g: n**0.7 for g, n in Counter(langs).items()}
+    share = by_tokens[None] / sum(by_tokens.values())
+    want = {None: share, "it": share, "en": 0.5 - share, "de": 0.5 - share}
+    assert tokens.keys() == want.keys() and all(abs(tokens[g] - 30000 * w) <= 20 for g, w in want.items())
+
+
 def test_quality_on_held_out_rows(spark, none):
     rng = random.Random(2)
     good = lambda: " ".join(rng.choice(["river", "stone", "walks", "the", "of", "and", "light"]) + rng.choice(["", "", ",", "."]) for _ in range(60))
