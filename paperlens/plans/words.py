@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paperlens.functions.text import word_tokens
 from paperlens.operators.flatten import paragraphs
 from paperlens.operators.similarity import shingle_rows, similar_pairs
 from paperlens.plans.sql_fragments import PARAGRAPHS_CTE, words_sql
+from paperlens.session import materialise
 from paperlens.sources import tables
 
 
@@ -60,34 +61,49 @@ def near_duplicate_papers(spark: SparkSession, tables_dir: str, threshold: float
     return pairs.select(F.col("a").alias("paper_a"), F.col("b").alias("paper_b"), "similarity")
 
 
-def topic_clusters(spark: SparkSession, tables_dir: str, k: int = 8, vocab_size: int = 1 << 14, top_terms: int = 8, seed: int = 7) -> DataFrame:
+def topic_clusters(spark: SparkSession, tables_dir: str, k: int = 8, features: int = 1 << 18, top_terms: int = 8, seed: int = 7) -> DataFrame:
     """Group papers into ``k`` topics by k-means over TF-IDF of their body words.
 
-    Output: ``paper_id, topic`` and the topic's ``top_terms`` (heaviest words
-    of its centre).  Words of all rows of a paper are pooled.
+    Output: ``paper_id, topic`` and the topic's ``top_terms``, the words with
+    the greatest TF-IDF over its papers, each paper counting alike.  Words of
+    all rows of a paper are pooled.  Every word counts, hashed to one of
+    ``features`` places; papers without words have a null topic and no terms.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
-
-    words = paragraphs(tables.papers(spark, tables_dir), keep=("paper_id",)).select(
-        "paper_id", F.explode(word_tokens("text")).alias("w")
+    from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
+
+    papers = tables.papers(spark, tables_dir)
+    words = paragraphs(papers, keep=("paper_id",)).select("paper_id", F.explode(word_tokens("text")).alias("w"))
+    every = words.unionByName(papers.select("paper_id", F.lit(None).cast("string").alias("w")))
+    docs = materialise(every.groupBy("paper_id").agg(F.collect_list("w").alias("words")), "topic_clusters")
+    wordless = docs.filter(F.size("words") == 0).select(
+        "paper_id", F.lit(None).cast("int").alias("topic"), F.lit(None).cast("array<string>").alias("top_terms")
     )
-    docs = words.groupBy("paper_id").agg(F.collect_list("w").alias("words"))
+    docs = docs.filter(F.size("words") > 0)
+    n_docs = docs.count()
+    if not n_docs:
+        return wordless
     docs = StopWordsRemover(inputCol="words", outputCol="kept").transform(docs)
-    cv = CountVectorizer(inputCol="kept", outputCol="tf", vocabSize=vocab_size, minDF=2.0).fit(docs)
-    tf = cv.transform(docs)
+    tf = HashingTF(inputCol="kept", outputCol="tf", numFeatures=features).transform(docs)
     tfidf = IDF(inputCol="tf", outputCol="tfidf").fit(tf).transform(tf)
     normed = Normalizer(inputCol="tfidf", outputCol="features").transform(tfidf)
-    n_docs = normed.count()
     model = KMeans(k=max(1, min(k, n_docs)), seed=seed, featuresCol="features", predictionCol="topic").fit(normed)
-    vocab = cv.vocabulary
-    centre_terms = []
-    for topic, centre in enumerate(model.clusterCenters()):
-        order = centre.argsort()[::-1][:top_terms]
-        centre_terms.append((topic, [vocab[i] for i in order if centre[i] > 0]))
-    terms = spark.createDataFrame(centre_terms, "topic int, top_terms array<string>")
-    assigned = model.transform(normed).select("paper_id", F.col("topic").cast("int").alias("topic"))
-    return assigned.join(F.broadcast(terms), "topic").select("paper_id", "topic", "top_terms")
+    assigned = materialise(model.transform(normed).select("paper_id", F.col("topic").cast("int").alias("topic"), "kept"), "topic_clusters")
+    terms = _topic_terms(assigned, n_docs, top_terms)
+    named = assigned.select("paper_id", "topic").join(F.broadcast(terms), "topic", "left")
+    return named.select("paper_id", "topic", F.coalesce("top_terms", F.array().cast("array<string>")).alias("top_terms")).unionByName(wordless)
+
+
+def _topic_terms(assigned: DataFrame, n_docs: int, top_terms: int) -> DataFrame:
+    """The heaviest words of each topic, counted over the ``kept`` words of its papers."""
+    words = assigned.select("paper_id", "topic", (1 / F.size("kept")).alias("part"), F.explode("kept").alias("word"))
+    by_paper = words.groupBy("paper_id", "topic", "word").agg(F.sum("part").alias("part"))
+    by_topic = by_paper.groupBy("topic", "word").agg(F.sum("part").alias("part"), F.count(F.lit(1)).alias("papers"))
+    rarity = F.log((n_docs + 1) / (F.sum("papers").over(Window.partitionBy("word")) + 1))
+    heaviest = Window.partitionBy("topic").orderBy(F.desc("weight"), "word")
+    ranked = by_topic.withColumn("weight", F.col("part") * rarity).filter("weight > 0").withColumn("rank", F.row_number().over(heaviest))
+    best = ranked.filter(F.col("rank") <= top_terms).groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("rank", "word"))).alias("best"))
+    return best.select("topic", F.col("best.word").alias("top_terms"))
 
 
 # ---------------------------------------------------------------- entities

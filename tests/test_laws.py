@@ -64,12 +64,24 @@ def test_topic_clusters_cover_papers(spark, sf001):
     got = words.topic_clusters(spark, sf001, k=4).collect()
     with_words = {
         r["paper_id"]
-        for r in paragraphs(tables.papers(spark, sf001)).filter(F.col("text").isNotNull() & (F.col("text") != "")).collect()
+        for r in paragraphs(tables.papers(spark, sf001)).collect()
+        if re.search(r"[^\W_]", r["text"] or "")
     }
-    assert {r["paper_id"] for r in got} <= with_words
+    assert with_words and {r["paper_id"] for r in got if r["topic"] is not None} == with_words
+    assert {r["paper_id"] for r in got} == {r["paper_id"] for r in tables.papers(spark, sf001).select("paper_id").collect()}
     assert len({r["paper_id"] for r in got}) == len(got)
-    assert {r["topic"] for r in got} <= set(range(4))
-    assert all(r["top_terms"] for r in got)
+    assert {r["topic"] for r in got} <= {None, *range(4)}
+    assert all(r["top_terms"] if r["topic"] is not None else r["top_terms"] is None for r in got)
+
+
+def test_topic_clusters_use_words_of_one_paper(spark, scratch_dir):
+    # Made-up papers: each has a word of its own, the last two have no words.
+    texts = [["shared zebra zebra zebra"], ["shared violin violin violin"], ["shared copper copper copper"], ["--"], []]
+    rows = [(str(i), [(t,) for t in body]) for i, body in enumerate(texts)]
+    spark.createDataFrame(rows, "paper_id string, body_text array<struct<text: string>>").write.parquet(f"{scratch_dir}/papers.parquet")
+    got = {r["paper_id"]: (r["topic"], r["top_terms"]) for r in words.topic_clusters(spark, scratch_dir, k=3).collect()}
+    assert [got[str(i)][1] for i in range(5)] == [["zebra"], ["violin"], ["copper"], None, None]
+    assert {got[str(i)][0] for i in range(3)} == {0, 1, 2} and got["3"][0] is got["4"][0] is None
 
 
 def test_recognised_entities_match_gazetteer(spark, sf001):
