@@ -17,12 +17,12 @@ from paperlens.llm.byte_pairs import encode_texts, read_ranks
 from paperlens.llm.jaccard_groups import keep_one_of_each_group
 from paperlens.llm.quality import keep_good
 from paperlens.llm.repeated_passages import strip_repeats
-from paperlens.llm.source_mixing import corpus_levels, mix_sources, n_words
+from paperlens.llm.source_mixing import corpus_levels, mix_sources, total_for_all
 from paperlens.session import materialise_at, run_folder
 
-#: Share of the tokens that the mix keeps; what goes comes from groups above their target weight.
-MIX_SHARE = 0.9
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
+#: How often the mix takes a document at most.
+EPOCHS = 4
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,10 +41,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents of a mix near the language weights, with forms and sources evened out; none is repeated."""
-    total = docs.agg(F.sum(n_words(F.col("text")))).first()[0] or 0
-    mix = mix_sources(docs, corpus_levels(), {"lang": LANGUAGE_WEIGHTS}, int(total * MIX_SHARE), epochs=1)
-    return mix.select(docs.columns)
+    """All documents, those of smaller languages, forms and sources repeated up to ``EPOCHS`` times to meet the language weights.
+
+    Languages come first in the tree, so that their weights hold for the whole mix.
+    """
+    tree = corpus_levels()
+    levels = {name: tree[name] for name in ("lang", "domain", "source")}
+    weights = {"lang": LANGUAGE_WEIGHTS}
+    mix = mix_sources(docs, levels, weights, total_for_all(docs, levels, weights, EPOCHS), EPOCHS)
+    return mix.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ where they are read.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -80,6 +82,26 @@ def budgets(leaves: DataFrame, levels: list[str], total: float, weights: dict[st
     return parents
 
 
+def total_for_all(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict] | None = None, epochs: int = 4) -> int:
+    """The tokens of the smallest mix that has the shares by weight and room for every document.
+
+    Small groups are repeated to keep up with the large ones.  Groups of the
+    first level that ``epochs`` can't fill count with what they can give, so
+    that the others don't grow in their place.  Groups of weight 0 need no room.
+    """
+    names = [f"_level_{i}" for i in range(len(levels))]
+    named = {n: (weights or {})[k] for n, k in zip(names, levels) if k in (weights or {})}
+    leaves = docs.select(*[c.alias(n) for n, c in zip(names, levels.values())], n_words(F.col("text")).alias("tokens"))
+    leaves = materialise_at(leaves.groupBy(*names).agg(F.sum("tokens").alias("tokens")), run_folder(docs.sparkSession, "source_mixing"))
+    # With capacity for any budget, a total of 1 gives each leaf its share by weight.
+    shares = budgets(leaves, names, 1.0, named, epochs=1 << 40).filter("budget > 1e-11")
+    groups = shares.groupBy(names[0]).agg(
+        F.sum("tokens").alias("tokens"), F.sum("budget").alias("share"), F.max(F.col("tokens") / F.col("budget")).alias("room")
+    )
+    room = groups.agg(F.max("room")).first()[0] or 0.0
+    return math.ceil(groups.agg(F.sum(F.least(F.col("tokens") * epochs, F.col("share") * room))).first()[0] or 0)
+
+
 def mix_sources(
     docs: DataFrame,
     levels: dict[str, Column],

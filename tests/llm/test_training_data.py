@@ -238,6 +238,20 @@ def test_source_mixing_gives_unnamed_groups_their_share(spark):
     assert tokens.keys() == want.keys() and all(abs(tokens[g] - 30000 * w) <= 20 for g, w in want.items())
 
 
+def test_pipeline_mix_meets_weights_and_keeps_all_documents(spark):
+    langs = ["en"] * 12 + ["de"] * 3 + ["fr"] * 3 + ["es"] * 2
+    docs = spark.createDataFrame([(i, "word " * (10 if i % 3 else 300), langs[i % 20], f"s{i % 7 // 3}", 1, None, None, None) for i in range(6000)], DOCS)
+    mix = corpus_pipeline.mix_to_weights(spark, docs, "")
+    got = mix.collect()
+    tokens = Counter()
+    for r in got:
+        tokens[r.lang] += len(r.text.split())
+    assert mix.columns == docs.columns
+    assert all(abs(tokens[g] / tokens.total() - w) < 0.01 for g, w in corpus_pipeline.LANGUAGE_WEIGHTS.items())
+    copies = Counter(r.doc_id for r in got)
+    assert len(copies) == 6000 and max(copies.values()) <= 4
+
+
 def test_quality_on_held_out_rows(spark, none):
     rng = random.Random(2)
     good = lambda: " ".join(rng.choice(["river", "stone", "walks", "the", "of", "and", "light"]) + rng.choice(["", "", ",", "."]) for _ in range(60))
