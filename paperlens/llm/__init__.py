@@ -13,6 +13,9 @@ that applies it to the corpus tables:
 * ``quality``: quality scores from random Fourier features
 * ``page_text``: main text of web pages by boosted trees over DOM nodes
 * ``jaccard_groups``: exact Jaccard similarity groups by PartEnum signatures
+* ``periodic_runs``: words repeated over and over, found by seed and extend
+* ``importance_resampling``: drawing documents towards a target's n-grams
+* ``nearest_vectors``: nearest vectors from a forest of random-projection trees
 
 ``hashing`` holds the vectorised text hashing that several of them share.
 """
