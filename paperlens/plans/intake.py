@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from paperlens.functions.dates import folder_date, utc_date
 from paperlens.plans.common import land
-from paperlens.plans.mentions import tagged_paragraphs
 from paperlens.session import run_folder
 from paperlens.sources import tables
 from paperlens.sources.files import sink_table
@@ -26,7 +25,6 @@ from paperlens.sources.intake import (
     write_bronze_documents,
 )
 from paperlens.sources.tables import DOCUMENT_FIELDS
-from paperlens.operators.tagging import ENTRY_COLUMNS
 
 CORPUS_COLUMNS = ("paper_id", "source_file", *DOCUMENT_FIELDS)
 
@@ -133,64 +131,6 @@ def paper_corpus_upsert(spark: SparkSession, tables_dir: str, out: str | None =
     return land(spark, merged, "silver/corpus", f"{folder}/corpus")
 
 
-# ------------------------------------------------------- incremental tagging
-
-MENTION_KEY_COLUMNS = ("paper_id", "paragraph_index", *ENTRY_COLUMNS)
-
-
-def row_fingerprints(corpus: DataFrame) -> DataFrame:
-    """paper_id with a 64-bit fingerprint of its paragraph texts, nulls included."""
-    return corpus.select("paper_id", F.xxhash64(F.to_json(F.col("body_text.text"))).alias("fingerprint"))
-
-
-def tag_corpus(corpus: DataFrame, lexicon: DataFrame) -> DataFrame:
-    return tagged_paragraphs(corpus, lexicon, keep=("paper_id",)).select(*MENTION_KEY_COLUMNS)
-
-
-def refresh_mentions(
-    previous_fingerprints: DataFrame,
-    previous_mentions: DataFrame,
-    corpus: DataFrame,
-    lexicon: DataFrame,
-) -> tuple[DataFrame, DataFrame]:
-    """Bring a mention table up to date with a new corpus, re-tagging only
-    papers whose paragraph texts changed (or that are new).
-
-    Returns the new fingerprints and the new mention table.  Mentions of
-    unchanged papers are carried over; those of changed or removed papers are
-    replaced.  With no change in the corpus, nothing is re-tagged.
-    """
-    fingerprints = row_fingerprints(corpus)
-    unchanged = fingerprints.join(previous_fingerprints, ["paper_id", "fingerprint"], "left_semi")
-    changed = corpus.join(unchanged.select("paper_id"), "paper_id", "left_anti")
-    kept = previous_mentions.join(unchanged.select("paper_id"), "paper_id", "left_semi")
-    fresh = tag_corpus(changed, lexicon)
-    return fingerprints, kept.unionByName(fresh)
-
-
-def incremental_mention_refresh(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """The all-vocabulary mention table kept current as landed papers are merged.
-
-    The corpus is first tagged as it stands; the landed documents are then
-    merged in, and only the papers whose text changed are tagged again.
-    """
-    folder = out or run_folder(spark, "silver/mentions_incremental")
-    lexicon = tables.lexicon(spark, tables_dir)
-    base = current_corpus(tables.papers(spark, tables_dir))
-    base_fp = sink_and_read(row_fingerprints(base), f"{folder}/v0/fingerprints")
-    base_mentions = sink_and_read(tag_corpus(base, lexicon), f"{folder}/v0/mentions")
-    landed = ingest_paper_files(tables.paper_files(spark, tables_dir), f"{folder}/intake")
-    merged = upsert_corpus(base, landed)
-    fp, mentions = refresh_mentions(base_fp, base_mentions, merged, lexicon)
-    sink_and_read(fp, f"{folder}/v1/fingerprints")
-    return sink_and_read(mentions, f"{folder}/v1/mentions")
-
-
-def sink_and_read(df: DataFrame, path: str) -> DataFrame:
-    sink_table(df, path)
-    return df.sparkSession.read.parquet(path)
-
-
 # ------------------------------------------------------------ reference SQL
 # DuckDB statements of what the jobs above return, used by the tests.
 

@@ -3,15 +3,18 @@
 CSV written by this library round-trips every string value: quotes are
 escaped by doubling, values keep edge spaces, line breaks stay inside quoted
 values, and null is written as the marker ``\\N`` so the empty string stays
-distinct from null.  Reading such files needs ``multiLine``; each file is then
+distinct from null.  A value that itself starts with a backslash gets a second
+one, which reading takes off again.  Reading such files needs ``multiLine``; each file is then
 read by one task, so writers spread rows over several part files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_MARKER = "\\N"
@@ -42,36 +45,46 @@ CSV_READ_OPTIONS = {
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+def _map_strings(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: change(F.col(f"`{c}`")) for c in texts}) if texts else df
+
+
+def _escape(df: DataFrame) -> DataFrame:
+    """Double a leading backslash, so that no value looks like the null marker."""
+    return _map_strings(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+
+
+def _unescape(df: DataFrame) -> DataFrame:
+    return _map_strings(df, lambda c: F.when(c.startswith("\\\\"), F.substring(c, 2, 1 << 30)).otherwise(c))
+
+
 def repartition_output(df: DataFrame, n: int | None) -> DataFrame:
     """Spread rows round-robin over ``n`` partitions (one part file each)."""
     return df if n is None else df.repartition(n)
 
 
 def scan_csv_strings(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV parts with a header; every column is a string unless ``schema`` says otherwise."""
+    """Read CSV parts written by :func:`sink_csv`; every column is a string unless ``schema`` says otherwise."""
     reader = spark.read.options(**CSV_READ_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    return _unescape(reader.csv(path))
 
 
 def scan_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
-    """Read CSV with column types inferred from the values.
+    """Read CSV parts written by :func:`sink_csv` with column types inferred from the values.
 
     Inference costs one extra pass over the data (or a sample of it when
     ``sampling_ratio`` < 1).
     """
-    return (
-        spark.read.options(**CSV_READ_OPTIONS)
-        .option("inferSchema", "true")
-        .option("samplingRatio", str(sampling_ratio))
-        .csv(path)
-    )
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true")
+    return _unescape(reader.option("samplingRatio", str(sampling_ratio)).csv(path))
 
 
 def sink_csv(df: DataFrame, path: str, n: int | None = None) -> str:
     """Replace ``path`` with CSV parts, each with a header row."""
-    repartition_output(df, n).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    repartition_output(_escape(df), n).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
     return path
 
 
@@ -89,7 +102,7 @@ def sink_snapshot(df: DataFrame, prefix: str, at: datetime, fmt: str = "csv") ->
     path = snapshot_path(prefix, at)
     writer_df = df.coalesce(1)
     if fmt == "csv":
-        writer_df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+        _escape(writer_df).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
     else:
         writer_df.write.mode("overwrite").format(fmt).save(path)
     return path

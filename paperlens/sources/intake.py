@@ -12,13 +12,16 @@ objects.  Otherwise it is quarantined with the first failing reason:
 ``empty``, ``not_json``, ``not_object``, ``no_paper_id``, ``bad_body_text``.
 
 Validation parses each document once into a VARIANT (``try_parse_json``),
-so it stays in the JVM.  A valid document is kept whole in the bronze record:
+so it stays in the JVM.  An object may repeat a name; its last value counts.  A valid document is kept whole in the bronze record:
 one JSON line holding the intake fields under ``_intake`` followed by every
 top-level field of the document, known or not.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,12 +82,25 @@ def split_documents(state: DataFrame) -> DataFrame:
 
 
 END_MARK = "end of landed document"
+REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
 
 
 def _object_start(doc: Column) -> Column:
     return doc.rlike(r"^[ \t\n\r]*\{")
 
 
+@contextmanager
+def _repeated_names_allowed(spark: SparkSession) -> Iterator[None]:
+    """JSON parsers built inside take objects that repeat a name (the last value
+    counts); the session's own setting is put back afterwards."""
+    before = spark.conf.get(REPEATED_NAMES, "false")
+    spark.conf.set(REPEATED_NAMES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(REPEATED_NAMES, before)
+
+
 def classify(documents: DataFrame) -> DataFrame:
     """Add ``parsed`` (VARIANT) and ``reason`` (null when the document is valid)."""
     # The parser stops after the first value, so whatever follows it would be
@@ -93,7 +109,8 @@ def classify(documents: DataFrame) -> DataFrame:
     listed = F.try_parse_json(F.concat(F.lit("["), F.col("document"), F.lit(f',"{END_MARK}"]')))
     alone = (F.try_variant_get(listed, "$[1]", "string") == END_MARK) & F.try_variant_get(listed, "$[2]", "variant").isNull()
     parsed = F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
-    with_v = documents.withColumn("parsed", parsed)
+    with _repeated_names_allowed(documents.sparkSession):
+        with_v = documents.withColumn("parsed", parsed)
     v = F.col("parsed")
     pid = F.try_variant_get(v, "$.paper_id", "variant")
     body = F.try_variant_get(v, "$.body_text", "variant")

@@ -22,6 +22,7 @@ def test_csv_round_trip_keeps_every_value(spark, scratch_dir):
         ("b", None, "x,y", "\\"),
         ("c", "\r\nCR", "", None),
         ("d", "Ünïcode – dash", '"', '""'),
+        ("e", "\\N", "\\\\N", "\\n"),
     ]
     df = spark.createDataFrame(rows, "k string, v1 string, v2 string, v3 string")
     path = f"{scratch_dir}/csv"

@@ -160,17 +160,6 @@ def test_corpus_upsert_rules_and_idempotence(spark, sf001, scratch_dir):
     )
 
 
-def test_incremental_refresh_equals_full_tagging(spark, sf001, scratch_dir):
-    got = intake.incremental_mention_refresh(spark, sf001, out=scratch_dir)
-    landed = spark.read.json(f"{scratch_dir}/intake/documents")
-    assert landed.count() > 0
-    corpus = intake.upsert_corpus(intake.current_corpus(tables.papers(spark, sf001)), intake.ingest_paper_files(
-        tables.paper_files(spark, sf001), f"{scratch_dir}/check"))
-    full = tagged_paragraphs(corpus, tables.lexicon(spark, sf001), keep=("paper_id",))
-    cols = ["paper_id", "paragraph_index", "entry_id"]
-    assert Counter(tuple(r) for r in got.select(*cols).collect()) == Counter(tuple(r) for r in full.select(*cols).collect())
-
-
 def test_late_file_report_counts_days(spark):
     # Made-up landings: on time, two days late (recorded twice), and late by a few minutes past midnight.
     rows = [
@@ -191,21 +180,6 @@ def test_bronze_documents_in_n_parts(spark, sf001, scratch_dir, n):
     assert len(parts) <= n
 
 
-def test_refresh_with_unchanged_corpus_retags_nothing(spark, sf001):
-    corpus = intake.current_corpus(tables.papers(spark, sf001))
-    lexicon = tables.lexicon(spark, sf001)
-    fingerprints = intake.row_fingerprints(corpus)
-    mentions_before = intake.tag_corpus(corpus, lexicon)
-    # An empty vocabulary would tag nothing: if anything were re-tagged,
-    # its mentions would vanish from the result.
-    empty_lexicon = lexicon.filter(F.lit(False))
-    _, after = intake.refresh_mentions(fingerprints, mentions_before, corpus, empty_lexicon)
-    cols = ["paper_id", "paragraph_index", "entry_id"]
-    assert Counter(tuple(r) for r in after.select(*cols).collect()) == Counter(
-        tuple(r) for r in mentions_before.select(*cols).collect()
-    )
-
-
 def test_catalogue_merge_is_idempotent(spark, odd):
     from paperlens.plans import catalogue
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from paperlens.functions.dates import publish_precision
 from paperlens.functions.text import word_tokens
 from paperlens.operators.graph import connected_components
-from paperlens.plans.intake import row_fingerprints
+from paperlens.plans.intake import ingest_paper_files
+from paperlens.plans.refresh import row_fingerprints
 from paperlens.sources.intake import classify
 from paperlens.streaming.intake_stream import IntakeBatchWriter, current_documents, streaming_paper_ingest
 
@@ -22,6 +23,13 @@ def test_only_one_document_and_nothing_else_is_json(spark, tail):
     assert classify(rows).first()["reason"] == (None if tail == "\n" else "not_json")
 
 
+def test_a_repeated_name_is_json_and_its_last_value_counts(spark, scratch_dir):
+    content = '{"paper_id": "a", "x": 1, "x": {"y": 2, "y": 3}, "paper_id": "b"}'
+    files = spark.createDataFrame([("landing/2020-04-03/a.json", dt.datetime(2020, 4, 3), content)], "file_path string, landed_at timestamp, content string")
+    assert [r.paper_id for r in ingest_paper_files(files, scratch_dir).collect()] == ["b"]
+    assert '"x":{"y":3}' in spark.read.text(f"{scratch_dir}/documents").first()[0]
+
+
 def test_components_equal_union_find(spark):
     graphs = [[(1, 4), (4, 3), (3, 5), (5, 2)], [(0, 5), (1, 5), (1, 6), (2, 6)]]
     rng = random.Random(1)
