@@ -40,14 +40,14 @@ VERSIONED_COLUMNS = tuple(c for c in CATALOGUE_COLUMNS if c not in ("cord_uid",
 PUBLICATION_COLUMNS = ("cord_uid", "title", "abstract", "publish_time", "authors")
 
 
-def _release_rank(release: F.Column) -> F.Column:
+def release_order(release: F.Column) -> F.Column:
     """Sort key putting later releases first (unparseable releases last)."""
     return F.coalesce(-F.unix_date(F.try_to_date(release, "yyyy-MM-dd")), F.lit(1 << 30))
 
 
 def current_records(catalogue: DataFrame) -> DataFrame:
     """One row per cord_uid from its latest release (ties: first in column order)."""
-    return first_per_key(catalogue.select(*CATALOGUE_COLUMNS), ["cord_uid"], [_release_rank(F.col("release"))])
+    return first_per_key(catalogue.select(*CATALOGUE_COLUMNS), ["cord_uid"], [release_order(F.col("release"))])
 
 
 def merge_releases(current: DataFrame, incoming: DataFrame) -> DataFrame:
