@@ -3,8 +3,9 @@
 The shingle hashes of a text are dealt to a fixed number of bins once, by
 their leading bits, and the least hash of each bin is kept.  Bins that stay
 empty copy the bin that a fixed random probe sequence finds first (optimal
-densification, Shrivastava 2017), so that fingerprints of short texts compare
-without bias.  Of each bin only four low-order bits are stored, one
+densification, Shrivastava 2017); after some misses, the full bin with the least
+hash for the two.  Every full bin has the same chance, so fingerprints of short
+texts compare without bias.  Of each bin only four low-order bits are stored, one
 hexadecimal digit; chance agreement of those bits is corrected when two
 fingerprints are compared (b-bit minwise hashing, Li and Koenig 2010).
 """
@@ -25,7 +26,8 @@ from paperlens.llm.hashing import mix, shingle_sets
 
 BINS = 512
 _BIN_BITS = 9
-ATTEMPTS = 64
+#: Probes for each empty bin before it takes the full bin with the least hash for the two.
+ATTEMPTS = 16
 _DIGITS = np.frombuffer(b"0123456789abcdef", dtype=np.uint8)
 
 
@@ -35,6 +37,12 @@ def _probe(attempt: int) -> np.ndarray:
     return (mix(np.arange(BINS, dtype=np.uint64) * np.uint64(1 << 20) + np.uint64(attempt)) % np.uint64(BINS)).astype(np.int64)
 
 
+@lru_cache(maxsize=None)
+def _pairs() -> np.ndarray:
+    """A hash for each empty bin (row) and full bin (column)."""
+    return mix(np.arange(BINS * BINS, dtype=np.uint64) + np.uint64(1 << 40)).reshape(BINS, BINS)
+
+
 def fingerprint(elements: np.ndarray) -> str:
     """The fingerprint of a sorted set of 64-bit hashes; an empty set has an empty one."""
     if not len(elements):
@@ -53,9 +61,9 @@ def fingerprint(elements: np.ndarray) -> str:
         value[empty[found]] = value[source[found]]
         empty = empty[~found]
         attempt += 1
-    if len(empty):  # very few shingles: the next full bin, as probing would take long
+    if len(empty):  # few shingles, where probing would take long
         filled = at[first]
-        value[empty] = value[filled[np.searchsorted(filled, empty) % len(filled)]]
+        value[empty] = value[filled[_pairs()[empty[:, None], filled].argmin(axis=1)]]
     # Mixed with the bin, so that a value copied to many bins does not agree by chance in all of them.
     value = mix(value + np.arange(BINS, dtype=np.uint64))
     return _DIGITS[(value & np.uint64(15)).astype(np.int64)].tobytes().decode("ascii")

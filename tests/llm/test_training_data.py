@@ -295,3 +295,16 @@ def test_archive_conversion(spark, scratch_dir):
         assert bytes(got["2"].payload) == bodies[2].split(b"\r\n\r\n", 1)[1] and got["0"].refers_to == got["3"].record_id
         assert got["3"].payload_digest == web_archives.digest(b"same") and got["3"].captured == "2001-01-01T00:00:03Z"
         assert hashlib.sha1(b"same").digest() and got["0"].uri.endswith("a b/0")
+
+
+@pytest.mark.parametrize("size", [2, 4, 12])
+def test_fingerprints_of_short_texts_compare_without_bias(size):
+    rng = np.random.default_rng(size)
+    errors = []
+    for _ in range(300):
+        a = rng.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2)
+        b = np.concatenate([a[: size // 2], rng.integers(0, 1 << 63, size - size // 2, dtype=np.uint64) * np.uint64(2)])
+        x, y = (np.frombuffer(fingerprints.fingerprint(np.sort(v)).encode(), np.uint8) for v in (a, b))
+        shared = size // 2
+        errors.append(((x == y).mean() - 1 / 16) / (1 - 1 / 16) - shared / (2 * size - shared))
+    assert abs(np.mean(errors)) < 0.02 and np.std(errors) < 0.06
