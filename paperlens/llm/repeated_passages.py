@@ -323,8 +323,12 @@ def strip_repeats(docs: DataFrame, size: int = 400, words: int | None = None) ->
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What is left of each document once all repeated passages of 400 bytes or more are gone."""
+    """What is left of each document once all repeated passages of 400 bytes or more are gone.
+
+    ``text`` is the kept text; a character that a cut splits shows as a replacement mark.
+    """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     return without_repeats(docs).select(
-        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
