@@ -18,12 +18,14 @@ from __future__ import annotations
 import base64
 import os
 import struct
+import uuid
 from collections.abc import Iterator
 from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,6 +136,17 @@ class Encoder:
         return b"".join(out)
 
 
+_last_encoder: tuple[str, Encoder] | None = None
+
+
+def _encoder(key: str, ranks: Broadcast, pattern: str) -> Encoder:
+    """The encoder of this worker process, kept for its next tasks along with the pieces it has seen."""
+    global _last_encoder
+    if _last_encoder is None or _last_encoder[0] != key:
+        _last_encoder = key, Encoder(ranks.value, pattern)
+    return _last_encoder[1]
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Replace the column ``text`` by ``n_tokens`` and ``token_ids``; other columns stay.
 
@@ -143,9 +156,10 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
     """
     kept = [c for c in docs.columns if c not in ("text", "n_tokens", "token_ids")]
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    key = uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value, pattern)
+        encoder = _encoder(key, shared, pattern)
         for whole in batches:
             for a in range(0, whole.num_rows, 1000):
                 batch = whole.slice(a, 1000)
@@ -167,17 +181,21 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int], output: str = "de
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = {rank: piece for piece, rank in shared.value.items()}.__getitem__
+        pieces = [b""] * (max(shared.value.values(), default=-1) + 1)
+        for piece, rank in shared.value.items():
+            pieces[rank] = piece
+        pieces = pa.array(pieces, pa.large_binary())
         for whole in batches:
             for a in range(0, whole.num_rows, 1000):
                 batch = whole.slice(a, 1000)
-                texts = [
-                    b"".join(map(token, np.frombuffer(x or b"", "<u4").tolist()))
-                    for x in batch.column(batch.num_columns - 1).to_pylist()
-                ]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(i) for i in range(len(kept))] + [pa.array(texts, pa.binary())], names=[*kept, output]
-                )
+                packed = [x or b"" for x in batch.column(batch.num_columns - 1).to_pylist()]
+                # The tokens' bytes lie one behind the other; a text ends where its last token does.
+                _, ends, data = pieces.take(pa.array(np.frombuffer(b"".join(packed), "<u4"))).buffers()
+                last = np.cumsum([0, *(len(x) // 4 for x in packed)])
+                edges = np.frombuffer(ends, np.int64)[last].tolist() if last[-1] else [0] * len(last)
+                data = memoryview(data or b"")
+                texts = pa.array([bytes(data[i:j]) for i, j in zip(edges, edges[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(i) for i in range(len(kept))] + [texts], names=[*kept, output])
 
     plain = encoded.select(*kept, "token_ids")
     return plain.mapInArrow(run, plain.drop("token_ids").schema.add(output, "binary"))
