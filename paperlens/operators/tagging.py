@@ -38,6 +38,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -116,36 +117,34 @@ def _tag_small(texts: DataFrame, small: DataFrame, rows: list[Row], keep: list[s
     raise ValueError(f"unknown tagging strategy {strategy!r}")
 
 
-def _tag_chunked(texts: DataFrame, entries: DataFrame, keep: list[str], strategy: str) -> DataFrame:
-    """Tag with a vocabulary too large to broadcast whole.
+def bounded_chunks(entries: DataFrame, text_col: str = _NEEDLE) -> list[DataFrame]:
+    """``entries`` cut into parts that each satisfy the broadcast bound.
 
-    Entries are spread over chunks by a hash of their id.  Chunk sizes are
-    counted (a small aggregate) and the chunk count doubled until every chunk
-    fits the broadcast bound; each chunk is then broadcast on its own.
+    Entries are spread by a hash of their id.  Chunk sizes are counted (a small
+    aggregate) and the number of chunks doubled until every one fits, or holds
+    a single entry that is larger than the bound by itself.
     """
-    stats = entries.agg(F.count(F.lit(1)).alias("n"), F.sum(F.length(_NEEDLE)).alias("b")).first()
-    n_chunks = max(2, math.ceil(max(stats["n"] / MAX_BROADCAST_ENTRIES, (stats["b"] or 0) / MAX_BROADCAST_BYTES)) * 2)
+    size = [F.count(F.lit(1)).alias("n"), F.sum(F.octet_length(text_col)).alias("b")]
+    fits = lambda r: r["n"] <= 1 or (r["n"] <= MAX_BROADCAST_ENTRIES and (r["b"] or 0) <= MAX_BROADCAST_BYTES)
+    whole = entries.agg(*size).first()
+    if fits(whole):
+        return [entries]
+    n_chunks = math.ceil(max(whole["n"] / MAX_BROADCAST_ENTRIES, whole["b"] / MAX_BROADCAST_BYTES)) * 2
     while True:
         keyed = entries.withColumn("_chunk", F.pmod(F.xxhash64("entry_id"), F.lit(n_chunks)))
-        sizes = keyed.groupBy("_chunk").agg(
-            F.count(F.lit(1)).alias("n"), F.sum(F.length(_NEEDLE)).alias("b")
-        ).collect()
-        if all(r["n"] <= MAX_BROADCAST_ENTRIES and (r["b"] or 0) <= MAX_BROADCAST_BYTES for r in sizes):
-            break
+        sizes = keyed.groupBy("_chunk").agg(*size).collect()
+        if all(map(fits, sizes)):
+            return [keyed.filter(F.col("_chunk") == r["_chunk"]).drop("_chunk") for r in sizes]
         n_chunks *= 2
-    parts = []
-    for r in sizes:
-        chunk = keyed.filter(F.col("_chunk") == r["_chunk"]).drop("_chunk")
-        chunk_rows = chunk.collect() if strategy == "automaton" else None
-        if strategy == "join":
-            joined = texts.join(F.broadcast(chunk), F.col(_LOWER_TEXT).contains(F.col(_NEEDLE)), "inner")
-            parts.append(joined.select(*[F.col(c) for c in keep], *[F.col(c) for c in ENTRY_COLUMNS]))
-        else:
-            parts.append(_tag_automaton(texts, chunk, chunk_rows, keep))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+
+def _tag_chunked(texts: DataFrame, entries: DataFrame, keep: list[str], strategy: str) -> DataFrame:
+    """Tag with a vocabulary too large to broadcast whole: once for each part of it."""
+    parts = [
+        _tag_small(texts, chunk, chunk.collect() if strategy == "automaton" else [], keep, strategy)
+        for chunk in bounded_chunks(entries)
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _tag_automaton(texts: DataFrame, small: DataFrame, rows: list[Row], keep: list[str]) -> DataFrame:

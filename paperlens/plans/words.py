@@ -9,6 +9,7 @@ uses Spark ML and only entity recognition runs Python, per Arrow batch.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from paperlens.functions.text import word_tokens
 from paperlens.operators.flatten import paragraphs
 from paperlens.operators.similarity import shingle_rows, similar_pairs
+from paperlens.operators.tagging import bounded_chunks, usable_entries
 from paperlens.plans.sql_fragments import PARAGRAPHS_CTE, words_sql
 from paperlens.session import materialise
 from paperlens.sources import tables
@@ -160,20 +162,14 @@ def recognised_disease_entities(spark: SparkSession, tables_dir: str, recogniser
     """Distinct disease names a recogniser finds in paper paragraphs.
 
     Without a recogniser, a gazetteer over the disease vocabulary's terms is
-    used (the vocabulary is small and read once to the Spark driver).
+    used; a vocabulary too large for one gazetteer is searched part by part.
     """
-    if recogniser_factory is None:
-        from paperlens.operators.tagging import MAX_BROADCAST_ENTRIES, collect_small, usable_entries
-
-        rows = collect_small(
-            usable_entries(tables.lexicon(spark, tables_dir, "disease")).select("term"), MAX_BROADCAST_ENTRIES, 16 << 20, "term"
-        )
-        if rows is None:
-            raise ValueError("disease vocabulary too large for a gazetteer; pass a recogniser")
-        terms = [r["term"] for r in rows]
-        recogniser_factory = gazetteer_factory(terms)
     paras = paragraphs(tables.papers(spark, tables_dir), keep=())
-    return distinct_entities(paras, recogniser_factory)
+    if recogniser_factory is not None:
+        return distinct_entities(paras, recogniser_factory)
+    terms = usable_entries(tables.lexicon(spark, tables_dir, "disease")).select("entry_id", "term")
+    gazetteers = [gazetteer_factory([r["term"] for r in part.collect()]) for part in bounded_chunks(terms, "term")]
+    return reduce(DataFrame.unionByName, [distinct_entities(paras, g) for g in gazetteers]).distinct()
 
 
 # ------------------------------------------------------------ reference SQL
