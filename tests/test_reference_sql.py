@@ -9,9 +9,9 @@ import os
 import pytest
 from compare import bag, diff, duck, spark_rows, sql_rows
 
-from paperlens.plans import catalogue, intake, links, master_records, mentions, papers, references, search, words
+from paperlens.plans import catalogue, graphs, intake, links, master_records, mentions, papers, references, search, words
 
-MODULES = (catalogue, papers, links, master_records, mentions, references, search, words, intake)
+MODULES = (catalogue, papers, graphs, links, master_records, mentions, references, search, words, intake)
 CASES = [(m, name) for m in MODULES for name in sorted(m.REFERENCE_SQL)]
 
 
