@@ -24,13 +24,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*+)>|<[!?][^>]*>""", re.S)
+#: Comments, tags and declarations.  In a tag, quotes count only where a value starts.
+_TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*)|[^>])*+)>|<[!?][^>]*>""", re.S
+)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SPACE = re.compile(r"\s+")
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is never shown as running text.
 _UNSEEN = frozenset("script style title textarea template iframe noscript svg head select button".split())
+#: Those whose content is raw text, so that they end with the page if they are never closed.
+_RAW = frozenset("script style title textarea iframe".split())
+#: Those that hold no element of their own kind; another start tag shows that the first was never closed.
+_UNNESTED = frozenset("noscript select button".split())
 _BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -64,6 +71,7 @@ class Page:
         self.pieces: list[tuple[int, int, str]] = []  # element, block, text
         stack, block, at = [0], 0, 0
         open_tags = {"html": 1}
+        next_end: dict[str, re.Match | None] = {}
         tokens = _TOKEN.finditer(source)
 
         def close(index: int) -> None:
@@ -99,11 +107,18 @@ class Page:
             if tag == "br":
                 self.pieces.append((stack[-1], block, " "))
             if tag in _UNSEEN:
-                end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(source, at)
+                if tag == "svg" and token[3].endswith("/"):
+                    continue
+                if tag not in next_end or (next_end[tag] and next_end[tag].start() < at):
+                    next_end[tag] = re.compile(rf"</{tag}\b[^>]*>", re.I).search(source, at)
+                end = next_end[tag]
+                if end and tag in _UNNESTED and re.compile(rf"<{tag}\b", re.I).search(source, at, end.start()):
+                    end = None
                 # A head that is never closed ends where the body starts.
                 if end is None and tag == "head":
                     end = re.compile(r"(?=<body\b)", re.I).search(source, at)
-                at = end.end() if end else at if tag == "head" else len(source)
+                # Of other elements that are never closed, only the tag is dropped.
+                at = end.end() if end else len(source) if tag in _RAW else at
                 continue
             if tag in _VOID or tag == "html":
                 continue
