@@ -12,9 +12,11 @@ Modules:
 * ``catalogue`` -- bronze catalogue, current and historical views, profiles
 * ``papers``    -- paragraphs, authors, affiliations, sketches
 * ``links``     -- catalogue records joined with their parsed papers
+* ``identities`` -- the persons behind author listings
 * ``graphs``    -- co-authorship components and citation PageRank
 * ``words``     -- n-grams, inverted index, near duplicates, topics, entities
 * ``intake``    -- landed files: bronze documents, quarantine, corpus upserts
+* ``backfill``  -- rankings as past runs would have produced them
 * ``pipeline``  -- the daily bronze, silver and gold refresh
 
 Each module keeps, beside its jobs, DuckDB SQL stating what the jobs return;

@@ -61,9 +61,10 @@ def entities(records, probability=0.9):
     return {i: root(i) for i in records}, counts
 
 
-@pytest.mark.parametrize("seed,probability", [(1, 0.9), (2, 0.5), (3, 0.7), (4, 0.3)])
+@pytest.mark.parametrize("seed,probability", [(1, 0.5), (7, 0.2), (2, 0.5)])
 def test_linkage_equals_comparing_all_pairs(spark, seed, probability):
-    """Made-up records with few values, few owners and many gaps, so that every kind of pattern occurs."""
+    """Made-up records with few values, few owners and many gaps, so that every kind of pattern
+    occurs; with the first two seeds, equal values of one field speak against a match."""
     rng = random.Random(seed)
     records = {}
     for i in range(160):
