@@ -72,11 +72,13 @@ def fingerprint(elements: np.ndarray) -> str:
 def with_fingerprints(df: DataFrame, columns: dict[str, str], size: int = 5) -> DataFrame:
     """Replace text columns by their fingerprints; ``columns`` maps text columns to new names.
 
-    The other columns stay as they are.  Null, empty and blank texts have an
+    The other columns stay as they are, but one that already has a new name is
+    replaced.  Null, empty and blank texts have an
     empty fingerprint; texts of fewer words than a shingle count as one
     shingle.  Equal texts have equal fingerprints, whatever their row or run.
     """
-    kept = [c for c in df.columns if c not in columns]
+    replaced = {c.lower() for c in (*columns, *columns.values())}
+    kept = [c for c in df.columns if c.lower() not in replaced]
     schema = T.StructType([df.schema[c] for c in kept] + [T.StructField(n, T.StringType()) for n in columns.values()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

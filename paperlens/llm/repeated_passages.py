@@ -260,7 +260,8 @@ def without_repeats(docs: DataFrame, size: int = 400) -> DataFrame:
     (the removed byte ranges).  Strings never cross texts and are judged on the
     input.  A null text counts as empty; texts shorter than ``size`` stay as
     they are.  Rows that repeat a text repeat its strings, so all their long
-    passages go.  Other columns and the number of rows stay the same.
+    passages go.  Other columns and the number of rows stay the same; input
+    columns named like the new ones are replaced.
     """
     return _cut_spans(docs, size, as_text=False)
 
@@ -269,8 +270,8 @@ def _cut_spans(docs: DataFrame, size: int, as_text: bool, by_words: bool = False
     """:func:`without_repeats`, with ``kept`` as a string if ``as_text``; then the rest of a cut character is dropped."""
     keyed = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("_text_id", F.xxhash64("text"))
     named = keyed.select(F.col("_text_id").alias("text_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), "text")
-    spans = repeated_spans(named, size, by_words).groupBy("text_id").agg(F.collect_list(F.struct("low", "high")).alias("_spans"))
-    kept = [c for c in docs.columns if c not in ("text", "kept", "n_bytes", "n_removed", "spans")]
+    spans = repeated_spans(named, size, by_words).groupBy(F.col("text_id").alias("_spans_of")).agg(F.collect_list(F.struct("low", "high")).alias("_spans"))
+    kept = [c for c in docs.columns if c.lower() not in ("text", "kept", "n_bytes", "n_removed", "spans")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span_type = pa.list_(pa.struct([("low", pa.int64()), ("high", pa.int64())]))
@@ -301,7 +302,7 @@ def _cut_spans(docs: DataFrame, size: int, as_text: bool, by_words: bool = False
                     names=[*kept, "kept", "n_bytes", "n_removed", "spans"],
                 )
 
-    joined = keyed.join(spans, F.col("_text_id") == F.col("text_id"), "left").select(*kept, "text", "_spans")
+    joined = keyed.join(spans, F.col("_text_id") == F.col("_spans_of"), "left").select(*kept, "text", "_spans")
     schema = joined.select(*kept).schema.add("kept", "string" if as_text else "binary").add("n_bytes", "long").add("n_removed", "long")
     return joined.mapInArrow(run, schema.add("spans", T.ArrayType(T.StructType().add("low", "long").add("high", "long"))))
 
@@ -314,12 +315,13 @@ def strip_repeats(docs: DataFrame, size: int = 400, words: int | None = None) ->
     long words count from about ``8 * words`` bytes on.
     Of a character that a cut falls into, what is left is dropped.  Documents
     that hold nothing else stay, with an empty text; null texts stay null.
+    All other columns stay as they are, whatever their names.
     """
-    marked = docs.withColumn("_was_null", F.col("text").isNull())
-    out = _cut_spans(marked, words_size(words) if words else size, as_text=True, by_words=bool(words)).withColumn("text", F.when(~F.col("_was_null"), F.col("kept")))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
-    return out.select(docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    marked = docs.select("doc_id", "text", F.struct(F.col("text").isNull().alias("_was_null"), *others).alias("_row"))
+    out = _cut_spans(marked, words_size(words) if words else size, as_text=True, by_words=bool(words)).withColumn("text", F.when(~F.col("_row._was_null"), F.col("kept")))
+    own = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.coalesce(F.length("text"), F.lit(0)).cast("long")}
+    return out.select(*[own[c].alias(c) if c in own else F.col("_row")[c].alias(c) for c in docs.columns])
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -120,6 +120,7 @@ def mix_sources(
     that are taken at all come once.  The document that crosses a leaf's
     budget is taken if half of it or more lies within.  Null groups form groups of their own, null texts
     count one token, and rows equal in id and text stay or go together.
+    Input columns named ``tokens`` or ``copies`` are replaced; names that start with ``_`` are reserved.
     """
     spark = docs.sparkSession
     root = run_folder(spark, "source_mixing")
@@ -173,16 +174,18 @@ def mix_sources(
         .withColumn("_until", F.coalesce("_until", "_from"))
     )
     limits = share.alias("s").join(within.alias("w"), match("s", "w"), "left").select("s.*", "_until")
-    limits = materialise_at(limits.select(*[F.col(n).alias(f"{n}_of") for n in names], "whole", "_until"), f"{root}/limits")
+    limits = materialise_at(
+        limits.select(*[F.col(n).alias(f"{n}_of") for n in names], F.col("whole").alias("_whole"), "_until"), f"{root}/limits"
+    )
     condition = F.lit(True)
     for n in names:
         condition = condition & F.col(n).eqNullSafe(F.col(f"{n}_of"))
-    copies = F.col("whole") + F.coalesce((F.col("_drawn") <= F.col("_until")).cast("long"), F.lit(0))
+    copies = F.col("_whole") + F.coalesce((F.col("_drawn") <= F.col("_until")).cast("long"), F.lit(0))
+    others = [c for c in docs.columns if c.lower() not in ("tokens", "copies")]
     return (
         marked.join(limits, condition)
-        .withColumns({"tokens": F.col("_tokens"), "copies": copies})
+        .select(*others, F.col("_tokens").alias("tokens"), copies.alias("copies"))
         .filter("copies > 0")
-        .select(*docs.columns, "tokens", "copies")
     )
 
 
