@@ -103,7 +103,9 @@ def citation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         .filter(F.col("doi").isNotNull())
         .distinct()
     )
-    return cites.join(cur, "doi").groupBy("cord_uid").agg(F.countDistinct("paper_id").alias("citing_papers"))
+    # A record has one DOI, so papers are counted before the join, not after it.
+    counted = cites.groupBy("doi").agg(F.count("paper_id").alias("citing_papers"))
+    return cur.join(counted, "doi").select("cord_uid", "citing_papers")
 
 
 def catalogue_paper_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:

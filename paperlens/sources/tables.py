@@ -52,7 +52,7 @@ def table_path(root: str, name: str) -> str:
 
 
 # Tables whose rows carry text that jobs parse or tag row by row.
-TEXT_TABLES = ("papers", "paper_files")
+TEXT_TABLES = ("papers", "paper_files", "archive_papers")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
