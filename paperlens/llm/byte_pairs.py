@@ -8,8 +8,9 @@ length of the piece.  Tokens form a linked list; entries whose tokens have
 merged otherwise by then are stale and skipped.  A piece of n bytes so takes
 about n log n steps, where the usual rescan takes n squared.
 
-Encoded pieces are kept in a bounded cache in each worker, since most pieces of
-a corpus repeat.  Token ids travel packed, as little-endian unsigned 32-bit
+The new pieces of many texts are merged together, as one long row with barriers
+between them.  Encoded pieces are kept in a bounded cache in each worker, since
+most pieces of a corpus repeat.  Token ids travel packed, as little-endian unsigned 32-bit
 integers.
 """
 
@@ -17,10 +18,11 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import struct
 import uuid
 from collections.abc import Iterator
-from heapq import heappop, heappush
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,11 @@ from pyspark.sql import functions as F
 
 #: The split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same for texts of ASCII characters only, on which it is quicker.
+_ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
 _WORD = 64
+#: Merges with nothing.
+_BARRIER = 2**31 - 1
 #: About 90 MB in each worker.
 _CACHED_PIECES = 500_000
 
@@ -49,10 +55,18 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
 class RankQueue:
     """Positions by merge rank, with a bitmap over ranks and a bitmap over its words."""
 
-    def __init__(self):
+    def __init__(self, ranks: np.ndarray):
+        """Starts with the positions whose rank is not negative."""
+        order = np.argsort(ranks, kind="stable")
+        order = order[np.searchsorted(ranks[order], 0) :]
+        found, starts = np.unique(ranks[order], return_index=True)
         self.buckets: dict[int, list[int]] = {}
         self.words: dict[int, int] = {}
         self.top = 0
+        order = order.tolist()
+        for rank, start, stop in zip(found.tolist(), starts.tolist(), [*starts[1:].tolist(), len(order)]):
+            self.push(rank, order[start])
+            self.buckets[rank] = order[start:stop]
 
     def push(self, rank: int, position: int) -> None:
         bucket = self.buckets.get(rank)
@@ -62,78 +76,105 @@ class RankQueue:
             self.words[word] = self.words.get(word, 0) | 1 << rank % _WORD
             self.top |= 1 << word
         else:
-            heappush(bucket, position)
+            bucket.append(position)
 
-    def pop(self) -> tuple[int, int] | None:
-        """The lowest rank and its leftmost position."""
-        if not self.top:
-            return None
+    def pop(self) -> tuple[int, list[int]]:
+        """The lowest rank and its positions from left to right."""
         word = (self.top & -self.top).bit_length() - 1
         bits = self.words[word]
         rank = word * _WORD + (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            self.words[word] = bits = bits & (bits - 1)
-            if not bits:
-                self.top &= self.top - 1
-        return rank, position
+        self.words[word] = bits = bits & (bits - 1)
+        if not bits:
+            self.top &= self.top - 1
+        positions = self.buckets.pop(rank)
+        positions.sort()
+        return rank, positions
 
 
-class Encoder:
-    """Encodes texts by one set of ranks."""
+class Encoder(dict):
+    """Encodes texts by one set of ranks; as a dict, the packed ids of pieces seen before."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.split = regex.compile(pattern).findall
-        self.pieces: dict[str, bytes] = {}
-
-    def merge(self, piece: bytes) -> list[int]:
-        """Token ids of one piece."""
-        ranks = self.ranks
-        if (whole := ranks.get(piece)) is not None:
-            return [whole]
-        n = len(piece)
-        end = list(range(1, n + 1))  # of the token that starts here; 0 once merged into the one before
-        before = list(range(-1, n))
-        queue = RankQueue()
-        for i in range(n - 1):
-            if (rank := ranks.get(piece[i : i + 2])) is not None:
-                queue.push(rank, i)
-        while (found := queue.pop()) is not None:
-            rank, i = found
-            middle = end[i]
-            if not middle or middle >= n or ranks.get(piece[i : end[middle]]) != rank:
-                continue  # stale
-            stop = end[middle]
-            end[i], end[middle] = stop, 0
-            if stop < n:
+        self.split_ascii = re.compile(_ASCII_PATTERN, re.ASCII).findall if pattern == SPLIT_PATTERN else self.split
+        self.byte_ids = np.array([ranks.get(bytes([b]), _BARRIER) for b in range(256)])
+        #: The rank of each two tokens that make a third, by both their ids.
+        self.pairs = {
+            left << 32 | right: rank
+            for token, rank in ranks.items()
+            for i in range(1, len(token))
+            if (left := ranks.get(token[:i])) is not None and (right := ranks.get(token[i:])) is not None
+        }
+
+    def merge(self, pieces: list[bytes]) -> Iterator[bytes]:
+        """Packed ids of each piece; all are merged in one pass, with a barrier after each."""
+        sizes = np.array([len(p) + 1 for p in pieces])
+        ends = np.cumsum(sizes)
+        ids = self.byte_ids[np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8)]
+        ids[ends - 1] = _BARRIER
+        pair, n = self.pairs.get, len(ids)
+        ranks = np.fromiter(map(pair, (ids[:-1] << 32 | ids[1:]).tolist(), repeat(-1)), np.int64, n - 1)
+        queue = RankQueue(ranks)
+        push = queue.push
+        ids = ids.tolist()  # of the token that starts here; -1 once merged into the one before
+        after, before = list(range(1, n + 1)), list(range(-1, n))
+        while queue.top:
+            rank, positions = queue.pop()
+            for place, i in enumerate(positions, 1):
+                left, middle = ids[i], after[i]
+                if left < 0 or pair(left << 32 | ids[middle]) != rank:
+                    continue  # stale
+                ids[i], ids[middle] = rank, -1
+                after[i] = stop = after[middle]
                 before[stop] = i
-                if (rank := ranks.get(piece[i : end[stop]])) is not None:
-                    queue.push(rank, i)
-            if i and (rank := ranks.get(piece[before[i] : stop])) is not None:
-                queue.push(rank, before[i])
-        ids, i = [], 0
-        while i < n:
-            ids.append(ranks[piece[i : end[i]]])
-            i = end[i]
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """Packed ids of a whole text."""
-        out = []
-        for piece in self.split(text):
-            packed = self.pieces.get(piece)
-            if packed is None:
-                ids = self.merge(piece.encode("utf-8", "surrogatepass"))
-                packed = struct.pack(f"<{len(ids)}I", *ids)
-                if len(self.pieces) >= _CACHED_PIECES:
-                    self.pieces.clear()
-                if len(piece) < 64:
-                    self.pieces[piece] = packed
-            out.append(packed)
-        return b"".join(out)
+                lowest = rank + 1
+                if (new := pair(rank << 32 | ids[stop])) is not None:
+                    push(new, i)
+                    lowest = new
+                if i and (new := pair(ids[before[i]] << 32 | rank)) is not None:
+                    push(new, before[i])
+                    lowest = min(lowest, new)
+                if lowest <= rank:  # goes before the positions that are left
+                    for later in positions[place:]:
+                        push(rank, later)
+                    break
+        ids = np.array(ids)
+        left = ids >= 0
+        stops = (4 * np.cumsum(left)[ends - 1]).tolist()
+        packed = ids[left].astype("<u4").tobytes()
+        start = 0
+        for stop in stops:
+            yield packed[start : stop - 4]
+            start = stop
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of whole texts."""
+        split = [(self.split_ascii if t.isascii() else self.split)(t) for t in texts]
+        if len(self) >= _CACHED_PIECES:
+            self.clear()
+        new = [p for p in set(chain.from_iterable(split)) if p not in self]
+        if new:
+            raw = [p.encode("utf-8", "surrogatepass") for p in new]
+            self.update(zip(new, self.merge(raw)))
+            self.update((p, struct.pack("<I", self.ranks[r])) for p, r in zip(new, raw) if r in self.ranks)
+        out = [b"".join(map(self.__getitem__, pieces)) for pieces in split]
+        for piece in new:
+            if len(piece) >= 64:
+                del self[piece]
+        return out
+
+
+def _portions(texts: list[str | None]) -> Iterator[list[str]]:
+    """Texts in order, null as empty, in lists of about a million characters or one longer text."""
+    portion, size = [], 0
+    for text in texts:
+        portion.append(text or "")
+        size += len(portion[-1])
+        if size >= 1_000_000:
+            yield portion
+            portion, size = [], 0
+    yield portion
 
 
 _last_encoder: tuple[str, Encoder] | None = None
@@ -163,7 +204,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
         for whole in batches:
             for a in range(0, whole.num_rows, 1000):
                 batch = whole.slice(a, 1000)
-                ids = [encoder.encode(t) if t else b"" for t in batch.column(batch.num_columns - 1).to_pylist()]
+                texts = batch.column(batch.num_columns - 1).to_pylist()
+                ids = [x for portion in _portions(texts) for x in encoder.encode(portion)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(i) for i in range(len(kept))]
                     + [pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],

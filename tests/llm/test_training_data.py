@@ -156,8 +156,9 @@ def test_byte_pairs_equal_tiktoken_and_round_trip(spark, docs, none, rows):
     plain = tiktoken.Encoding("plain", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     encoder = byte_pairs.Encoder(ranks)
     odd = ["a" * 5000, "  two  spaces \n\n x ", "don't 12345 ??!!", "\x1c a\x85b", "<|endoftext|>", "日本語のテキスト 一二三", "é" * 300 + " ", "tab\t end"]
-    for text in odd:
-        assert list(struct.unpack(f"<{len(encoder.encode(text)) // 4}I", encoder.encode(text))) == plain.encode_ordinary(text)
+    for text, ids in zip(odd, encoder.encode(odd)):
+        assert list(struct.unpack(f"<{len(ids) // 4}I", ids)) == plain.encode_ordinary(text)
+        assert encoder.encode([text]) == [ids]
     encoded = byte_pairs.encode_texts(docs, ranks)
     decoded = byte_pairs.decode_tokens(encoded, ranks).collect()
     assert Counter((r.doc_id, bytes(r.decoded), r.n_tokens) for r in decoded) == Counter(
