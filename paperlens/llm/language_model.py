@@ -13,7 +13,8 @@ and their counts, split by hash range; one row per range and batch.  Ranges
 grow in number with the corpus, so each stays small.  Every range yields a
 part of the filter, and these are broadcast in blocks of bounded size; with
 several blocks, each scoring pass covers the word pairs of its block and the
-sums of the passes are added.
+sums of the passes are added.  Word counts and filter parts are fetched and
+broadcast piece by piece, so the driver never holds more than one piece.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from paperlens.llm.hashing import mix, text_groups, word_hashes
@@ -36,6 +38,8 @@ PROBES = 4
 #: Weight of the single-word estimate, in pseudo-counts, when a pair's estimate is smoothed.
 SMOOTHING = 20.0
 CHARS_PER_RANGE = 8_000_000
+#: Bytes of word counts or filter parts that are fetched and broadcast together.
+PIECE_BYTES = 32 << 20
 
 
 def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -148,6 +152,31 @@ class Filter:
         return found, covered
 
 
+def _pieces(parts: DataFrame, size: int) -> Iterator[list[Row]]:
+    """The rows of ``parts``, ``size`` bytes in all, in order of their part and some ``PIECE_BYTES`` at a time."""
+    ordered = parts.repartitionByRange(1 + size // PIECE_BYTES, "part").sortWithinPartitions("part")
+    piece, held = [], 0
+    for r in ordered.toLocalIterator():
+        piece.append(r)
+        held += len(r.data) + len(r.extra)
+        if held >= PIECE_BYTES:
+            yield piece
+            piece, held = [], 0
+    if piece:
+        yield piece
+
+
+def _known(words: list[Broadcast], tokens: np.ndarray) -> np.ndarray:
+    """The training counts of sorted distinct tokens; each piece of ``words`` covers the next hashes."""
+    found = np.zeros(len(tokens))
+    for piece in words:
+        keys, counts = piece.value
+        a, b = np.searchsorted(tokens, keys[0]), np.searchsorted(tokens, keys[-1], side="right")
+        at = np.searchsorted(keys, tokens[a:b])
+        found[a:b] = np.where(keys[at] == tokens[a:b], counts[at], 0)
+    return found
+
+
 def score_texts(docs: DataFrame, training: DataFrame, max_broadcast_bytes: int = 512 << 20) -> DataFrame:
     """Score the texts of ``docs`` (``doc_id``, ``text``) by a model of the ``training`` texts.
 
@@ -165,14 +194,13 @@ def score_texts(docs: DataFrame, training: DataFrame, max_broadcast_bytes: int =
         _merge, "kind int, part int, size long, data binary, extra binary"
     )
     merged = materialise_at(merged, f"{run_folder(spark, 'language_model')}/parts")
-    known = sorted(
-        (r.part, bytes(r.data), bytes(r.extra)) for r in merged.filter("kind = 0").toLocalIterator()
-    )
-    keys = np.frombuffer(b"".join(k for _, k, _ in known), np.uint64)
-    counts = np.frombuffer(b"".join(c for _, _, c in known), np.int64).astype(np.float64)
-    del known  # the broadcast holds its own copy, and driver memory is short next to a large filter
-    total = int(counts.sum())
-    words = spark.sparkContext.broadcast((keys, counts.astype(np.uint32 if total < 1 << 32 else np.float64)))
+    words, total, distinct = [], 0, 0
+    size = merged.filter("kind = 0").agg(F.sum(F.length("data") + F.length("extra"))).first()[0] or 0
+    for piece in _pieces(merged.filter("kind = 0"), size):
+        keys = np.frombuffer(b"".join(r.data for r in piece), np.uint64)
+        counts = np.frombuffer(b"".join(r.extra for r in piece), np.int64)
+        total, distinct = total + int(counts.sum()), distinct + len(keys)
+        words.append(spark.sparkContext.broadcast((keys, counts.astype(np.uint32 if counts.max() < 1 << 32 else np.float64))))
     sizes = merged.filter("kind = 1").select("part", F.length("data").alias("n")).orderBy("part").collect()
     blocks: list[list[int]] = [[]]
     held = 0
@@ -185,10 +213,11 @@ def score_texts(docs: DataFrame, training: DataFrame, max_broadcast_bytes: int =
     passes = []
     for i, block in enumerate(blocks):
         rows = merged.filter((F.col("kind") == 1) & F.col("part").between(block[0], block[-1])) if block else merged.limit(0)
-        parts = sorted((r.part, r.size, bytes(r.data)) for r in rows.toLocalIterator())
-        pairs = Filter(ranges, parts)
-        del parts
-        passes.append(_score(docs, words, spark.sparkContext.broadcast(pairs), total, len(keys), i == 0))
+        size = sum(r.n for r in sizes if block[0] <= r.part <= block[-1]) if block else 0
+        pairs = [
+            spark.sparkContext.broadcast(Filter(ranges, [(r.part, r["size"], r.data) for r in piece])) for piece in _pieces(rows, size)
+        ]
+        passes.append(_score(docs, words, pairs, total, distinct, i == 0))
     if len(passes) == 1:
         return passes[0].drop("text_key")
     out = passes[0]
@@ -204,26 +233,28 @@ def score_texts(docs: DataFrame, training: DataFrame, max_broadcast_bytes: int =
     ).drop("copy")
 
 
-def _score(docs: DataFrame, words, pairs, total: int, distinct: int, first: bool) -> DataFrame:
-    """One scoring pass: the tokens whose pair the given filter block covers."""
+def _score(docs: DataFrame, words: list[Broadcast], pairs: list[Broadcast], total: int, distinct: int, first: bool) -> DataFrame:
+    """One scoring pass: the tokens whose pair the given filters cover."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = words.value
         for batch in batches:
             texts = batch.column(1).to_pylist()
             columns: list[list[np.ndarray]] = [[] for _ in range(5)]
             for a, b in text_groups(texts):
                 tokens, ends = _tokens(texts[a:b])
                 unique, back = np.unique(tokens, return_inverse=True)
-                at = np.minimum(np.searchsorted(keys, unique), max(len(keys) - 1, 0))
-                own = (np.where(keys[at] == unique, counts[at], 0) if len(keys) else np.zeros(len(unique)))[back].astype(float)
+                own = _known(words, unique)[back]
                 end_count = float(own[-1])
                 single = (own + 1) / (total + distinct + 1)
-                paired, covered = pairs.value.counts(_pairs(tokens))
+                hashes = _pairs(tokens)
+                paired, covered = np.zeros(len(tokens)), np.zeros(len(tokens), dtype=bool)
+                for part in pairs:
+                    found, here = part.value.counts(hashes)
+                    paired, covered = paired + found, covered | here
                 before = np.concatenate([[end_count], own[:-1]])
                 smooth = np.log10(np.minimum(1, (np.minimum(paired, before) + SMOOTHING * single) / (before + SMOOTHING)))
                 starts = np.concatenate([[0], ends[:-1]])
-                if not len(pairs.value.bits):
+                if not pairs:
                     smooth, covered = np.log10(single), np.ones(len(tokens), dtype=bool)
                 columns[0].append(ends - starts)
                 columns[1].append(np.add.reduceat((own > 0).astype(np.int64), starts))

@@ -182,6 +182,18 @@ def test_language_model_scores(docs, none, rows):
     assert all(r.n_known == 0 for r in language_model.score_texts(docs, none).collect())
 
 
+def test_language_model_is_fetched_in_pieces(spark, docs, monkeypatch):
+    key = lambda r: (r.doc_id is None, r.doc_id or 0, r.n_tokens, r.score)
+    want = sorted(language_model.score_texts(docs, docs).collect(), key=key)
+    monkeypatch.setattr(language_model, "PIECE_BYTES", 500)
+    sent = []
+    plain = type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: sent.append(value) or plain(self, value))
+    assert sorted(language_model.score_texts(docs, docs).collect(), key=key) == want
+    assert sum(isinstance(x, language_model.Filter) for x in sent) > 1
+    assert sum(isinstance(x, tuple) for x in sent) > 1
+
+
 def test_fingerprints(spark, docs, none, rows):
     made = {r.doc_id: r.fingerprint for r in fingerprints.with_fingerprints(docs, {"text": "fingerprint"}).collect()}
     assert made[0] == made[1] == made[2] == ""
