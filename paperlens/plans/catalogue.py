@@ -229,12 +229,16 @@ def author_name_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 def abstract_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word frequencies in current abstracts, and how many records hold each word.
 
-    Counts are first taken per (record, word), then summed per word: both
-    shuffles are keyed well even for the commonest words.
+    Each abstract's words are sorted, so that a word's first occurrence there
+    differs from the word before it.  One aggregation by word then gives both
+    counts, and no task holds every (record, word) pair.
     """
-    words = current(spark, tables_dir).select("cord_uid", F.explode(word_tokens("abstract")).alias("word"))
-    per_record = words.groupBy("cord_uid", "word").agg(F.count(F.lit(1)).alias("n"))
-    return per_record.groupBy("word").agg(F.sum("n").cast("long").alias("count"), F.count(F.lit(1)).alias("records"))
+    words = current(spark, tables_dir).select(F.array_sort(word_tokens("abstract")).alias("w"))
+    before = F.concat(F.array(F.lit(None).cast("string")), F.slice("w", 1, F.greatest(F.size("w") - 1, F.lit(0))))
+    pairs = words.filter(F.size("w") > 0).select(F.explode(F.arrays_zip(F.col("w").alias("word"), before.alias("before"))).alias("p"))
+    return pairs.groupBy("p.word").agg(
+        F.count(F.lit(1)).alias("count"), F.count_if(~F.col("p.word").eqNullSafe(F.col("p.before"))).alias("records")
+    )
 
 
 def catalogue_ingest(spark: SparkSession, tables_dir: str, out: str | None = None, n: int = 3) -> DataFrame:

@@ -33,6 +33,12 @@ def test_csv_round_trip_keeps_every_value(spark, scratch_dir):
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) <= 2
 
 
+def test_abstract_words_are_not_gathered_per_record(spark, odd):
+    plan = catalogue.abstract_word_count(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert len(grouped) == 2 and "cord_uid" not in grouped[0], plan
+
+
 def test_catalogue_ingest_in_three_parts(spark, odd, scratch_dir):
     back = catalogue.catalogue_ingest(spark, odd, out=scratch_dir)
     raw = tables.catalogue(spark, odd)
