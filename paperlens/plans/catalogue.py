@@ -241,6 +241,18 @@ def abstract_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def sink_catalogue(catalogue: DataFrame, path: str, n: int) -> str:
+    """Replace ``path`` with the catalogue's rows as CSV in ``n`` parts.
+
+    A table with many splits is written straight from them, several to a part:
+    its compressed columns are smaller than shuffled rows.
+    """
+    rows = catalogue.select(*CATALOGUE_COLUMNS)
+    if rows.rdd.getNumPartitions() >= 2 * n:
+        return sink_csv(rows.coalesce(n), path)
+    return sink_csv(rows, path, n)
+
+
 def catalogue_ingest(spark: SparkSession, tables_dir: str, out: str | None = None, n: int = 3) -> DataFrame:
     """Land the raw catalogue as bronze CSV in ``n`` parts and read it back.
 
@@ -249,7 +261,7 @@ def catalogue_ingest(spark: SparkSession, tables_dir: str, out: str | None = Non
     survive.  A rerun replaces the earlier output.
     """
     path = out or run_folder(spark, "bronze/metadata")
-    sink_csv(tables.catalogue(spark, tables_dir).select(*CATALOGUE_COLUMNS), path, n)
+    sink_catalogue(tables.catalogue(spark, tables_dir), path, n)
     return scan_csv_strings(spark, path, CATALOGUE_SCHEMA)
 
 

@@ -1,17 +1,17 @@
 """CSV and JSON Lines sources and sinks.
 
 CSV written by this library round-trips every string value: quotes are
-escaped by doubling, values keep edge spaces, line breaks stay inside quoted
-values, and null is written as the marker ``\\N`` so the empty string stays
-distinct from null.  A value that itself starts with a backslash gets a second
-one, which reading takes off again.  Reading such files needs ``multiLine``; each file is then
-read by one task, so writers spread rows over several part files.
+escaped by doubling, values keep edge spaces, and null is written as the marker
+``\\N`` so the empty string stays distinct from null.  Line breaks and backslashes inside values are written as
+``\\n``, ``\\r`` and ``\\b``, which reading turns back.  Every row is thus one
+line, and large files are split among many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ CSV_WRITE_OPTIONS = {
     "lineSep": "\n",
 }
 
+#: For CSV from elsewhere, whose quoted values may hold line breaks.
 CSV_READ_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -41,6 +42,10 @@ CSV_READ_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+_OWN_CSV_READ_OPTIONS = CSV_READ_OPTIONS | {"multiLine": "false"}
+#: In this order when written, in reverse when read.
+_ESCAPES = (("\\", "\\b"), ("\n", "\\n"), ("\r", "\\r"))
+
 # JSON timestamps keep microseconds so they survive a round trip.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -51,12 +56,13 @@ def _map_strings(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame
 
 
 def _escape(df: DataFrame) -> DataFrame:
-    """Double a leading backslash, so that no value looks like the null marker."""
-    return _map_strings(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+    """Keep each row on one line, and no value looking like the null marker."""
+    return _map_strings(df, lambda c: reduce(lambda text, e: F.replace(text, F.lit(e[0]), F.lit(e[1])), _ESCAPES, c))
 
 
 def _unescape(df: DataFrame) -> DataFrame:
-    return _map_strings(df, lambda c: F.when(c.startswith("\\\\"), F.substring(c, 2, 1 << 30)).otherwise(c))
+    plain = lambda c: reduce(lambda text, e: F.replace(text, F.lit(e[1]), F.lit(e[0])), _ESCAPES[::-1], c)
+    return _map_strings(df, lambda c: F.when(c.contains("\\"), plain(c)).otherwise(c))
 
 
 def repartition_output(df: DataFrame, n: int | None) -> DataFrame:
@@ -66,7 +72,7 @@ def repartition_output(df: DataFrame, n: int | None) -> DataFrame:
 
 def scan_csv_strings(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read CSV parts written by :func:`sink_csv`; every column is a string unless ``schema`` says otherwise."""
-    reader = spark.read.options(**CSV_READ_OPTIONS)
+    reader = spark.read.options(**_OWN_CSV_READ_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema)
     return _unescape(reader.csv(path))
@@ -78,7 +84,7 @@ def scan_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.
     Inference costs one extra pass over the data (or a sample of it when
     ``sampling_ratio`` < 1).
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true")
+    reader = spark.read.options(**_OWN_CSV_READ_OPTIONS).option("inferSchema", "true")
     return _unescape(reader.option("samplingRatio", str(sampling_ratio)).csv(path))
 
 

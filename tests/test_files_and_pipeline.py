@@ -33,6 +33,34 @@ def test_csv_round_trip_keeps_every_value(spark, scratch_dir):
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) <= 2
 
 
+def test_csv_rows_are_single_lines_and_split_among_tasks(spark, scratch_dir):
+    # Made-up values: line breaks next to backslashes and letters that stand for them.
+    values = ["\\n\n\\\r\\r", "\\b\\", "\r\n", "n\\\nb", None, ""] * 50
+    df = spark.createDataFrame([(v, "x" * 40) for v in values], "v string, w string")
+    path = sink_csv(df, f"{scratch_dir}/csv", 1)
+    (part,) = [f for f in os.listdir(path) if f.endswith(".csv")]
+    with open(f"{path}/{part}", newline="") as fh:
+        assert len(fh.read().splitlines()) == len(values) + 1
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        back = scan_csv_strings(spark, path, df.schema)
+        assert back.rdd.getNumPartitions() > 3
+        assert Counter(r.v for r in back.collect()) == Counter(values)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_catalogue_with_many_splits_lands_in_three_parts(spark, odd, scratch_dir):
+    raw = tables.catalogue(spark, odd)
+    path = catalogue.sink_catalogue(raw.repartition(12), f"{scratch_dir}/csv", 3)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 3
+    back = scan_csv_strings(spark, path, tables.CATALOGUE_SCHEMA)
+    assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in raw.select(*tables.CATALOGUE_COLUMNS).collect())
+
+
 def test_abstract_words_are_not_gathered_per_record(spark, odd):
     plan = catalogue.abstract_word_count(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
     grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
