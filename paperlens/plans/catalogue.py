@@ -268,7 +268,7 @@ def catalogue_ingest(spark: SparkSession, tables_dir: str, out: str | None = Non
 def catalogue_typed_scan(spark: SparkSession, tables_dir: str, out: str | None = None, sampling_ratio: float = 1.0) -> DataFrame:
     """The catalogue landed as CSV and read back with types inferred from the values."""
     path = out or run_folder(spark, "bronze/metadata_typed")
-    sink_csv(tables.catalogue(spark, tables_dir).select(*CATALOGUE_COLUMNS), path, 3)
+    sink_catalogue(tables.catalogue(spark, tables_dir), path, 3)
     return scan_csv_inferred(spark, path, sampling_ratio)
 
 
