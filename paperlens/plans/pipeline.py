@@ -27,7 +27,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlens.plans.catalogue import COMMA_LIST, author_ranking_of, publications_of
+from paperlens.plans.catalogue import COMMA_LIST, author_ranking_of, publications_of, sink_catalogue
 from paperlens.plans.mentions import (
     CONSEQUENCE_RANK_KEYS,
     DISEASE_RANK_KEYS,
@@ -44,7 +44,7 @@ from paperlens.plans.mentions import (
 from paperlens.plans.papers import paper_authors_of
 from paperlens.session import run_folder
 from paperlens.sources import tables
-from paperlens.sources.files import scan_csv_strings, sink_csv, sink_table, snapshot_path
+from paperlens.sources.files import scan_csv_strings, sink_table, snapshot_path
 from paperlens.sources.intake import read_bronze_documents
 from paperlens.plans.intake import ingest_paper_files
 from paperlens.sources.tables import CATALOGUE_COLUMNS, CATALOGUE_SCHEMA
@@ -72,7 +72,7 @@ def refresh(
     out: dict[str, str] = {}
 
     # bronze
-    out["bronze/metadata"] = sink_csv(catalogue.select(*CATALOGUE_COLUMNS), f"{root}/bronze/metadata", n)
+    out["bronze/metadata"] = sink_catalogue(catalogue, f"{root}/bronze/metadata", n)
     ingest_paper_files(paper_files, f"{root}/bronze/json_data", n)
     out["bronze/json_data"] = f"{root}/bronze/json_data/documents"
     out["bronze/quarantine"] = f"{root}/bronze/json_data/quarantine"
