@@ -38,22 +38,29 @@ def shingle_rows(df: DataFrame, key: str, words_col: str, size: int = 3) -> Data
     return exploded.filter(last.isNotNull()).select(key, F.xxhash64(*[F.col(f"_z.w{k}") for k in range(size)]).alias("h"))
 
 
-def prefix_candidates(sets: DataFrame, key: str, threshold: float) -> DataFrame:
+def prefix_candidates(sets: DataFrame, threshold: float) -> DataFrame:
     """Candidate pairs ``(a, b)``, ``a < b``, sharing an element of their prefixes.
 
-    ``sets`` holds distinct (key, ``h``) rows.
+    ``sets`` has ``id``, the distinct elements ``s`` and their number ``n``.  An
+    element that one set alone holds comes first in that set's order and can't
+    be shared, so it only takes up room in the prefix and is dropped early.
     """
-    freq = sets.groupBy("h").agg(F.count(F.lit(1)).alias("_df"))
-    ranked = sets.join(freq, "h")
-    per_key = Window.partitionBy(key)
-    ordered = per_key.orderBy("_df", "h")
-    with_pos = ranked.withColumn("_n", F.count(F.lit(1)).over(per_key)).withColumn("_pos", F.row_number().over(ordered))
-    prefix_len = F.col("_n") - F.ceil(F.col("_n") * F.lit(threshold)) + 1
-    # The prefix (about 1 - t of the elements) feeds both sides of the join.
-    prefix = materialise(with_pos.filter(F.col("_pos") <= prefix_len).select(key, "h"), "similarity/prefix")
-    a = prefix.select(F.col(key).alias("a"), "h")
-    b = prefix.select(F.col(key).alias("b"), "h")
-    return a.join(b, "h").filter(F.col("a") < F.col("b")).select("a", "b").distinct()
+    elements = sets.select("id", F.explode("s").alias("h"))
+    shared = elements.withColumn("_df", F.count(F.lit(1)).over(Window.partitionBy("h"))).filter("_df > 1")
+    per_set = Window.partitionBy("id")
+    with_pos = (
+        shared.join(sets.select("id", "n"), "id")
+        .withColumn("_shared", F.count(F.lit(1)).over(per_set))
+        .withColumn("_pos", F.row_number().over(per_set.orderBy("_df", "h")))
+    )
+    # Of the prefix of n - ceil(t * n) + 1 elements, n - _shared are the set's alone.
+    least = F.ceil(F.col("n") * F.lit(threshold) - F.lit(1e-9))
+    # The prefix feeds both sides of the join.
+    prefix = materialise(with_pos.filter(F.col("_pos") <= F.col("_shared") - least + 1).select("id", "n", "h"), "similarity/prefix")
+    a = prefix.select(F.col("id").alias("a"), F.col("n").alias("na"), "h")
+    b = prefix.select(F.col("id").alias("b"), F.col("n").alias("nb"), "h")
+    alike = F.least("na", "nb") >= F.greatest("na", "nb") * F.lit(threshold) - F.lit(1e-9)
+    return a.join(b, "h").filter((F.col("a") < F.col("b")) & alike).select("a", "b").distinct()
 
 
 def minhash_candidates(sets: DataFrame, key: str, bands: int = 30, rows: int = 4) -> DataFrame:
@@ -77,30 +84,34 @@ def minhash_candidates(sets: DataFrame, key: str, bands: int = 30, rows: int = 4
 
 
 def jaccard_pairs(sets: DataFrame, key: str, pairs: DataFrame) -> DataFrame:
-    """Exact Jaccard index of the element sets of each candidate pair.
+    """Exact Jaccard index of the element sets of each candidate pair of ids, which are replaced by their keys.
 
-    Sorted element arrays are built only for keys that appear in a candidate.
+    Only sets that appear in a candidate are shuffled.
     """
-    needed = pairs.select(F.col("a").alias(key)).union(pairs.select(F.col("b").alias(key))).distinct()
-    arrays = sets.join(needed, key, "left_semi").groupBy(key).agg(F.array_sort(F.collect_list("h")).alias("s"))
-    left = arrays.select(F.col(key).alias("a"), F.col("s").alias("sa"))
-    right = arrays.select(F.col(key).alias("b"), F.col("s").alias("sb"))
+    needed = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
+    arrays = sets.join(needed, "id", "left_semi")
+    left = arrays.select(F.col("id").alias("a"), F.col(key).alias("ka"), F.col("s").alias("sa"))
+    right = arrays.select(F.col("id").alias("b"), F.col(key).alias("kb"), F.col("s").alias("sb"))
     joined = pairs.join(left, "a").join(right, "b")
     inter = F.size(F.array_intersect("sa", "sb"))
     union = F.size("sa") + F.size("sb") - inter
-    return joined.select("a", "b", (inter / union).alias("similarity"))
+    return joined.select(F.least("ka", "kb").alias("a"), F.greatest("ka", "kb").alias("b"), (inter / union).alias("similarity"))
 
 
 def similar_pairs(sets: DataFrame, key: str, threshold: float = 0.8, method: str = "prefix") -> DataFrame:
-    """Pairs of keys whose element sets have Jaccard similarity >= ``threshold``."""
-    # The sets feed three branches (element frequencies, prefixes, full sets);
-    # materialise them once in the shared checkpoint folder.
-    distinct_sets = materialise(sets.select(key, "h").distinct(), "similarity/sets")
+    """Pairs of keys whose element sets have Jaccard similarity >= ``threshold``.
+
+    ``sets`` has rows ``(key, h)``, which may repeat; rows without a key take no part.
+    """
+    # One row per set, written once in the shared checkpoint folder, with a
+    # short number that stands for its key in all shuffles that follow.
+    gathered = sets.filter(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set("h").alias("s"))
+    numbered = materialise(gathered.select(F.monotonically_increasing_id().alias("id"), key, "s", F.size("s").alias("n")), "similarity/sets")
     if method == "prefix":
-        candidates = prefix_candidates(distinct_sets, key, threshold)
+        candidates = prefix_candidates(numbered, threshold)
     elif method == "minhash":
-        candidates = minhash_candidates(distinct_sets, key)
+        candidates = minhash_candidates(numbered.select("id", F.explode("s").alias("h")), "id")
     else:
         raise ValueError(f"unknown candidate method {method!r}")
-    scored = jaccard_pairs(distinct_sets, key, candidates)
+    scored = jaccard_pairs(numbered, key, candidates)
     return scored.filter(F.col("similarity") >= threshold)

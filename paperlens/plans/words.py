@@ -50,10 +50,13 @@ def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def paper_shingles(papers: DataFrame) -> DataFrame:
-    """Distinct (paper_id, shingle hash) over all rows and paragraphs of each paper."""
-    paras = paragraphs(papers, keep=("paper_id",))
+    """(paper_id, shingle hash) over all rows and paragraphs of each paper, which may repeat.
+
+    Each paper's text is brought together first, as it is shorter than its shingles.
+    """
+    paras = paragraphs(papers, keep=("paper_id",)).select("paper_id", "text").repartition("paper_id")
     words = paras.select("paper_id", word_tokens("text").alias("w"))
-    return shingle_rows(words, "paper_id", "w").distinct()
+    return shingle_rows(words, "paper_id", "w")
 
 
 def near_duplicate_papers(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
