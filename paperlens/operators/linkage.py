@@ -157,7 +157,8 @@ def _hub_links(records: DataFrame, fields: Sequence[str], rules: list[tuple[int,
     # Written first, so that the join can split a group with very many records.
     hubs = materialise_at(hubs.groupBy(*group).agg(F.collect_list(F.struct("has", "owner", "id")).alias("hubs")), f"{folder}/hubs")
     wanted = lambda h: (h.owner != F.col("owner")) & _among(rules, h.has.bitwiseAND(F.col("has")), F.col("shared"))
-    met = keyed.join(hubs, group).select(F.col("id").alias("src"), F.explode(F.filter("hubs", wanted)).alias("hub"))
+    # The records take little room as files and many times that once repeated, too much to broadcast.
+    met = keyed.hint("merge").join(hubs, group).select(F.col("id").alias("src"), F.explode(F.filter("hubs", wanted)).alias("hub"))
     return met.select("src", F.col("hub.id").alias("dst"))
 
 

@@ -117,3 +117,12 @@ def test_author_identities_equal_comparing_all_listings(spark, folder):
     assert {(r.paper_id, r.position): (r.first_name, r.last_name, r.person_id) for r in rows} == {
         i: (*names[i], f"{entity[0]}:{entity[1]}") for i, entity in want.items()
     }
+
+
+def test_records_are_not_broadcast_to_their_hubs(spark, scratch_dir):
+    from paperlens.operators.linkage import _hub_links
+
+    records = spark.createDataFrame([(i, i, "b", 1, "x") for i in range(9)], "id long, owner long, block string, has int, f string")
+    links = _hub_links(records, ["f"], [(1, 1)], scratch_dir)
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+    assert {r.src for r in links.collect()} == set(range(9))
