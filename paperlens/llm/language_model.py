@@ -14,7 +14,9 @@ grow in number with the corpus, so each stays small.  Every range yields a
 part of the filter, and these are broadcast in blocks of bounded size; with
 several blocks, each scoring pass covers the word pairs of its block and the
 sums of the passes are added.  Word counts and filter parts are fetched and
-broadcast piece by piece, so the driver never holds more than one piece.
+broadcast piece by piece, so the driver's Python never holds more than one
+piece.  Each pass writes its scores, which are small, and then gives up what was
+broadcast for it, so that nothing of the model stays in memory afterwards.
 """
 
 from __future__ import annotations
@@ -39,7 +41,7 @@ PROBES = 4
 SMOOTHING = 20.0
 CHARS_PER_RANGE = 8_000_000
 #: Bytes of word counts or filter parts that are fetched and broadcast together.
-PIECE_BYTES = 32 << 20
+PIECE_BYTES = 16 << 20
 
 
 def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -127,6 +129,7 @@ class Filter:
 
     def __init__(self, ranges: int, parts: list[tuple[int, int, bytes]]):
         self.ranges = ranges
+        self.first, self.last = parts[0][0], parts[-1][0]
         self.size = np.zeros(ranges, dtype=np.uint64)
         self.start = np.zeros(ranges, dtype=np.uint64)
         at = 0
@@ -177,6 +180,17 @@ def _known(words: list[Broadcast], tokens: np.ndarray) -> np.ndarray:
     return found
 
 
+def _paired(pairs: list[Broadcast], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:meth:`Filter.counts` of sorted pairs over all filters; each of ``pairs`` covers the next hashes."""
+    found, covered = np.zeros(len(hashes)), np.zeros(len(hashes), dtype=bool)
+    for piece in pairs:
+        part = piece.value
+        ranges = _range_of(hashes, part.ranges)
+        a, b = np.searchsorted(ranges, part.first), np.searchsorted(ranges, part.last, side="right")
+        found[a:b], covered[a:b] = part.counts(hashes[a:b])
+    return found, covered
+
+
 def score_texts(docs: DataFrame, training: DataFrame, max_broadcast_bytes: int = 512 << 20) -> DataFrame:
     """Score the texts of ``docs`` (``doc_id``, ``text``) by a model of the ``training`` texts.
 
@@ -193,7 +207,8 @@ def score_texts(docs: DataFrame, training: DataFrame, max_broadcast_bytes: int =
     merged = _counts(training, ranges).groupBy("kind", "part").applyInArrow(
         _merge, "kind int, part int, size long, data binary, extra binary"
     )
-    merged = materialise_at(merged, f"{run_folder(spark, 'language_model')}/parts")
+    root = run_folder(spark, "language_model")
+    merged = materialise_at(merged, f"{root}/parts")
     words, total, distinct = [], 0, 0
     size = merged.filter("kind = 0").agg(F.sum(F.length("data") + F.length("extra"))).first()[0] or 0
     for piece in _pieces(merged.filter("kind = 0"), size):
@@ -217,7 +232,11 @@ def score_texts(docs: DataFrame, training: DataFrame, max_broadcast_bytes: int =
         pairs = [
             spark.sparkContext.broadcast(Filter(ranges, [(r.part, r["size"], r.data) for r in piece])) for piece in _pieces(rows, size)
         ]
-        passes.append(_score(docs, words, pairs, total, distinct, i == 0))
+        passes.append(materialise_at(_score(docs, words, pairs, total, distinct, i == 0), f"{root}/scores_{i}"))
+        for piece in pairs:
+            piece.destroy()
+    for piece in words:
+        piece.destroy()
     if len(passes) == 1:
         return passes[0].drop("text_key")
     out = passes[0]
@@ -246,11 +265,8 @@ def _score(docs: DataFrame, words: list[Broadcast], pairs: list[Broadcast], tota
                 own = _known(words, unique)[back]
                 end_count = float(own[-1])
                 single = (own + 1) / (total + distinct + 1)
-                hashes = _pairs(tokens)
-                paired, covered = np.zeros(len(tokens)), np.zeros(len(tokens), dtype=bool)
-                for part in pairs:
-                    found, here = part.value.counts(hashes)
-                    paired, covered = paired + found, covered | here
+                hashes, place = np.unique(_pairs(tokens), return_inverse=True)
+                paired, covered = (x[place] for x in _paired(pairs, hashes))
                 before = np.concatenate([[end_count], own[:-1]])
                 smooth = np.log10(np.minimum(1, (np.minimum(paired, before) + SMOOTHING * single) / (before + SMOOTHING)))
                 starts = np.concatenate([[0], ends[:-1]])

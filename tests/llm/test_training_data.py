@@ -194,6 +194,18 @@ def test_language_model_is_fetched_in_pieces(spark, docs, monkeypatch):
     assert sum(isinstance(x, tuple) for x in sent) > 1
 
 
+def test_language_model_leaves_nothing_broadcast(spark, docs, monkeypatch):
+    sent = []
+    plain = type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: sent.append(plain(self, value)) or sent[-1])
+    scores = language_model.score_texts(docs, docs, max_broadcast_bytes=2000)
+    assert len(sent) > 2
+    for piece in sent:
+        with pytest.raises(Exception, match="destroyed"):
+            piece.unpersist()
+    assert scores.count() == docs.count()
+
+
 def test_fingerprints(spark, docs, none, rows):
     made = {r.doc_id: r.fingerprint for r in fingerprints.with_fingerprints(docs, {"text": "fingerprint"}).collect()}
     assert made[0] == made[1] == made[2] == ""
