@@ -9,6 +9,8 @@ once, so boilerplate does not.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,15 +27,29 @@ COMMON_SHARE = 0.1
 COHESION = 0.5
 #: So many context words describe each vocabulary, which bounds what is broadcast.
 PROFILE_WORDS = 5_000
+#: Up to so many phrases are broadcast to the texts; more are joined by a shuffle.
+MAX_BROADCAST_PHRASES = 500_000
+
 
+def phrase_occurrences(texts: DataFrame, common: Sequence[str] = (), parts: bool = False) -> DataFrame:
+    """Every run of one to ``LONGEST`` words of the column ``words``: ``phrase, size`` and the words ``before`` and ``after`` it.
 
-def phrase_occurrences(texts: DataFrame) -> DataFrame:
-    """Every run of one to ``LONGEST`` words of the column ``words``: ``phrase, size`` and the words ``before`` and ``after`` it."""
+    Runs that begin or end with a word of ``common`` are left out; with
+    ``parts``, those that another run can have as its part stay.
+    """
     at = texts.select("words", F.explode(F.sequence(F.lit(1), F.size("words"))).alias("i"))
     word = lambda i: F.try_element_at("words", i)
     near = at.select(F.when(F.col("i") > 1, word(F.col("i") - 1)).alias("before"), *[word(F.col("i") + k).alias(f"w{k}") for k in range(LONGEST + 1)])
+
+    def needed(n: int) -> Column:
+        there = F.col(f"w{n - 1}").isNotNull()
+        if not common:
+            return there
+        first, last = F.col("w0").isin(common), F.col(f"w{n - 1}").isin(common)
+        return there & ~(first & last if parts and n < LONGEST else first | last)
+
     runs = [
-        F.when(F.col(f"w{n - 1}").isNotNull(), F.struct(F.concat_ws(" ", *[f"w{k}" for k in range(n)]).alias("phrase"), F.lit(n).alias("size"), F.col(f"w{n}").alias("after")))
+        F.when(needed(n), F.struct(F.concat_ws(" ", *[f"w{k}" for k in range(n)]).alias("phrase"), F.lit(n).alias("size"), F.col(f"w{n}").alias("after")))
         for n in range(1, LONGEST + 1)
     ]
     return near.select("before", F.explode(F.array_compact(F.array(*runs))).alias("r")).select("r.phrase", "r.size", "before", "r.after")
@@ -78,14 +94,19 @@ def suggested_terms(papers: DataFrame, lexicon: DataFrame, k: int = 100, least:
     # Few words can be in a tenth of all texts.
     spread = texts.select(F.explode(F.array_distinct("words")).alias("w")).groupBy("w").agg(F.count(F.lit(1)).alias("n"))
     common = [r.w for r in spread.filter(F.col("n") > max(least, COMMON_SHARE * total)).collect()]
-    occurrences = phrase_occurrences(texts)
-    counts = materialise_at(occurrences.groupBy("phrase", "size").agg(F.count(F.lit(1)).alias("n")), f"{root}/counts")
+    counts = phrase_occurrences(texts, common, parts=True).groupBy("phrase", "size").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
+    counts = materialise_at(counts, f"{root}/counts")
     terms = usable_entries(lexicon).select("lexicon", F.array_join(word_tokens("term"), " ").alias("phrase")).filter("phrase <> ''").distinct()
     phrases = mined_phrases(counts, common, least).select("phrase").unionByName(terms.select("phrase")).distinct()
+    phrases = materialise_at(phrases, f"{root}/phrases")
+    if phrases.count() <= MAX_BROADCAST_PHRASES:  # then only their own occurrences are shuffled
+        phrases = F.broadcast(phrases)
 
     sides = F.array(F.concat(F.lit("<"), "before"), F.concat(F.lit(">"), "after"))
-    around = occurrences.select("phrase", F.explode(F.array_compact(sides)).alias("context"))
-    pairs = materialise_at(around.join(phrases, "phrase").groupBy("phrase", "context").agg(F.count(F.lit(1)).alias("n")), f"{root}/contexts")
+    ends = terms.select(F.explode(F.array(F.substring_index("phrase", " ", 1), F.substring_index("phrase", " ", -1))).alias("w"))
+    of_terms = {r.w for r in ends.filter(F.col("w").isin(common)).distinct().collect()}
+    around = phrase_occurrences(texts, [w for w in common if w not in of_terms]).join(phrases, "phrase").select("phrase", F.explode(F.array_compact(sides)).alias("context"))
+    pairs = materialise_at(around.groupBy("phrase", "context").agg(F.count(F.lit(1)).alias("n")), f"{root}/contexts")
     everywhere = materialise_at(pairs.groupBy("context").agg(F.sum("n").alias("of_context")), f"{root}/context_counts")
     sizes = pairs.groupBy("phrase").agg(F.sum("n").alias("of_phrase"))
     mass = pairs.agg(F.sum("n")).first()[0] or 1
