op7_language_model: count and look up word pairs for more texts at a time

Symptom: scoring documents spends most of its CPU time in Python, in many small filter look-ups.
Evidence: a profile of the scoring pass has over 80% of its time in the look-ups. They ran separately for every quarter of a million characters and every broadcast piece of the filter, so their number also grew with the number of pieces.
Fix: a task takes texts out of a batch a hundred at a time instead of all at once, counts or looks up the tokens of more texts together, and probes all pieces of the filter in the same steps. Counts, filter and scores are unchanged.
Effect: at 0.6 GB of input CPU 518 -> 371 s, shuffle 1.43 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.78 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 136 -> 101 MB; at 6 GB of input CPU 9714 -> 4276 s, shuffle 15.61 -> 12.89 GB, spill 0.00 -> 0.00 GB, read 32.22 -> 32.22 GB, longest task 122 -> 50 s, peak JVM execution memory of a task 285 -> 206 MB; with hot keys, at 0.6 GB of input CPU 190 -> 189 s, shuffle 0.42 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -8,8 +8,8 @@ the counts after a word never add up to more than the word's own count (apart
 from the filter's rare false positives), and the smoothed estimates stay
 probabilities.
 
-Counting runs on packed arrays: each task sends the distinct hashes of a batch
-and their counts, split by hash range; one row per range and batch.  Ranges
+Counting runs on packed arrays: each task sends the distinct hashes of many texts
+and their counts, split by hash range; one row per range and run of texts.  Ranges
 grow in number with the corpus, so each stays small.  Every range yields a
 part of the filter, and these are broadcast in blocks of bounded size; with
 several blocks, each scoring pass covers the word pairs of its block and the
@@ -42,6 +42,12 @@ SMOOTHING = 20.0
 CHARS_PER_RANGE = 8_000_000
 #: Bytes of word counts or filter parts that are fetched and broadcast together.
 PIECE_BYTES = 16 << 20
+#: Texts that are taken out of an Arrow batch together.
+TEXTS_AT_ONCE = 100
+#: Tokens that a task counts or looks up together: enough that a frequent pair is sent or looked up once for
+#: many texts, few enough that they take some 20 or 30 MB.
+COUNTED_AT_ONCE = 1 << 18
+SCORED_AT_ONCE = 1 << 17
 
 
 def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -51,6 +57,23 @@ def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return tokens, at[1:] + np.arange(1, len(texts) + 1)
 
 
+def _token_runs(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """:func:`_tokens` of consecutive texts, ``size`` tokens or somewhat more at a time."""
+    tokens, ends, held = [], [], 0
+    for start in range(0, len(texts), TEXTS_AT_ONCE):
+        some = texts.slice(start, TEXTS_AT_ONCE).to_pylist()
+        for a, b in text_groups(some):
+            new, at = _tokens(some[a:b])
+            tokens.append(new)
+            ends.append(at + held)
+            held += len(new)
+            if held >= size:
+                yield np.concatenate(tokens), np.concatenate(ends)
+                tokens, ends, held = [], [], 0
+    if held:
+        yield np.concatenate(tokens), np.concatenate(ends)
+
+
 def _pairs(tokens: np.ndarray) -> np.ndarray:
     """The hash of each token together with the one before it."""
     before = np.concatenate([[END], tokens[:-1]])
@@ -73,9 +96,7 @@ def _counts(docs: DataFrame, ranges: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for a, b in text_groups(texts):
-                tokens, _ = _tokens(texts[a:b])
+            for tokens, _ in _token_runs(batch.column(0), COUNTED_AT_ONCE):
                 for kind, hashes in ((0, tokens), (1, _pairs(tokens))):
                     keys, counts = np.unique(hashes, return_counts=True)
                     cut = np.searchsorted(_range_of(keys, ranges), np.arange(ranges + 1))
@@ -138,22 +159,6 @@ class Filter:
             at += len(data)
         self.bits = np.frombuffer(b"".join(data for _, _, data in parts), np.uint8)
 
-    def counts(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The lower bound of each pair's count, 0 if it is absent, and whether this filter covers the pair."""
-        part = _range_of(hashes, self.ranges)
-        size, start = self.size[part], self.start[part]
-        covered = size > 0
-        found = np.zeros(len(hashes))
-        alive, level = np.flatnonzero(covered), 1
-        while len(alive):
-            for probe in range(PROBES):
-                at = _positions(hashes[alive], level, probe, size[alive]) + start[alive]
-                hit = (self.bits[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8))) & 1
-                alive = alive[hit == 1]
-            found[alive] = LEVEL_BASE ** (level - 1)
-            level += 1
-        return found, covered
-
 
 def _pieces(parts: DataFrame, size: int) -> Iterator[list[Row]]:
     """The rows of ``parts``, ``size`` bytes in all, in order of their part and some ``PIECE_BYTES`` at a time."""
@@ -181,13 +186,31 @@ def _known(words: list[Broadcast], tokens: np.ndarray) -> np.ndarray:
 
 
 def _paired(pairs: list[Broadcast], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """:meth:`Filter.counts` of sorted pairs over all filters; each of ``pairs`` covers the next hashes."""
-    found, covered = np.zeros(len(hashes)), np.zeros(len(hashes), dtype=bool)
-    for piece in pairs:
-        part = piece.value
-        ranges = _range_of(hashes, part.ranges)
-        a, b = np.searchsorted(ranges, part.first), np.searchsorted(ranges, part.last, side="right")
-        found[a:b], covered[a:b] = part.counts(hashes[a:b])
+    """The lower bound of each sorted pair's count, 0 if it is absent, and whether any of the filters ``pairs`` covers the pair.
+
+    All filters are probed in the same steps, so their number, which grows with
+    the training texts, hardly adds to the work.
+    """
+    found = np.zeros(len(hashes))
+    if not pairs:
+        return found, found > 0
+    filters = [piece.value for piece in pairs]
+    part = _range_of(hashes, filters[0].ranges)
+    size, start = sum(f.size for f in filters)[part], sum(f.start for f in filters)[part]
+    edges = np.append(np.searchsorted(part, [f.first for f in filters]), len(part))
+    covered = size > 0
+    alive, level = np.flatnonzero(covered), 1
+    keys, size, start = hashes[alive], size[alive], start[alive]
+    while len(alive):
+        for probe in range(PROBES):
+            at = _positions(keys, level, probe, size) + start
+            cut = np.searchsorted(alive, edges)
+            held = np.concatenate([f.bits[at[a:b] >> np.uint64(3)] for f, a, b in zip(filters, cut, cut[1:])])
+            hit = held << (at & np.uint64(7)).astype(np.uint8) >= 128  # the probed bit is now the highest
+            if not hit.all():
+                alive, keys, size, start = alive[hit], keys[hit], size[hit], start[hit]
+        found[alive] = LEVEL_BASE ** (level - 1)
+        level += 1
     return found, covered
 
 
@@ -257,10 +280,8 @@ def _score(docs: DataFrame, words: list[Broadcast], pairs: list[Broadcast], tota
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
             columns: list[list[np.ndarray]] = [[] for _ in range(5)]
-            for a, b in text_groups(texts):
-                tokens, ends = _tokens(texts[a:b])
+            for tokens, ends in _token_runs(batch.column(1), SCORED_AT_ONCE):
                 unique, back = np.unique(tokens, return_inverse=True)
                 own = _known(words, unique)[back]
                 end_count = float(own[-1])
@@ -279,7 +300,7 @@ def _score(docs: DataFrame, words: list[Broadcast], pairs: list[Broadcast], tota
                 columns[4].append(np.add.reduceat(mix(tokens + np.arange(len(tokens), dtype=np.uint64) - np.repeat(starts, ends - starts).astype(np.uint64)), starts).view(np.int64))
             n_tokens, n_known, base, score, text_key = (np.concatenate(c) for c in columns)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n_tokens), pa.array(n_known), pa.array(np.full(len(texts), total)), pa.array(base), pa.array(score), pa.array(text_key)],
+                [batch.column(0), pa.array(n_tokens), pa.array(n_known), pa.array(np.full(batch.num_rows, total)), pa.array(base), pa.array(score), pa.array(text_key)],
                 names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score", "text_key"],
             )
 

@@ -15,6 +15,7 @@ import struct
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -182,6 +183,24 @@ def test_language_model_scores(docs, none, rows):
     assert all(r.n_known == 0 for r in language_model.score_texts(docs, none).collect())
 
 
+def test_language_model_counts_many_texts_together(spark):
+    docs = spark.createDataFrame([("one two three " * 2000,)] * 30 + [(None,), ("",)], "text string").coalesce(1)
+    parts = {r.kind: np.frombuffer(r["counts"], np.uint32).tolist() for r in language_model._counts(docs, 1).collect()}
+    assert language_model._counts(docs, 1).count() == 2
+    assert sorted(parts[0]) == [32, 60_000, 60_000, 60_000]
+    assert sorted(parts[1]) == [2, 30, 30, 59_970, 60_000, 60_000]
+
+
+@pytest.mark.parametrize("size", [1, 5, 1000])
+def test_token_runs_equal_the_tokens_of_all_texts(size):
+    texts = [None, "", " ", "a b", "a", None, *["b a c"] * 250, ""]
+    tokens, ends = language_model._tokens(texts)
+    runs = list(language_model._token_runs(pa.array(texts), size))
+    assert np.concatenate([t for t, _ in runs]).tolist() == tokens.tolist()
+    before = np.cumsum([0] + [len(t) for t, _ in runs])
+    assert np.concatenate([e + n for (_, e), n in zip(runs, before)]).tolist() == ends.tolist()
+
+
 def test_language_model_is_fetched_in_pieces(spark, docs, monkeypatch):
     key = lambda r: (r.doc_id is None, r.doc_id or 0, r.n_tokens, r.score)
     want = sorted(language_model.score_texts(docs, docs).collect(), key=key)
