inverted_index: shuffle each word and paper once

Symptom: building the index shuffles about seven times as many bytes as it reads.
Evidence: word and paper pairs were shuffled once to drop repeats and again, as lists of paper ids, to gather them by word: 64 and 162 MB for 0.03 GB of papers.
Fix: the paragraphs of a row are joined to one text, so each word leaves it once, and pairs go straight to the task that gathers their word. Papers that come in several rows are still listed once. The index is unchanged.
Effect: at 1 GB of input CPU 445 -> 324 s, shuffle 2.91 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 470 -> 0 MB; at 6 GB of input CPU 2109 -> 1629 s, shuffle 17.31 -> 6.25 GB, spill 3.19 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 42 -> 20 s, peak JVM execution memory of a task 973 -> 0 MB; with hot keys, at 1 GB of input CPU 405 -> 324 s, shuffle 2.91 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 470 -> 0 MB.

@@ -35,18 +35,21 @@ def bigram_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word to the sorted distinct paper ids whose paragraphs contain it.
 
-    (word, paper) pairs are de-duplicated first -- a shuffle keyed on both,
-    well spread even for the commonest words -- and only then gathered per
-    word.  A word's list is part of the output, so it is as long as the
+    The paragraphs of a row are joined to one text, so that each word leaves it
+    once, however many paragraphs use it.  (word, paper) pairs are then shuffled
+    once, by word; the sets that gather them drop the repeats of papers that come
+    in several rows.  A word's list is part of the output, so it is as long as the
     number of papers using the word.
     """
-    words = paragraphs(tables.papers(spark, tables_dir), keep=("paper_id",)).select(
-        "paper_id", F.explode(F.array_distinct(word_tokens("text"))).alias("word")
-    )
-    pairs = words.distinct()
-    return pairs.groupBy("word").agg(
-        F.array_sort(F.collect_list("paper_id")).alias("papers"), F.count(F.lit(1)).alias("paper_count")
+    papers = tables.papers(spark, tables_dir)
+    text = F.array_join("body_text.text", "\n")  # leaves out null texts
+    whole = papers.select("paper_id", F.array(F.struct(text.alias("text"))).alias("body_text"))
+    words = paragraphs(whole, keep=("paper_id",)).select("paper_id", F.explode(F.array_distinct(word_tokens("text"))).alias("word"))
+    lists = words.repartition("word").groupBy("word").agg(
+        F.array_sort(F.collect_set("paper_id")).alias("papers"), F.max(F.col("paper_id").isNull().cast("long")).alias("nameless")
     )
+    # Papers without an id are not listed and count as one.
+    return lists.select("word", "papers", (F.size("papers") + F.col("nameless")).alias("paper_count"))
 
 
 def paper_shingles(papers: DataFrame) -> DataFrame:
