@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from paperlens.operators.tagging import ENTRY_COLUMNS, usable_entries
 from paperlens.plans.intake import current_corpus, ingest_paper_files, upsert_corpus
 from paperlens.plans.mentions import tagged_paragraphs
-from paperlens.session import materialise_at, run_folder
+from paperlens.session import materialise, materialise_at, run_folder
 from paperlens.sources import tables
 
 MENTION_KEY_COLUMNS = ("paper_id", "paragraph_index", *ENTRY_COLUMNS)
@@ -70,9 +70,9 @@ def finished_runs(spark: SparkSession, state: str) -> list:
         return []
 
 
-def _saved_mentions(spark: SparkSession, state: str, papers: DataFrame) -> DataFrame | None:
-    """The mentions of ``papers`` (``paper_id, tagged_by``), each from the run that tagged it; None without papers."""
-    folders = [f"{state}/runs/{r.tagged_by}/mentions" for r in papers.select("tagged_by").distinct().collect()]
+def _saved_mentions(spark: SparkSession, state: str, papers: DataFrame, runs: set[str]) -> DataFrame | None:
+    """The mentions of ``papers`` (``paper_id, tagged_by``), each from the one of ``runs`` that tagged it; None without papers."""
+    folders = [f"{state}/runs/{run}/mentions" for run in sorted(runs)]
     if not folders:
         return None
     return spark.read.parquet(*folders).join(papers, ["paper_id", "tagged_by"], "left_semi").select(*MENTION_KEY_COLUMNS)
@@ -97,17 +97,22 @@ def refresh_mentions(corpus: DataFrame, lexicon: DataFrame, state: str) -> Refre
     tagged_by = F.lit(run) if gather else F.coalesce("saved_by", F.lit(run))
     papers = materialise_at(papers.withColumn("tagged_by", tagged_by), f"{folder}/papers")
 
-    changed = papers.filter("saved_by is null").select("paper_id")
-    tagged = changed.count()
-    fresh = tag_corpus(corpus.join(changed, "paper_id", "left_semi") if tagged else corpus.limit(0), lexicon)
+    runs = papers.groupBy("saved_by", "tagged_by").count().collect()  # at most one row for each folder
+    tagged = sum(r["count"] for r in runs if r.saved_by is None)
+    changed = corpus.limit(0)
+    if tagged:
+        new = papers.filter("saved_by is null").select("paper_id")
+        changed = corpus.join(new, "paper_id", "left_semi") if log else corpus
+    fresh = tag_corpus(changed, lexicon)
     if gather:
-        saved = _saved_mentions(spark, state, papers.filter("saved_by is not null").select("paper_id", F.col("saved_by").alias("tagged_by")))
+        kept = papers.filter("saved_by is not null").select("paper_id", F.col("saved_by").alias("tagged_by"))
+        saved = _saved_mentions(spark, state, kept, {r.saved_by for r in runs if r.saved_by is not None})
         fresh = fresh if saved is None else fresh.unionByName(saved)
     written = materialise_at(fresh.withColumn("tagged_by", F.lit(run)), f"{folder}/mentions")
 
     number = log[-1].number + 1 if log else 0
     spark.createDataFrame([(number, run, vocabulary, tagged)], LOG_DDL).coalesce(1).write.mode("append").parquet(f"{state}/log")
-    mentions = _saved_mentions(spark, state, papers.select("paper_id", "tagged_by"))
+    mentions = _saved_mentions(spark, state, papers.select("paper_id", "tagged_by"), {r.tagged_by for r in runs})
     return Refresh(number, written.select(*MENTION_KEY_COLUMNS) if mentions is None else mentions, tagged)
 
 
@@ -129,6 +134,8 @@ def incremental_mention_refresh(spark: SparkSession, tables_dir: str, out: str |
     lexicon = tables.lexicon(spark, tables_dir)
     base = current_corpus(tables.papers(spark, tables_dir))
     if not finished_runs(spark, state):
+        # Read twice for its own mentions, then merged with the landed documents.
+        base = materialise(base, "silver/mentions_base")
         refresh_mentions(base, lexicon, state)
     return refresh_mentions(_landed_corpus(spark, tables_dir, base, folder), lexicon, state).mentions
 

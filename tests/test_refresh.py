@@ -88,3 +88,26 @@ def test_refresh_tags_only_new_papers_on_later_days(spark, sf001, scratch_dir):
     again = refresh.incremental_mention_refresh(spark, sf001, out=f"{scratch_dir}/2", state=f"{scratch_dir}/state")
     assert [r.tagged for r in refresh.finished_runs(spark, f"{scratch_dir}/state")][2:] == [0]
     assert again.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*again.columns))).first() == first.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*first.columns))).first()
+
+
+def test_first_refresh_reads_the_parsed_papers_once(spark, sf0001, scratch_dir, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    papers = tables.papers(spark, sf0001)
+    monkeypatch.setattr(tables, "papers", lambda *_: papers.mapInArrow(counted, papers.schema))
+    refresh.incremental_mention_refresh(spark, sf0001, out=scratch_dir).count()
+    assert read.value == papers.count()
+
+
+def test_refresh_of_papers_without_an_id(spark, scratch_dir):
+    # Made-up texts; mentions are kept by paper_id, so a paper without one has none.
+    corpus = papers(spark, {"a": ["fever"], None: ["fever"]})
+    lexicon = spark.createDataFrame([(1, "disease", "c", None, "fever")], ENTRIES)
+    for tagged in (2, 1):
+        run = refresh_mentions(corpus, lexicon, scratch_dir)
+        assert run.tagged == tagged and found(run) == Counter([("a", 0, 1)])
